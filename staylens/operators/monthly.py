@@ -1,25 +1,73 @@
-"""Monthly aspect sentiment: the hand-over table of the review stage."""
+"""Monthly aspect sentiment: the hand-over table of the review stage.
+
+The plan reads the review text once and shuffles only pre-aggregated keys:
+
+1. every aspect-sentence row yields two keys under its (hotel, aspect, month):
+   ('s', sentence) and ('r', review_id); one aggregation counts rows per key
+   (map-side partial aggregation collapses repeated templates and the busiest
+   hotel before the shuffle);
+2. the distinct sentences of that table are scored once by the scorer;
+3. the table is left-joined to the scores and reduced per (hotel, aspect, month):
+   mean signed score over sentence rows, number of distinct reviews.
+
+The key table feeds two branches (scoring and the join), so it is materialised
+once by ``reuse``: persisted by default, or written as a table under the
+checkpoint folder by the stage job. Without that, each branch would rerun the
+text pipeline. After step 1 a sentence occurs at most once per (hotel, aspect,
+month), so even a template found in a large share of all reviews has a bounded
+number of rows in the join.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staylens.operators.scoring import lexicon_scorer, signed_score
+
 MONTH_KEY = ["hotel_id", "aspect", "year_month"]
+SENTENCE, REVIEW = "s", "r"
+
+
+def month_keys(tagged: DataFrame) -> DataFrame:
+    """(hotel_id, aspect, year_month, kind, key, rows): sentence-row counts per
+    sentence and per review, in one aggregation; rows without a hotel dropped."""
+    keys = F.explode(F.array(
+        F.struct(F.lit(SENTENCE).alias("kind"), F.col("sentence").alias("key")),
+        F.struct(F.lit(REVIEW).alias("kind"), F.col("review_id").alias("key"))))
+    return (tagged.filter(F.col("hotel_id").isNotNull())
+            .select(*MONTH_KEY, keys.alias("k"))
+            .groupBy(*MONTH_KEY, F.col("k.kind").alias("kind"), F.col("k.key").alias("key"))
+            .agg(F.count(F.lit(1)).alias("rows")))
+
+
+def sentence_frequencies(keys: DataFrame) -> DataFrame:
+    """Distinct sentences with their number of aspect-sentence rows. Review keys
+    fall into one extra group with the empty text, which no sentence equals (split
+    never yields an empty sentence) and which joins nothing below."""
+    text = F.when(F.col("kind") == F.lit(SENTENCE), F.col("key")).otherwise(F.lit(""))
+    return keys.groupBy(text.alias("sentence")).agg(F.sum("rows").alias("rows"))
+
+
+def persist_keys(keys: DataFrame) -> DataFrame:
+    """Keep the key table in executor memory, spilling to disk; lost blocks are
+    recomputed from lineage."""
+    return keys.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def monthly_sentiment(scored: DataFrame) -> DataFrame:
-    """Per (hotel_id, aspect, year_month): mean signed score over sentence rows and
-    the number of distinct reviews; rows without a hotel are dropped.
-
-    Two aggregations with map-side partial aggregation: first per review (so a
-    distinct review count needs no set of ids per group), then per month. The
-    hottest hotel is spread over its (aspect, month) keys and pre-aggregated in
-    every task before the shuffle.
-    """
-    per_review = (scored.filter(F.col("hotel_id").isNotNull())
-                  .groupBy(*MONTH_KEY, "review_id")
-                  .agg(F.sum("sentiment_score").alias("score_sum"), F.count(F.lit(1)).alias("rows")))
-    return (per_review.groupBy(*MONTH_KEY)
-            .agg((F.sum("score_sum") / F.sum("rows")).alias("avg_sentiment_score"),
-                 F.count(F.lit(1)).alias("review_count")))
+def monthly_sentiment(tagged: DataFrame, scorer=lexicon_scorer,
+                      reuse: Callable[[DataFrame], DataFrame] = persist_keys) -> DataFrame:
+    """Per (hotel_id, aspect, year_month): mean signed sentence score over
+    aspect-sentence rows and the number of distinct reviews."""
+    keys = reuse(month_keys(tagged))
+    scored = scorer(sentence_frequencies(keys).select("sentence"))
+    signed = scored.select(F.col("sentence"), signed_score(F.col("label"), F.col("confidence")).alias("score"))
+    joined = keys.join(signed, (keys["kind"] == F.lit(SENTENCE)) & (keys["key"] == signed["sentence"]), "left")
+    is_sentence = F.col("kind") == F.lit(SENTENCE)
+    return (joined.groupBy(*MONTH_KEY)
+            .agg((F.sum(F.when(is_sentence, F.col("rows") * F.col("score")))
+                  / F.sum(F.when(is_sentence, F.col("rows")))).alias("avg_sentiment_score"),
+                 F.count_if(F.col("kind") == F.lit(REVIEW)).alias("review_count")))

@@ -53,7 +53,7 @@ def monthly_from_reviews(reviews: DataFrame, scorer=scoring.lexicon_scorer) -> D
     """Whole review stage on a reviews DataFrame: current versions, clean, date,
     split, tag, score each distinct sentence once, aggregate per month."""
     tagged = rv.aspect_sentences(reviews, drop_null_hotel=True)
-    return monthly.monthly_sentiment(scoring.score_tagged(tagged, scorer))
+    return monthly.monthly_sentiment(tagged, scorer)
 
 
 def monthly_aspect_sentiment_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
