@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from staylens.plans import drift_sql
+from staylens.plans import drift_sql, recommend_sql, review_sql
 
 HOTEL_DASHBOARD = drift_sql._BASE + """,
 scores AS (
@@ -37,3 +37,8 @@ SELECT (SELECT count(*) FROM reviews) AS reviews, (SELECT count(DISTINCT hotel_i
        (SELECT list(profile_id ORDER BY profile_id) FROM (SELECT profile_id FROM profiles ORDER BY profile_id LIMIT 5))
          AS first_profiles"""
 
+
+
+REVIEW_TO_DRIFT_RUN = review_sql.on_review_monthly(drift_sql.DRIFT_SUMMARY)
+
+REVIEW_TO_RECOMMENDATION_RUN = review_sql.on_review_monthly(recommend_sql.RECOMMENDATIONS_FLAT)

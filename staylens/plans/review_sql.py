@@ -102,12 +102,24 @@ SELECT sentence, label, confidence FROM sentence_scores"""
 SIGNED_SENTENCE_SCORES = _PREFIX + """
 SELECT review_id, hotel_id, position, aspect, year_month, sentence, sentiment_score FROM signed"""
 
-MONTHLY_ASPECT_SENTIMENT_LEXICON = _PREFIX + """
+_MONTHLY_SELECT = """
 SELECT hotel_id, aspect, year_month, avg(sentiment_score) AS avg_sentiment_score,
        count(DISTINCT review_id) AS review_count
 FROM signed WHERE hotel_id IS NOT NULL
 GROUP BY hotel_id, aspect, year_month"""
 
+MONTHLY_ASPECT_SENTIMENT_LEXICON = _PREFIX + _MONTHLY_SELECT
+
+
+def on_review_monthly(query_sql: str) -> str:
+    """A query over the monthly feed rewritten to read the review stage's own
+    monthly output (CTE ``review_monthly``) instead."""
+    body = query_sql.strip()
+    if not body.startswith("WITH "):
+        raise ValueError("expected a query that starts with WITH")
+    return (_PREFIX + ",\nreview_monthly AS (" + _MONTHLY_SELECT + "),\n"
+            + body[len("WITH "):].replace("aspect_monthly_feed", "review_monthly"))
+
 TAGGING_STATS = _PREFIX + """
 SELECT count(*) AS records, count(DISTINCT sentence) AS distinct_sentences,
        CASE WHEN count(DISTINCT sentence) > 0 THEN count(*)::DOUBLE / count(DISTINCT sentence) END AS ratio
