@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staylens.functions import text as tx
-from staylens.operators import curation, monthly, reviews as rv, scoring
+from staylens.operators import classifier, curation, monthly, reviews as rv, scoring
+from staylens.session import optional_checkpoint_dir
 from staylens.sources import tables
 
 
@@ -171,3 +172,24 @@ def approx_reviews_per_hotel(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.groupBy("hotel_id").agg(F.approx_count_distinct("review_id", 0.01).alias("reviews_approx"),
                                            F.count(F.lit(1)).alias("rows"))
 
+
+
+def trained_scorer(spark: SparkSession, data_dir: str):
+    """Train the sentence classifier on the labelled sentences; the model is saved
+    under the checkpoint folder when one is configured."""
+    base = optional_checkpoint_dir(spark)
+    path = f"{base}/staylens-sentence-classifier" if base else None
+    model = classifier.train(tables.labelled_sentences(spark, data_dir), model_path=path)
+    return classifier.model_scorer(model)
+
+
+def sentence_classifier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct aspect sentence scored once by the trained classifier."""
+    scorer = trained_scorer(spark, data_dir)
+    tagged = rv.aspect_sentences(tables.reviews(spark, data_dir))
+    return scorer(scoring.distinct_sentences(tagged))
+
+
+def trained_monthly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sentiment per hotel, aspect and month with the trained classifier."""
+    return monthly_from_reviews(tables.reviews(spark, data_dir), trained_scorer(spark, data_dir))

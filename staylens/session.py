@@ -48,3 +48,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
             "no checkpoint folder configured: set spark.checkpoint.dir to a folder "
             "shared by all executors")
     return found.rstrip("/")
+
+
+def optional_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The checkpoint folder when one is configured, else None."""
+    try:
+        return checkpoint_dir(spark)
+    except RuntimeError:
+        return None
