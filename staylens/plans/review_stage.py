@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staylens.functions import text as tx
-from staylens.operators import classifier, curation, monthly, reviews as rv, scoring
+from staylens.operators import classifier, curation, model_scorer, monthly, reviews as rv, scoring
 from staylens.session import optional_checkpoint_dir
 from staylens.sources import tables
 
@@ -193,3 +193,17 @@ def sentence_classifier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def trained_monthly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sentiment per hotel, aspect and month with the trained classifier."""
     return monthly_from_reviews(tables.reviews(spark, data_dir), trained_scorer(spark, data_dir))
+
+
+def model_sentence_scores(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
+    """Every distinct aspect sentence scored once by the exported pretrained model in
+    ``model_dir``, in batches of 128."""
+    scorer = model_scorer.batched_scorer(model_scorer.onnx_sentiment_loader(model_dir))
+    tagged = rv.aspect_sentences(tables.reviews(spark, data_dir))
+    return scorer(scoring.distinct_sentences(tagged))
+
+
+def monthly_aspect_sentiment(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
+    """Whole review stage scored by the exported pretrained model in ``model_dir``."""
+    scorer = model_scorer.batched_scorer(model_scorer.onnx_sentiment_loader(model_dir))
+    return monthly_from_reviews(tables.reviews(spark, data_dir), scorer)
