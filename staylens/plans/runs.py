@@ -20,10 +20,11 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staylens.config import DEFAULT_SETTINGS, Settings
 from staylens.operators import curation, drift, monthly, reviews as rv, scoring
-from staylens.plans import recommend_stage
+from staylens.plans import recommend_stage, review_stage
 from staylens.session import checkpoint_dir
 from staylens.sources import tables
 
@@ -97,6 +98,16 @@ def run_recommendation_stage(spark: SparkSession, monthly_path: str, profiles: D
     return RecommendationStageResult(recommendations_path, written)
 
 
+def run_validation(spark: SparkSession, reviews: DataFrame, quarantine_path: str) -> dict[str, int]:
+    """Write the current reviews that fail a check, with their reasons, to a side
+    table (Parquet) and return the number of reviews per reason."""
+    quarantined = review_stage.validation_reasons(reviews).filter(F.size("reasons") > 0)
+    quarantined.write.mode("overwrite").parquet(quarantine_path)
+    written = spark.read.parquet(quarantine_path)
+    counts = written.select(F.explode("reasons").alias("reason")).groupBy("reason").count().collect()
+    return {r["reason"]: r["count"] for r in counts}
+
+
 def run_all(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     """All three stages end to end on the tables of ``data_dir``; outputs under
     ``out_dir``."""

@@ -91,3 +91,11 @@ def test_partitioning_does_not_change_results(spark, sf001):
         assert not any(frames.diff(frames.spark_rows(base), frames.spark_rows(other)))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def test_validation_side_table(spark, sf001, scratch):
+    counts = runs.run_validation(spark, tables.reviews(spark, sf001), os.path.join(scratch, "quarantine"))
+    listed = review_stage.review_validation(spark, sf001)
+    assert set(counts) <= {"no_hotel", "no_text", "bad_date", "bad_rating"}
+    assert sum(counts.values()) == listed.select(F.explode("reasons")).count()
+    assert spark.read.parquet(os.path.join(scratch, "quarantine")).count() == listed.count()
