@@ -113,10 +113,24 @@ def most_anomalous_season(deviation: DataFrame) -> DataFrame:
 
 def performance_summary(trend: DataFrame, flagged: DataFrame) -> DataFrame:
     """One row per pair of the trend with its flagged season (null when none) and
-    that season's deviation (0.0 when none)."""
-    return (trend.join(flagged, PAIR, "left")
-            .select(*PAIR, "trend_direction", "trend_slope", "flagged_season",
-                    F.coalesce("deviation_magnitude", F.lit(0.0)).alias("deviation_magnitude")))
+    that season's deviation (0.0 when none).
+
+    Written as a union and one per-pair aggregation rather than a join: both inputs
+    descend from the same hash partitioning of the monthly table, and without join
+    keys to infer filters from, Catalyst reuses that single shuffle for both.
+    """
+    none_s, none_d = F.lit(None).cast("string"), F.lit(None).cast("double")
+    rows = (trend.select(*PAIR, "trend_direction", "trend_slope", none_s.alias("flagged_season"),
+                         none_d.alias("deviation_magnitude"), F.lit(True).alias("_trend"))
+            .unionByName(flagged.select(*PAIR, none_s.alias("trend_direction"), none_d.alias("trend_slope"),
+                                        "flagged_season", "deviation_magnitude", F.lit(False).alias("_trend"))))
+    merged = rows.groupBy(*PAIR).agg(
+        F.max("_trend").alias("_trend"), F.max("trend_direction").alias("trend_direction"),
+        F.max("trend_slope").alias("trend_slope"), F.max("flagged_season").alias("flagged_season"),
+        F.max("deviation_magnitude").alias("deviation_magnitude"))
+    return merged.filter("_trend").select(
+        *PAIR, "trend_direction", "trend_slope", "flagged_season",
+        F.coalesce("deviation_magnitude", F.lit(0.0)).alias("deviation_magnitude"))
 
 
 def drift_summary(feed: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:

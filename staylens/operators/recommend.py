@@ -53,11 +53,18 @@ def hotel_aspect_matrix(scores: DataFrame) -> DataFrame:
     return scores.groupBy("hotel_id").agg(*cols, F.sum("total_reviews").alias("total_reviews"))
 
 
+def review_names(current_reviews: DataFrame) -> DataFrame:
+    """Per hotel: the name sent with its current review of smallest review_id among
+    those with a name (partially aggregated per task, so a dominant hotel is one
+    small group after the map side)."""
+    return (current_reviews.filter(F.col("hotel_id").isNotNull() & F.col("hotel_name").isNotNull())
+            .groupBy("hotel_id").agg(F.min_by("hotel_name", "review_id").alias("hotel_name")))
+
+
 def hotel_names(current_reviews: DataFrame, feed_hotels: DataFrame) -> DataFrame:
-    """Display name per hotel of ``feed_hotels``: the name sent with its current
-    review of smallest review_id among those with a name; the id when none."""
-    names = (current_reviews.filter(F.col("hotel_id").isNotNull() & F.col("hotel_name").isNotNull())
-             .groupBy("hotel_id").agg(F.min_by("hotel_name", "review_id").alias("hotel_name")))
+    """Display name per hotel of ``feed_hotels``: its review name, or the id when
+    no current review of it carries a name."""
+    names = review_names(current_reviews)
     return (feed_hotels.select("hotel_id").distinct().join(names, "hotel_id", "left")
             .select("hotel_id", F.coalesce("hotel_name", "hotel_id").alias("hotel_name")))
 
@@ -215,14 +222,18 @@ def evidence(with_caveat: bool = False, settings: Settings = DEFAULT_SETTINGS):
     return F.when(F.size(weak) > 0, F.concat(text, F.lit(config.CAVEAT_PREFIX), _items_text(weak))).otherwise(text)
 
 
-def vector_recommendations(ranked: DataFrame, score_lists: DataFrame, names: DataFrame,
+def vector_recommendations(ranked: DataFrame, score_lists: DataFrame, names: DataFrame | None,
                            with_caveat: bool = False, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Per (hit_code, rank): hotel, name, rounded relevance and evidence.
+    """Per (hit_code, rank): hotel, name (``review_names``; the id when missing or when
+    ``names`` is None), rounded relevance and evidence.
 
     ``ranked`` holds at most (distinct hit vectors x n) rows, a bounded size, and is
-    broadcast to the per-hotel lists and names.
+    broadcast to the per-hotel lists and names (both keyed by hotel_id).
     """
-    per_hotel = score_lists.join(names, "hotel_id", "left")
+    if names is None:
+        per_hotel = score_lists.withColumn("hotel_name", F.lit(None).cast("string"))
+    else:
+        per_hotel = score_lists.join(names, "hotel_id", "left")
     joined = per_hotel.join(F.broadcast(ranked), "hotel_id")
     return joined.select(
         "hit_code", "rank", "hotel_id",

@@ -79,8 +79,6 @@ def rank(spark: SparkSession, profiles: DataFrame, feed: DataFrame,
 
 
 def _per_vector(r: Ranking, names: DataFrame | None, with_caveat: bool = False) -> DataFrame:
-    if names is None:
-        names = r.scores.select("hotel_id").distinct().withColumn("hotel_name", F.col("hotel_id"))
     return rc.vector_recommendations(r.ranked, rc.hotel_score_lists(r.scores), names, with_caveat)
 
 
@@ -114,8 +112,7 @@ def recommendations(spark: SparkSession, profiles: DataFrame, feed: DataFrame, r
     """Recommendations of every current profile, flat (one row per rank) or nested
     (one row per profile)."""
     r = rank(spark, profiles, feed, settings)
-    names = rc.hotel_names(curation.current_reviews(reviews), r.scores.select("hotel_id"))
-    per_vector = _per_vector(r, names)
+    per_vector = _per_vector(r, rc.review_names(curation.current_reviews(reviews)))
     if nested:
         return rc.nested_recommendations(r.features, per_vector, r.vectors, r.n)
     return rc.flat_recommendations(r.features, per_vector, r.vectors, r.n)
