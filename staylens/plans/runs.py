@@ -137,7 +137,8 @@ def review_to_recommendation_run(spark: SparkSession, data_dir: str) -> DataFram
     """Recommendations (flat) computed from the review stage's own monthly output,
     with hotel names from the same reviews."""
     reviews = tables.reviews(spark, data_dir)
-    monthly_table = monthly.monthly_sentiment(rv.aspect_sentences(reviews, drop_null_hotel=True))
+    monthly_table = monthly.persist_keys(
+        monthly.monthly_sentiment(rv.aspect_sentences(reviews, drop_null_hotel=True)))
     return recommend_stage.recommendations(spark, tables.profiles(spark, data_dir), monthly_table, reviews,
                                            nested=False)
 
