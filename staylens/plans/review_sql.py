@@ -120,6 +120,11 @@ def on_review_monthly(query_sql: str) -> str:
     return (_PREFIX + ",\nreview_monthly AS (" + _MONTHLY_SELECT + "),\n"
             + body[len("WITH "):].replace("aspect_monthly_feed", "review_monthly"))
 
+MONTHLY_ASPECT_SENTIMENT_GENERAL = _PREFIX.replace(
+    "SELECT review_id, hotel_id, position, unnest(aspects) AS aspect, year_month, sentence FROM tags",
+    "SELECT review_id, hotel_id, position, unnest(CASE WHEN len(aspects) = 0 THEN ['general'] ELSE aspects END)"
+    " AS aspect, year_month, sentence FROM tags") + _MONTHLY_SELECT
+
 TAGGING_STATS = _PREFIX + """
 SELECT count(*) AS records, count(DISTINCT sentence) AS distinct_sentences,
        CASE WHEN count(DISTINCT sentence) > 0 THEN count(*)::DOUBLE / count(DISTINCT sentence) END AS ratio

@@ -50,10 +50,11 @@ def signed_sentence_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score_tagged(tagged, scoring.lexicon_scorer)
 
 
-def monthly_from_reviews(reviews: DataFrame, scorer=scoring.lexicon_scorer) -> DataFrame:
+def monthly_from_reviews(reviews: DataFrame, scorer=scoring.lexicon_scorer, keep_general: bool = False) -> DataFrame:
     """Whole review stage on a reviews DataFrame: current versions, clean, date,
-    split, tag, score each distinct sentence once, aggregate per month."""
-    tagged = rv.aspect_sentences(reviews, drop_null_hotel=True)
+    split, tag, score each distinct sentence once, aggregate per month. With
+    ``keep_general`` sentences without an aspect count under 'general'."""
+    tagged = rv.aspect_sentences(reviews, keep_general=keep_general, drop_null_hotel=True)
     return monthly.monthly_sentiment(tagged, scorer)
 
 
@@ -62,6 +63,12 @@ def monthly_aspect_sentiment_lexicon(spark: SparkSession, data_dir: str) -> Data
     return monthly_from_reviews(tables.reviews(spark, data_dir))
 
 
+def monthly_aspect_sentiment_general(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sentiment per hotel, aspect and month where sentences that mention
+    no aspect are kept under 'general' (the layout of the monthly feed)."""
+    return monthly_from_reviews(tables.reviews(spark, data_dir), keep_general=True)
+
+
 def tagging_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aspect-sentence records, distinct sentences and their ratio (the saving of
     scoring each sentence once)."""

@@ -50,11 +50,11 @@ class ReviewStageResult:
 
 
 def run_review_stage(spark: SparkSession, reviews: DataFrame, monthly_path: str,
-                     scorer=scoring.lexicon_scorer) -> ReviewStageResult:
+                     scorer=scoring.lexicon_scorer, keep_general: bool = False) -> ReviewStageResult:
     """Reviews (read with the declared schema) -> monthly CSV at ``monthly_path``.
     Keeps the latest version of every re-sent review and scores every distinct
-    sentence once."""
-    tagged = rv.aspect_sentences(reviews, drop_null_hotel=True)
+    sentence once; with ``keep_general`` untagged sentences count under 'general'."""
+    tagged = rv.aspect_sentences(reviews, keep_general=keep_general, drop_null_hotel=True)
     result = monthly.monthly_sentiment(tagged, scorer, reuse=written_keys(spark))
     tables.write_monthly_csv(result, monthly_path)
     rows = tables.read_monthly_csv(spark, monthly_path).count()
