@@ -23,8 +23,17 @@ def latest_version(df: DataFrame, key: str, order_by: str) -> DataFrame:
               .select(*df.columns))
 
 
-def current_reviews(reviews: DataFrame) -> DataFrame:
-    """Latest version of every review (by ingested_at); exact repeats once."""
+def current_reviews(reviews: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Latest version of every review (by ingested_at); exact repeats once.
+
+    With ``columns`` only those columns (plus review_id and ingested_at) are kept
+    and compared, so a query that needs, say, the hotel name never reads the
+    review text. Ties between differing versions with the same ingested_at then
+    resolve on the kept columns only; either version is a valid current one.
+    """
+    if columns is not None:
+        reviews = reviews.select("review_id", "ingested_at", *[c for c in columns if c not in
+                                                               ("review_id", "ingested_at")])
     return latest_version(reviews, "review_id", "ingested_at")
 
 

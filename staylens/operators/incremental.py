@@ -154,7 +154,7 @@ def refresh_recommendations(spark: SparkSession, profiles: DataFrame, feed: Data
     current = curation.current_profiles(profiles).withColumn(
         "profile_version", F.xxhash64("description", "updated_at"))
     scores = rc.hotel_aspect_scores(curation.distinct_feed(feed))
-    names = rc.hotel_names(curation.current_reviews(reviews), scores.select("hotel_id"))
+    names = rc.hotel_names(curation.current_reviews(reviews, ["hotel_id", "hotel_name"]), scores.select("hotel_id"))
     fingerprint = inputs_fingerprint(scores, names)
     stored = stored_recommendations(spark, store_path, with_versions=True)
     same_inputs = stored.filter(F.col("inputs_version") != F.lit(fingerprint)).limit(1).count() == 0

@@ -30,7 +30,7 @@ def with_calendar(df: DataFrame, date_col: str = "review_date") -> DataFrame:
 
 def review_calendar(reviews: DataFrame) -> DataFrame:
     """Parsed stay date of every current review."""
-    return (with_calendar(current_reviews(reviews).select("review_id", "review_date"))
+    return (with_calendar(current_reviews(reviews, ["review_date"]).select("review_id", "review_date"))
             .select("review_id", "stay_date", "year", "month", "quarter", "season", "year_month"))
 
 

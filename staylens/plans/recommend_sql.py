@@ -87,8 +87,7 @@ ev AS (
 cur_reviews AS (
   SELECT review_id, hotel_id, hotel_name FROM (
     SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY ingested_at DESC,
-             hotel_id DESC NULLS LAST, hotel_name DESC NULLS LAST, rating DESC NULLS LAST,
-             review_date DESC NULLS LAST, review_text DESC NULLS LAST) AS rn FROM hotel_reviews) WHERE rn = 1),
+             hotel_id DESC NULLS LAST, hotel_name DESC NULLS LAST) AS rn FROM hotel_reviews) WHERE rn = 1),
 names AS (
   SELECT h.hotel_id, coalesce(n.hotel_name, h.hotel_id) AS hotel_name
   FROM (SELECT DISTINCT hotel_id FROM aspect_monthly_feed) h

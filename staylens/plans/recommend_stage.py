@@ -50,7 +50,7 @@ def profile_archetypes(spark: SparkSession, data_dir: str) -> DataFrame:
 def hotel_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display name of every hotel in the monthly table."""
     feed = tables.monthly_feed(spark, data_dir)
-    current = curation.current_reviews(tables.reviews(spark, data_dir))
+    current = curation.current_reviews(tables.reviews(spark, data_dir), ["hotel_id", "hotel_name"])
     return rc.hotel_names(current, feed)
 
 
@@ -112,7 +112,7 @@ def recommendations(spark: SparkSession, profiles: DataFrame, feed: DataFrame, r
     """Recommendations of every current profile, flat (one row per rank) or nested
     (one row per profile)."""
     r = rank(spark, profiles, feed, settings)
-    per_vector = _per_vector(r, rc.review_names(curation.current_reviews(reviews)))
+    per_vector = _per_vector(r, rc.review_names(curation.current_reviews(reviews, ["hotel_id", "hotel_name"])))
     if nested:
         return rc.nested_recommendations(r.features, per_vector, r.vectors, r.n)
     return rc.flat_recommendations(r.features, per_vector, r.vectors, r.n)

@@ -56,7 +56,7 @@ def stage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def entity_counts(spark: SparkSession, data_dir: str, first: int = 5) -> DataFrame:
     """Current reviews and their hotels, distinct feed rows and hotels, current
     profiles and the ``first`` smallest profile ids."""
-    reviews = curation.current_reviews(tables.reviews(spark, data_dir))
+    reviews = curation.current_reviews(tables.reviews(spark, data_dir), ["hotel_id"])
     feed = curation.distinct_feed(tables.monthly_feed(spark, data_dir))
     profiles = curation.current_profiles(tables.profiles(spark, data_dir))
     smallest = profiles.select("profile_id").orderBy("profile_id").limit(first)

@@ -26,9 +26,8 @@ SELECT (SELECT count(*) FROM feed) AS monthly_rows,
        (SELECT count(*) FROM profiles) AS profiles"""
 
 ENTITY_COUNTS = """
-WITH reviews AS (SELECT DISTINCT review_id, first(hotel_id ORDER BY ingested_at DESC, hotel_id DESC NULLS LAST,
-                   hotel_name DESC NULLS LAST, rating DESC NULLS LAST, review_date DESC NULLS LAST,
-                   review_text DESC NULLS LAST) OVER (PARTITION BY review_id) AS hotel_id FROM hotel_reviews),
+WITH reviews AS (SELECT DISTINCT review_id, first(hotel_id ORDER BY ingested_at DESC, hotel_id DESC NULLS LAST)
+                   OVER (PARTITION BY review_id) AS hotel_id FROM hotel_reviews),
 feed AS (SELECT DISTINCT * FROM aspect_monthly_feed),
 profiles AS (SELECT DISTINCT profile_id FROM traveler_profiles)
 SELECT (SELECT count(*) FROM reviews) AS reviews, (SELECT count(DISTINCT hotel_id) FROM reviews) AS review_hotels,

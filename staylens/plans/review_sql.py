@@ -77,7 +77,11 @@ CLEAN_REVIEWS = "WITH " + CURRENT_REVIEWS.strip() + f"""
 SELECT review_id, hotel_id, hotel_name, rating, review_text, {CLEANED} AS cleaned_review_text
 FROM current_reviews"""
 
-REVIEW_CALENDAR = "WITH " + CURRENT_REVIEWS.strip() + f""",
+REVIEW_CALENDAR = f"""
+WITH current_reviews AS (
+  SELECT review_id, review_date FROM (
+    SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY ingested_at DESC, review_date DESC NULLS LAST) AS rn
+    FROM hotel_reviews) WHERE rn = 1),
 d AS (SELECT review_id, {STAY_DATE} AS stay_date FROM current_reviews)
 SELECT review_id, stay_date, coalesce(year(stay_date), -1)::INTEGER AS year,
        coalesce(month(stay_date), -1)::INTEGER AS month, coalesce(quarter(stay_date), -1)::INTEGER AS quarter,
