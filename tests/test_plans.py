@@ -45,10 +45,16 @@ def test_name_lookup_does_not_read_review_text(spark, sf001):
     assert "review_text" not in plan
 
 
+def _final_plan(plan: str) -> str:
+    """The part of an adaptive plan that ran (the initial plan follows it)."""
+    return plan.split("== Final Plan ==", 1)[-1].split("== Initial Plan ==", 1)[0]
+
+
 def test_drift_stage_shuffles_the_feed_once(spark, sf001):
-    plan = _plan(drift_stage.drift_summary(spark, sf001), executed=True)
-    assert "ReusedExchange" in plan
-    assert plan.count("Exchange hashpartitioning(hotel_id") == 1
+    final = _final_plan(_plan(drift_stage.drift_summary(spark, sf001), executed=True))
+    shuffles = [line for line in final.splitlines() if line.lstrip(" :+-").startswith("Exchange hashpartitioning")]
+    assert "ReusedExchange" in final
+    assert len(shuffles) == 1 and "hashpartitioning(hotel_id" in shuffles[0]
 
 
 def test_ranking_keeps_top_n_before_the_shuffle(spark, sf001):
