@@ -86,6 +86,10 @@ SEASON_BY_MONTH = {
 
 UNKNOWN = "Unknown"
 
+# Reasons a current review is quarantined by validation, in report order: no hotel
+# id, no text left after cleaning, no valid stay date, no star rating from 1 to 5.
+VALIDATION_REASONS = ("no_hotel", "no_text", "bad_date", "bad_rating")
+
 # Evidence texts of a recommended hotel.
 EVIDENCE_PREFIX = "Strong match on: "
 EVIDENCE_NONE = "No strongly positive aspects found for this profile's priorities."

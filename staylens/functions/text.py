@@ -76,6 +76,12 @@ def calendar_columns(stay_date: Column) -> dict[str, Column]:
     }
 
 
+def month_index(date_or_time: Column) -> Column:
+    """Calendar month number (year * 12 + month): the difference of two is the
+    number of month boundaries between them."""
+    return F.year(date_or_time) * 12 + F.month(date_or_time)
+
+
 def month_start(year_month: Column) -> Column:
     """First day of a 'YYYY-MM' month; null for 'Unknown' or any other text."""
     return F.when(year_month.rlike(_MONTH_SHAPE),

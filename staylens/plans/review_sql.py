@@ -173,12 +173,58 @@ FROM (VALUES ('review_id', 'string', 1), ('hotel_id', 'string', 2), ('hotel_name
              ('rating', 'int', 4), ('review_date', 'string', 5), ('review_text', 'string', 6),
              ('ingested_at', 'timestamp', 7)) AS t(column_name, data_type, position), n"""
 
-REVIEW_VALIDATION = "WITH " + CURRENT_REVIEWS.strip() + f""",
+_VALIDATION = f"""
 v AS (
   SELECT review_id, hotel_id, list_filter([
     CASE WHEN hotel_id IS NULL OR regexp_matches(hotel_id, '^[{_WS}]*$') THEN 'no_hotel' END,
     CASE WHEN {CLEANED} = '' THEN 'no_text' END,
     CASE WHEN ({STAY_DATE}) IS NULL THEN 'bad_date' END,
     CASE WHEN rating IS NULL OR rating NOT BETWEEN 1 AND 5 THEN 'bad_rating' END], lambda x: x IS NOT NULL) AS reasons
-  FROM current_reviews)
+  FROM current_reviews)"""
+
+REVIEW_VALIDATION = "WITH " + CURRENT_REVIEWS.strip() + "," + _VALIDATION + """
 SELECT * FROM v WHERE len(reasons) > 0"""
+
+VALIDATION_REASON_COUNTS = "WITH " + CURRENT_REVIEWS.strip() + "," + _VALIDATION + """,
+t AS (
+  SELECT count(*) AS current_reviews, count_if(list_contains(reasons, 'no_hotel')) AS no_hotel,
+         count_if(list_contains(reasons, 'no_text')) AS no_text,
+         count_if(list_contains(reasons, 'bad_date')) AS bad_date,
+         count_if(list_contains(reasons, 'bad_rating')) AS bad_rating
+  FROM v)
+SELECT 'no_hotel' AS reason, no_hotel AS reviews, current_reviews,
+       no_hotel * 100.0::DOUBLE / nullif(current_reviews, 0) AS pct FROM t
+UNION ALL SELECT 'no_text', no_text, current_reviews, no_text * 100.0::DOUBLE / nullif(current_reviews, 0) FROM t
+UNION ALL SELECT 'bad_date', bad_date, current_reviews, bad_date * 100.0::DOUBLE / nullif(current_reviews, 0) FROM t
+UNION ALL SELECT 'bad_rating', bad_rating, current_reviews,
+                 bad_rating * 100.0::DOUBLE / nullif(current_reviews, 0) FROM t"""
+
+INGESTION_LAG = f"""
+WITH current_reviews AS (
+  SELECT review_id, review_date, ingested_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY ingested_at DESC, review_date DESC NULLS LAST) AS rn
+    FROM hotel_reviews) WHERE rn = 1),
+d AS (SELECT timezone('UTC', ingested_at) AS ingested, {STAY_DATE} AS stay FROM current_reviews),
+l AS (
+  SELECT (year(ingested) * 12 + month(ingested) - year(stay) * 12 - month(stay))::INTEGER AS lag_months,
+         count(*) AS reviews
+  FROM d WHERE stay IS NOT NULL GROUP BY 1)
+SELECT lag_months, reviews, reviews * 100.0::DOUBLE / (sum(reviews) OVER ())::DOUBLE AS pct,
+       (sum(reviews) OVER (ORDER BY lag_months))::DOUBLE * 100.0::DOUBLE / (sum(reviews) OVER ())::DOUBLE
+         AS cumulative_pct
+FROM l ORDER BY lag_months"""
+
+RATING_SENTIMENT_AGREEMENT = "WITH " + CURRENT_REVIEWS.strip() + f""",
+prepared AS (SELECT review_id, rating, {CLEANED} AS cleaned_review_text FROM current_reviews),
+s AS (SELECT review_id, rating, unnest({SPLIT}) AS sentence FROM prepared),
+a AS (SELECT review_id, rating, {_count_words(config.LEXICON_POSITIVE)} AS p,
+             {_count_words(config.LEXICON_NEGATIVE)} AS n
+      FROM s WHERE len({_tag_list()}) > 0),
+r AS (
+  SELECT review_id, rating,
+         avg(CASE WHEN p >= n THEN 1.0::DOUBLE ELSE -1.0::DOUBLE END * (greatest(p, n) + 1)::DOUBLE / (p + n + 2))
+           AS sentiment
+  FROM a GROUP BY review_id, rating)
+SELECT rating, count(*) AS reviews, avg(sentiment) AS avg_review_sentiment,
+       count_if(sentiment > 0) / count(*) AS positive_share
+FROM r WHERE rating IS NOT NULL GROUP BY rating ORDER BY rating"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staylens import config
 from staylens.functions import text as tx
 from staylens.operators import classifier, curation, model_scorer, monthly, reviews as rv, scoring
 from staylens.session import optional_checkpoint_dir
@@ -159,11 +160,13 @@ def validation_reasons(reviews: DataFrame) -> DataFrame:
     cur = curation.current_reviews(reviews)
     cleaned = tx.clean_text(F.col("review_text"))
     stay = tx.parse_stay_date(F.col("review_date"))
-    reasons = F.array_compact(F.array(
-        F.when(F.col("hotel_id").isNull() | F.col("hotel_id").rlike(r"^(?U)\s*$"), F.lit("no_hotel")),
-        F.when(cleaned == F.lit(""), F.lit("no_text")),
-        F.when(stay.isNull(), F.lit("bad_date")),
-        F.when(F.col("rating").isNull() | ~F.col("rating").between(1, 5), F.lit("bad_rating"))))
+    checks = {
+        "no_hotel": F.col("hotel_id").isNull() | F.col("hotel_id").rlike(r"^(?U)\s*$"),
+        "no_text": cleaned == F.lit(""),
+        "bad_date": stay.isNull(),
+        "bad_rating": F.col("rating").isNull() | ~F.col("rating").between(1, 5),
+    }
+    reasons = F.array_compact(F.array(*[F.when(checks[r], F.lit(r)) for r in config.VALIDATION_REASONS]))
     return cur.select("review_id", "hotel_id", reasons.alias("reasons"))
 
 
@@ -172,6 +175,69 @@ def review_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation_reasons(tables.reviews(spark, data_dir)).filter(F.size("reasons") > 0)
 
 
+def validation_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current reviews per quarantine reason (every reason listed, zeros included),
+    with the number of current reviews and the reason's share of them in percent.
+
+    One global aggregation with a counter per reason (partial counts per task, one
+    row per task shuffled), then the single result row is unpivoted.
+    """
+    v = validation_reasons(tables.reviews(spark, data_dir))
+    counts = v.agg(F.count(F.lit(1)).alias("current_reviews"),
+                   *[F.count_if(F.array_contains("reasons", r)).alias(r) for r in config.VALIDATION_REASONS])
+    pairs = ", ".join(f"'{r}', `{r}`" for r in config.VALIDATION_REASONS)
+    return (counts.select(F.expr(f"stack({len(config.VALIDATION_REASONS)}, {pairs}) as (reason, reviews)"),
+                          "current_reviews")
+            .withColumn("pct", F.try_divide(F.col("reviews") * F.lit(100.0), F.col("current_reviews"))))
+
+
+def ingestion_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late current reviews arrive: calendar months from the stay month to the
+    month of ingestion, with reviews, share and cumulative share in percent.
+
+    This is the figure to choose a streaming watermark from: the cumulative share at
+    a lag is the part of the reviews that a watermark of that many months keeps.
+    Reviews without a valid stay date are left out. The running total is a window
+    over the aggregated lags only, at most one row per month of the date range.
+    """
+    cur = curation.current_reviews(tables.reviews(spark, data_dir), ["review_date"])
+    stay = tx.parse_stay_date(F.col("review_date"))
+    lag = (tx.month_index(F.col("ingested_at")) - tx.month_index(stay)).cast("int")
+    per_lag = (cur.filter(stay.isNotNull()).groupBy(lag.alias("lag_months"))
+               .agg(F.count(F.lit(1)).alias("reviews")))
+    total = F.sum("reviews").over(_whole()).cast("double")
+    running = F.sum("reviews").over(Window.orderBy("lag_months")).cast("double")
+    return (per_lag.select("lag_months", "reviews",
+                           (F.col("reviews") * F.lit(100.0) / total).alias("pct"),
+                           (running * F.lit(100.0) / total).alias("cumulative_pct"))
+            .orderBy("lag_months"))
+
+
+def rating_sentiment_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the word-count scorer agrees with the stars: per star rating, the current
+    reviews with at least one aspect sentence, the mean of their review sentiment
+    (mean signed score of the review's sentences that mention an aspect, each
+    sentence once) and the share of those reviews whose sentiment is positive.
+
+    The scorer is a native expression, so it is applied in place instead of through
+    distinct sentences and a join: the plan keeps the review_id partitioning of the
+    de-duplication, the per-review mean needs no further shuffle, and only one
+    partial row per rating and task reaches the final aggregation.
+    """
+    cur = curation.current_reviews(tables.reviews(spark, data_dir))
+    sents = cur.select("review_id", "rating",
+                       F.explode(tx.split_sentences(tx.clean_text(F.col("review_text")))).alias("sentence"))
+    label, confidence = scoring.lexicon_label(F.col("sentence"))
+    per_review = (sents.filter(F.size(tx.aspect_tags(F.col("sentence"))) > 0)
+                  .groupBy("review_id", "rating")
+                  .agg(F.avg(scoring.signed_score(label, confidence)).alias("sentiment")))
+    return (per_review.filter(F.col("rating").isNotNull()).groupBy("rating")
+            .agg(F.count(F.lit(1)).alias("reviews"),
+                 F.avg("sentiment").alias("avg_review_sentiment"),
+                 (F.count_if(F.col("sentiment") > 0) / F.count(F.lit(1))).alias("positive_share"))
+            .orderBy("rating"))
+
+
 def approx_reviews_per_hotel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct reviews and exact raw rows per hotel (HyperLogLog,
     pre-aggregated in every task, so a dominant hotel costs no more than others)."""
