@@ -223,18 +223,22 @@ def evidence(with_caveat: bool = False, settings: Settings = DEFAULT_SETTINGS):
 
 
 def vector_recommendations(ranked: DataFrame, score_lists: DataFrame, names: DataFrame | None,
-                           with_caveat: bool = False, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+                           ranked_rows: int, with_caveat: bool = False,
+                           settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Per (hit_code, rank): hotel, name (``review_names``; the id when missing or when
     ``names`` is None), rounded relevance and evidence.
 
-    ``ranked`` holds at most (distinct hit vectors x n) rows, a bounded size, and is
-    broadcast to the per-hotel lists and names (both keyed by hotel_id).
+    ``ranked`` holds at most ``ranked_rows`` (distinct hit vectors x n) rows. Within
+    ``BROADCAST_ROW_LIMIT`` it is broadcast to the per-hotel lists and names (both
+    keyed by hotel_id); above it the join shuffles on hotel_id, and a hotel ranked
+    for many vectors is split by the skew-join handling.
     """
     if names is None:
         per_hotel = score_lists.withColumn("hotel_name", F.lit(None).cast("string"))
     else:
         per_hotel = score_lists.join(names, "hotel_id", "left")
-    joined = per_hotel.join(F.broadcast(ranked), "hotel_id")
+    side = F.broadcast(ranked) if ranked_rows <= BROADCAST_ROW_LIMIT else ranked
+    joined = per_hotel.join(side, "hotel_id")
     return joined.select(
         "hit_code", "rank", "hotel_id",
         F.coalesce("hotel_name", "hotel_id").alias("hotel_name"),

@@ -79,7 +79,7 @@ def rank(spark: SparkSession, profiles: DataFrame, feed: DataFrame,
 
 
 def _per_vector(r: Ranking, names: DataFrame | None, with_caveat: bool = False) -> DataFrame:
-    return rc.vector_recommendations(r.ranked, rc.hotel_score_lists(r.scores), names, with_caveat)
+    return rc.vector_recommendations(r.ranked, rc.hotel_score_lists(r.scores), names, r.vectors * r.n, with_caveat)
 
 
 def hotel_relevance_topn(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:

@@ -112,3 +112,30 @@ def test_hotel_names(spark):
     feed = spark.createDataFrame([("H1",), ("H2",), ("H3",)], "hotel_id string")
     names = {r.hotel_id: r.hotel_name for r in rc.hotel_names(reviews, feed).collect()}
     assert names == {"H1": "Second Name", "H2": "H2", "H3": "H3"}
+
+
+@pytest.mark.parametrize("nested", [False, True])
+def test_shuffle_joins_above_the_broadcast_limit_give_the_same_result(spark, sf001, monkeypatch, nested):
+    from staylens.plans import recommend_stage
+    from staylens.sources import tables
+    from tests import frames
+
+    def run():
+        return recommend_stage.recommendations(spark, tables.profiles(spark, sf001), tables.monthly_feed(spark, sf001),
+                                               tables.reviews(spark, sf001), nested=nested)
+
+    hinted = run()
+    assert "strategy=broadcast" in hinted._jdf.queryExecution().analyzed().toString()
+    broadcast = frames.spark_rows(hinted)
+    monkeypatch.setattr(rc, "BROADCAST_ROW_LIMIT", 0)
+    shuffled = run()
+    # no side is forced to every task, and size-based broadcasting is off as well, so
+    # the joins on hit_code and hotel_id run as shuffle joins
+    assert "strategy=broadcast" not in shuffled._jdf.queryExecution().analyzed().toString()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = frames.spark_rows(shuffled)
+        assert "BroadcastHashJoin" not in shuffled._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert not any(frames.diff(rows, broadcast))
