@@ -14,11 +14,10 @@ def profile_text(description: Column) -> Column:
 
 
 def keyword_hits(text: Column, keywords) -> Column:
-    """Number of distinct keywords contained in ``text``."""
-    total = F.lit(0)
-    for kw in dict.fromkeys(keywords):
-        total = total + F.when(text.contains(kw), F.lit(1)).otherwise(F.lit(0))
-    return total.cast("int")
+    """Number of distinct keywords contained in ``text``: one filter over a literal
+    keyword array, a small expression however long the list."""
+    listed = F.array(*[F.lit(kw) for kw in dict.fromkeys(keywords)])
+    return F.size(F.filter(listed, lambda kw: F.contains(text, kw))).cast("int")
 
 
 def aspect_hits(text: Column) -> dict[str, Column]:
@@ -66,7 +65,4 @@ def archetype(text: Column, dims: Column) -> Column:
 
 
 def _any_contains(text: Column, cues) -> Column:
-    cond = F.lit(False)
-    for cue in cues:
-        cond = cond | text.contains(cue)
-    return cond
+    return F.exists(F.array(*[F.lit(c) for c in cues]), lambda cue: F.contains(text, cue))
