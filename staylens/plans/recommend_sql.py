@@ -104,6 +104,11 @@ _ALL = _PROFILES + "," + _SCORES + _RANKED
 PROFILE_WEIGHTS = _PROFILES + "\nSELECT profile_id, " + ", ".join(f"w_{a}" for a in _A) + ", total_hits FROM features"
 PROFILE_DIMS = _PROFILES + "\nSELECT profile_id, desired_dims FROM features"
 PROFILE_ARCHETYPES = _PROFILES + "\nSELECT profile_id, archetype, desired_dims FROM features"
+PROFILE_SHARING = _PROFILES + f"""
+SELECT count(*) AS profiles, count(DISTINCT [{", ".join(f"p.h_{a}" for a in _A)}]) AS distinct_hit_vectors,
+       count(DISTINCT f.archetype) AS distinct_archetypes,
+       count(*)::DOUBLE / nullif(count(DISTINCT [{", ".join(f"p.h_{a}" for a in _A)}]), 0) AS profiles_per_vector
+FROM prof p JOIN features f USING (profile_id)"""
 
 HOTEL_ASPECT_SCORES = "WITH" + _SCORES + "\nSELECT * FROM scores"
 HOTEL_ASPECT_MATRIX = "WITH" + _SCORES + "\nSELECT * FROM matrix"

@@ -47,6 +47,19 @@ def profile_archetypes(spark: SparkSession, data_dir: str) -> DataFrame:
     return pr.profile_archetypes(_features(spark, data_dir))
 
 
+def profile_sharing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the ranking shares between profiles: current profiles, distinct
+    keyword-hit vectors (profiles with equal vectors get equal weights and one shared
+    ranking), distinct archetypes, and profiles per ranked vector, the saving of
+    ranking each vector once."""
+    features = _features(spark, data_dir)
+    return (features.agg(F.count(F.lit(1)).alias("profiles"),
+                         F.count_distinct("hit_code").alias("distinct_hit_vectors"),
+                         F.count_distinct("archetype").alias("distinct_archetypes"))
+            .withColumn("profiles_per_vector", F.try_divide(F.col("profiles").cast("double"),
+                                                            F.col("distinct_hit_vectors").cast("double"))))
+
+
 def hotel_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display name of every hotel in the monthly table."""
     feed = tables.monthly_feed(spark, data_dir)

@@ -139,3 +139,21 @@ def test_shuffle_joins_above_the_broadcast_limit_give_the_same_result(spark, sf0
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert not any(frames.diff(rows, broadcast))
+
+
+def test_profile_sharing_counts_equal_hit_vectors(spark, scratch):
+    import os
+
+    from staylens.plans import recommend_stage
+    # made-up profiles: two wish only for a pool (equal hit vectors), one has no wish,
+    # one is null, and one profile is re-saved with a new description
+    rows = [("P1", "Wants a pool.", "2024-01-01 00:00:00"), ("P2", "pool please", "2024-01-01 00:00:00"),
+            ("P3", "Just passing through.", "2024-01-01 00:00:00"), ("P4", None, "2024-01-01 00:00:00"),
+            ("P5", "Budget trip.", "2024-01-01 00:00:00"), ("P5", "A clean room.", "2024-02-01 00:00:00")]
+    (spark.createDataFrame(rows, "profile_id string, description string, ts string")
+     .select("profile_id", "description", F.to_timestamp("ts").alias("updated_at"))
+     .write.parquet(os.path.join(scratch, "traveler_profiles.parquet")))
+    row = recommend_stage.profile_sharing(spark, scratch).first()
+    # vectors: pool (P1, P2), none (P3, P4), clean (P5)
+    assert (row.profiles, row.distinct_hit_vectors) == (5, 3)
+    assert row.profiles_per_vector == pytest.approx(5 / 3)
