@@ -23,12 +23,20 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from staylens.operators.scoring import lexicon_scorer, signed_score
+from staylens import config
+from staylens.functions import text as tx
+from staylens.operators.scoring import lexicon_label, lexicon_scorer, signed_score
 
 MONTH_KEY = ["hotel_id", "aspect", "year_month"]
+
+# What one review version adds to the monthly table (see ``review_contributions``).
+CONTRIBUTIONS = T.ArrayType(T.StructType([
+    T.StructField("aspect", T.StringType()), T.StructField("year_month", T.StringType()),
+    T.StructField("score_sum", T.DoubleType()), T.StructField("rows", T.LongType())]))
 SENTENCE, REVIEW = "s", "r"
 
 
@@ -71,3 +79,31 @@ def monthly_sentiment(tagged: DataFrame, scorer=lexicon_scorer,
             .agg((F.sum(F.when(is_sentence, F.col("rows") * F.col("score")))
                   / F.sum(F.when(is_sentence, F.col("rows")))).alias("avg_sentiment_score"),
                  F.count_if(F.col("kind") == F.lit(REVIEW)).alias("review_count")))
+
+
+def review_contributions() -> Column:
+    """What one review version adds to the monthly table, from its raw columns:
+    array of (aspect, year_month, score_sum, rows) for every aspect its sentences
+    mention, with the word-count scorer applied in place. Empty without a hotel.
+
+    Summing these over the current version of every review and dividing score_sum
+    by rows gives the monthly table; each entry is one review for the review count.
+    Everything is a native expression over the row's own sentence array, so it
+    needs no shuffle and no join.
+    """
+    year_month = tx.calendar_columns(tx.parse_stay_date(F.col("review_date")))["year_month"]
+
+    def scored(sentence):
+        label, confidence = lexicon_label(sentence)
+        return F.struct(tx.aspect_tags(sentence).alias("aspects"), signed_score(label, confidence).alias("score"))
+
+    sentences = F.transform(tx.split_sentences(tx.clean_text(F.col("review_text"))), scored)
+
+    def per_aspect(aspect):
+        hits = F.filter(sentences, lambda x: F.array_contains(x["aspects"], F.lit(aspect)))
+        return F.struct(F.lit(aspect).alias("aspect"), year_month.alias("year_month"),
+                        F.aggregate(hits, F.lit(0.0), lambda acc, x: acc + x["score"]).alias("score_sum"),
+                        F.size(hits).cast("long").alias("rows"))
+
+    found = F.filter(F.array(*[per_aspect(a) for a in config.ASPECTS]), lambda c: c["rows"] > 0)
+    return F.when(F.col("hotel_id").isNotNull(), found).otherwise(F.array().cast(CONTRIBUTIONS))

@@ -2,8 +2,8 @@
 
 The jobs never create a session themselves; callers pass one in. ``tuned_builder``
 returns a builder with the settings the plans rely on: adaptive execution (runtime
-broadcast choice, partition coalescing, skew-join splitting), UTC session time and
-no web UI.
+broadcast choice, partition coalescing, skew-join splitting), UTC session time, a
+disk-backed store for streaming state and no web UI.
 """
 
 from __future__ import annotations
@@ -11,6 +11,10 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF = {
+    # keyed streaming state (one entry per current review) lives on local disk and is
+    # checkpointed incrementally, not in executor memory
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

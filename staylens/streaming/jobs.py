@@ -2,22 +2,52 @@
 
 Reviews arrive as Parquet files in a folder, in ingestion order. Each job is a
 Structured Streaming query with a file source (offsets and the files of every
-micro-batch are recorded in the checkpoint folder) and a ``foreachBatch`` sink
-that merges the micro-batch under its batch id. The merges are idempotent per
-batch id, so a restart that replays the last uncommitted micro-batch gives
-exactly-once results: no row is lost or counted twice.
+micro-batch are recorded in the checkpoint folder).
 
-No watermark is used: late reviews (stays months before ingestion) and re-sent
-versions are merged whenever they arrive.
+* ``stream_review_dedup``: a ``foreachBatch`` sink merges each micro-batch into the
+  batch-keyed review log under its batch id.
+* ``stream_monthly_sentiment``: keyed state per review_id holds the current version
+  of every review and what it adds to the monthly table. A micro-batch touches only
+  the state of the reviews it carries: when a newer version arrives, the old
+  version's contributions are subtracted and the new one's added. The sink appends
+  these deltas under the batch id. Work per micro-batch follows the size of the
+  batch, not of the history.
+
+Both sinks are idempotent per batch id and the state is committed with the batch,
+so a restart that replays the last uncommitted micro-batch gives exactly-once
+results: no row is lost or counted twice. No watermark is used: late reviews
+(stays months before ingestion) and re-sent versions are merged whenever they
+arrive, and the state keeps one entry per review.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import json
+import math
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from staylens import schemas
-from staylens.operators.incremental import IncrementalMonthly, review_table
+from staylens.operators import monthly
+from staylens.operators.incremental import DELTA_SCHEMA, IncrementalMonthly, review_table
+from staylens.sources import version_log
+
+# A review version: ingestion time (microseconds) first, then the other columns; the
+# greatest version is current, nulls ranking lowest (as in the batch de-duplication).
+VERSION_COLUMNS = ["ingested_us", "hotel_id", "hotel_name", "rating", "review_date", "review_text"]
+
+STATE_SCHEMA = T.StructType([
+    T.StructField("ingested_us", T.LongType()), T.StructField("hotel_id", T.StringType()),
+    T.StructField("hotel_name", T.StringType()), T.StructField("rating", T.IntegerType()),
+    T.StructField("review_date", T.StringType()), T.StructField("review_text", T.StringType()),
+    T.StructField("contributions", T.StringType()),
+])
 
 
 def review_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None):
@@ -41,10 +71,79 @@ def stream_review_dedup(spark: SparkSession, source_dir: str, table_path: str, c
                 lambda df, batch_id: table.merge(df, batch_id), checkpoint, available_now)
 
 
+def _value(v):
+    """A pandas cell as a plain Python value (None for a missing one)."""
+    if v is None or (isinstance(v, float) and math.isnan(v)) or v is pd.NA:
+        return None
+    return v.item() if hasattr(v, "item") else v
+
+
+def _rank(version: tuple) -> tuple:
+    return tuple((0,) if v is None else (1, v) for v in version)
+
+
+_DELTA_COLUMNS = [f.name for f in DELTA_SCHEMA.fields]
+_RATING = VERSION_COLUMNS.index("rating")
+
+
+def _add_deltas(out: dict[str, list], hotel_id: str | None, contributions: str, sign: int) -> None:
+    for c in json.loads(contributions):
+        for name, value in zip(_DELTA_COLUMNS, (hotel_id, c["aspect"], c["year_month"], sign * c["score_sum"],
+                                                sign * c["rows"], sign)):
+            out[name].append(value)
+
+
+def merge_review_versions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keyed-state step of one review_id: keep the greatest version seen so far and
+    emit the change of the monthly table when it changes (old contributions
+    negated, new ones added). Exact repeats and older versions change nothing."""
+    best = None
+    for pdf in batches:
+        columns = [pdf[c].tolist() for c in VERSION_COLUMNS + ["contributions"]]
+        for row in zip(*columns):
+            row = tuple(_value(v) for v in row)
+            if row[_RATING] is not None:
+                # an integer column with nulls reaches pandas as floats
+                row = row[:_RATING] + (int(row[_RATING]),) + row[_RATING + 1:]
+            if best is None or _rank(row[:-1]) > _rank(best[:-1]):
+                best = row
+    old = tuple(state.get) if state.exists else None
+    if best is None or (old is not None and _rank(best[:-1]) <= _rank(old[:-1])):
+        return
+    out = {name: [] for name in _DELTA_COLUMNS}
+    _add_deltas(out, best[1], best[-1], 1)
+    if old is not None:
+        _add_deltas(out, old[1], old[-1], -1)
+    state.update(best)
+    if out["aspect"]:
+        yield pd.DataFrame(out)
+
+
+def review_versions(stream: DataFrame) -> DataFrame:
+    """Raw review rows as versions with their monthly contributions (JSON text)."""
+    return stream.select("review_id", F.unix_micros("ingested_at").alias("ingested_us"), "hotel_id", "hotel_name",
+                         "rating", "review_date", "review_text",
+                         F.to_json(monthly.review_contributions()).alias("contributions"))
+
+
+def monthly_deltas(stream: DataFrame) -> DataFrame:
+    """Changes of the monthly table caused by the reviews of the stream (keyed state
+    per review_id, updated by every micro-batch)."""
+    return review_versions(stream).groupBy("review_id").applyInPandasWithState(
+        merge_review_versions, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+
+
 def stream_monthly_sentiment(spark: SparkSession, source_dir: str, state_path: str, checkpoint: str,
                              files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Monthly aspect sentiment kept up to date by the stream; read it with
-    ``IncrementalMonthly(spark, state_path).table()``."""
-    monthly = IncrementalMonthly(spark, state_path)
-    return _run(review_stream(spark, source_dir, files_per_batch),
-                lambda df, batch_id: monthly.apply(df, batch_id), checkpoint, available_now)
+    ``IncrementalMonthly(spark, state_path).table()``. The deltas of each
+    micro-batch are summed per (hotel, aspect, month) and written under its batch
+    id, so a replayed batch replaces its own output."""
+    path = IncrementalMonthly(spark, state_path).deltas_path
+
+    def write(deltas: DataFrame, batch_id: int) -> None:
+        sums = deltas.groupBy(*monthly.MONTH_KEY).agg(
+            F.sum("score_sum").alias("score_sum"), F.sum("rows").alias("rows"), F.sum("reviews").alias("reviews"))
+        version_log.append(sums, path, batch_id)
+
+    return _run(monthly_deltas(review_stream(spark, source_dir, files_per_batch)), write, checkpoint, available_now)

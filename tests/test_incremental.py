@@ -78,3 +78,46 @@ def test_stream_restart_gives_the_same_table(spark, scratch):
     got = IncrementalMonthly(spark, state).table()
     full = review_stage.monthly_from_reviews(_reviews(spark, ROWS))
     assert not any(frames.diff(frames.spark_rows(got), frames.spark_rows(full)))
+
+
+class _State:
+    """Stand-in for the keyed state of one review_id."""
+
+    def __init__(self, value=None):
+        self.exists, self.get = value is not None, value
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def _versions(*rows):
+    import pandas as pd
+    return pd.DataFrame(rows, columns=["review_id"] + jobs.VERSION_COLUMNS + ["contributions"])
+
+
+def _emitted(batches, state):
+    import pandas as pd
+    out = list(jobs.merge_review_versions(("r1",), iter(batches), state))
+    return pd.concat(out).to_dict("records") if out else []
+
+
+def test_review_state_keeps_the_greatest_version_and_emits_changes():
+    c_pos = '[{"aspect":"service","year_month":"2023-01","score_sum":0.5,"rows":1}]'
+    c_neg = '[{"aspect":"value","year_month":"2023-01","score_sum":-1.5,"rows":2}]'
+    first = ("r1", 100, "H1", "Inn", 5.0, "2023-01-02", "good staff.", c_pos)
+    state = _State()
+    assert _emitted([_versions(first)], state) == [
+        {"hotel_id": "H1", "aspect": "service", "year_month": "2023-01", "score_sum": 0.5, "rows": 1, "reviews": 1}]
+    assert state.get[3] == 5 and isinstance(state.get[3], int)
+    # an exact repeat and an older version change nothing
+    assert _emitted([_versions(first, ("r1", 50, "H1", "Inn", 1.0, "2023-01-02", "bad.", c_neg))], state) == []
+    # same ingestion time, a null rating ranks below 5: still no change
+    assert _emitted([_versions(("r1", 100, "H1", "Inn", None, "2023-01-02", "zzz.", c_neg))], state) == []
+    # same ingestion time and columns up to the text, greater text wins: old out, new in
+    newer = ("r1", 100, "H1", "Inn", 5.0, "2023-01-02", "zzz.", c_neg)
+    assert sorted(_emitted([_versions(newer)], state), key=lambda r: r["reviews"]) == [
+        {"hotel_id": "H1", "aspect": "service", "year_month": "2023-01", "score_sum": -0.5, "rows": -1, "reviews": -1},
+        {"hotel_id": "H1", "aspect": "value", "year_month": "2023-01", "score_sum": -1.5, "rows": 2, "reviews": 1}]
+    # a later version without a hotel only removes the old contributions
+    gone = ("r1", 200, None, None, None, "2023-01-02", "zzz.", "[]")
+    assert [r["reviews"] for r in _emitted([_versions(gone)], state)] == [-1]
