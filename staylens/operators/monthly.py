@@ -81,24 +81,29 @@ def monthly_sentiment(tagged: DataFrame, scorer=lexicon_scorer,
                  F.count_if(F.col("kind") == F.lit(REVIEW)).alias("review_count")))
 
 
-def review_contributions() -> Column:
-    """What one review version adds to the monthly table, from its raw columns:
-    array of (aspect, year_month, score_sum, rows) for every aspect its sentences
-    mention, with the word-count scorer applied in place. Empty without a hotel.
+def scored_sentences() -> Column:
+    """The sentences of a raw review row as (aspects, signed score) structs, scored
+    in place by the word-count scorer."""
+    def scored(sentence):
+        label, confidence = lexicon_label(sentence)
+        return F.struct(tx.aspect_tags(sentence).alias("aspects"), signed_score(label, confidence).alias("score"))
+
+    return F.transform(tx.split_sentences(tx.clean_text(F.col("review_text"))), scored)
+
+
+def review_contributions(sentences: Column) -> Column:
+    """What one review version adds to the monthly table, from its ``sentences``
+    (``scored_sentences``, computed in an earlier projection so the text is split
+    and scored once) and its hotel_id and review_date: array of (aspect,
+    year_month, score_sum, rows) for every aspect its sentences mention; empty
+    without a hotel.
 
     Summing these over the current version of every review and dividing score_sum
     by rows gives the monthly table; each entry is one review for the review count.
-    Everything is a native expression over the row's own sentence array, so it
-    needs no shuffle and no join.
+    All native expressions over the row's own sentence array: no shuffle, no join.
     """
     year_month = tx.calendar_columns(tx.parse_stay_date(F.col("review_date")))["year_month"]
 
-    def scored(sentence):
-        label, confidence = lexicon_label(sentence)
-        return F.struct(tx.aspect_tags(sentence).alias("aspects"), signed_score(label, confidence).alias("score"))
-
-    sentences = F.transform(tx.split_sentences(tx.clean_text(F.col("review_text"))), scored)
-
     def per_aspect(aspect):
         hits = F.filter(sentences, lambda x: F.array_contains(x["aspects"], F.lit(aspect)))
         return F.struct(F.lit(aspect).alias("aspect"), year_month.alias("year_month"),

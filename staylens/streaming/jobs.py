@@ -121,9 +121,10 @@ def merge_review_versions(key: tuple, batches: Iterator[pd.DataFrame], state: Gr
 
 def review_versions(stream: DataFrame) -> DataFrame:
     """Raw review rows as versions with their monthly contributions (JSON text)."""
-    return stream.select("review_id", F.unix_micros("ingested_at").alias("ingested_us"), "hotel_id", "hotel_name",
-                         "rating", "review_date", "review_text",
-                         F.to_json(monthly.review_contributions()).alias("contributions"))
+    columns = ["review_id", "ingested_us", "hotel_id", "hotel_name", "rating", "review_date", "review_text"]
+    return (stream.select(*columns[:1], F.unix_micros("ingested_at").alias("ingested_us"), *columns[2:],
+                          monthly.scored_sentences().alias("_sentences"))
+            .select(*columns, F.to_json(monthly.review_contributions(F.col("_sentences"))).alias("contributions")))
 
 
 def monthly_deltas(stream: DataFrame) -> DataFrame:
