@@ -100,6 +100,7 @@ class IncrementalMonthly:
         self.spark = spark
         self.reviews = review_table(spark, f"{base}/reviews")
         self.deltas_path = f"{base}/monthly_deltas"
+        self.snapshots_path = f"{base}/monthly_snapshots"
         self.scorer = scorer
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -118,12 +119,42 @@ class IncrementalMonthly:
         version_log.append(deltas, self.deltas_path, batch_id)
         self.reviews.merge(batch, batch_id)
 
+    def _newest_snapshot(self, through: int | None = None) -> tuple[DataFrame, int]:
+        """The newest snapshot (up to batch ``through``) and the batch it covers;
+        an empty table and -1 when there is none."""
+        snapshots = version_log.read(self.spark, self.snapshots_path, DELTA_SCHEMA)
+        if through is not None:
+            snapshots = snapshots.filter(F.col(version_log.BATCH) <= F.lit(int(through)))
+        newest = snapshots.agg(F.max(version_log.BATCH)).first()[0]
+        if newest is None:
+            return snapshots.limit(0).drop(version_log.BATCH), -1
+        return snapshots.filter(F.col(version_log.BATCH) == F.lit(newest)).drop(version_log.BATCH), int(newest)
+
+    def _sums_through(self, through: int | None = None) -> DataFrame:
+        """Summed deltas per (hotel, aspect, month): the newest snapshot plus the
+        batches after it (partition pruning skips the batches it covers)."""
+        base, covered = self._newest_snapshot(through)
+        deltas = version_log.read(self.spark, self.deltas_path, DELTA_SCHEMA)
+        deltas = deltas.filter(F.col(version_log.BATCH) > F.lit(covered))
+        if through is not None:
+            deltas = deltas.filter(F.col(version_log.BATCH) <= F.lit(int(through)))
+        return (base.unionByName(deltas.drop(version_log.BATCH))
+                .groupBy(*MONTH_KEY).agg(F.sum("score_sum").alias("score_sum"), F.sum("rows").alias("rows"),
+                                         F.sum("reviews").alias("reviews")))
+
+    def compact(self, through_batch: int) -> None:
+        """Write the summed table as of batch ``through_batch`` as a snapshot. Reads
+        then start from the newest snapshot and add only later batches, so reading
+        stays proportional to the table plus recent batches however many batches
+        have been applied. Writing the same snapshot again replaces it. Nothing is
+        deleted: the batches a snapshot covers stay in the log."""
+        sums = self._sums_through(through_batch).filter((F.col("rows") != 0) | (F.col("reviews") != 0))
+        version_log.append(sums, self.snapshots_path, through_batch)
+
     def table(self) -> DataFrame:
         """The monthly table: hotel_id, aspect, year_month, avg_sentiment_score,
         review_count."""
-        deltas = version_log.read(self.spark, self.deltas_path, DELTA_SCHEMA)
-        sums = deltas.groupBy(*MONTH_KEY).agg(F.sum("score_sum").alias("score_sum"), F.sum("rows").alias("rows"),
-                                              F.sum("reviews").alias("reviews"))
+        sums = self._sums_through()
         return (sums.filter(F.col("rows") > 0)
                 .select(*MONTH_KEY, (F.col("score_sum") / F.col("rows")).alias("avg_sentiment_score"),
                         F.col("reviews").alias("review_count")))

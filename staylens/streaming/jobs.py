@@ -135,16 +135,20 @@ def monthly_deltas(stream: DataFrame) -> DataFrame:
 
 
 def stream_monthly_sentiment(spark: SparkSession, source_dir: str, state_path: str, checkpoint: str,
-                             files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
+                             files_per_batch: int | None = None, available_now: bool = True,
+                             compact_every: int | None = 100) -> StreamingQuery:
     """Monthly aspect sentiment kept up to date by the stream; read it with
     ``IncrementalMonthly(spark, state_path).table()``. The deltas of each
     micro-batch are summed per (hotel, aspect, month) and written under its batch
-    id, so a replayed batch replaces its own output."""
-    path = IncrementalMonthly(spark, state_path).deltas_path
+    id, so a replayed batch replaces its own output. Every ``compact_every``
+    batches the table is written as a snapshot that later reads start from."""
+    table = IncrementalMonthly(spark, state_path)
 
     def write(deltas: DataFrame, batch_id: int) -> None:
         sums = deltas.groupBy(*monthly.MONTH_KEY).agg(
             F.sum("score_sum").alias("score_sum"), F.sum("rows").alias("rows"), F.sum("reviews").alias("reviews"))
-        version_log.append(sums, path, batch_id)
+        version_log.append(sums, table.deltas_path, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            table.compact(batch_id)
 
     return _run(monthly_deltas(review_stream(spark, source_dir, files_per_batch)), write, checkpoint, available_now)

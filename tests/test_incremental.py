@@ -121,3 +121,44 @@ def test_review_state_keeps_the_greatest_version_and_emits_changes():
     # a later version without a hotel only removes the old contributions
     gone = ("r1", 200, None, None, None, "2023-01-02", "zzz.", "[]")
     assert [r["reviews"] for r in _emitted([_versions(gone)], state)] == [-1]
+
+
+def test_compacted_monthly_table_equals_full_recompute(spark, scratch):
+    monthly = IncrementalMonthly(spark, os.path.join(scratch, "state"))
+    parts = [ROWS[:2], ROWS[2:4], ROWS[4:]]
+    monthly.apply(_reviews(spark, parts[0]), 0)
+    monthly.compact(0)
+    monthly.apply(_reviews(spark, parts[1]), 1)
+    monthly.compact(1)  # built on the snapshot of batch 0
+    full = review_stage.monthly_from_reviews(_reviews(spark, ROWS[:4]))
+    assert not any(frames.diff(frames.spark_rows(monthly.table()), frames.spark_rows(full)))
+    monthly.apply(_reviews(spark, parts[2]), 2)
+    monthly.apply(_reviews(spark, parts[2]), 2)
+    monthly.compact(1)  # writing the same snapshot again replaces it
+    full = review_stage.monthly_from_reviews(_reviews(spark, ROWS))
+    assert not any(frames.diff(frames.spark_rows(monthly.table()), frames.spark_rows(full)))
+    # the snapshot of batch 1 holds the sums of the first two batches
+    snapshot = spark.read.parquet(os.path.join(scratch, "state", "monthly_snapshots", "batch_id=1"))
+    first_two = review_stage.monthly_from_reviews(_reviews(spark, ROWS[:4]))
+    assert snapshot.agg(F.sum("reviews")).first()[0] == first_two.agg(F.sum("review_count")).first()[0]
+
+
+def test_stream_compacting_every_batch_gives_the_same_table(spark, scratch):
+    source = os.path.join(scratch, "source")
+    for i, part in enumerate([ROWS[:3], ROWS[3:5], ROWS[5:]]):
+        _reviews(spark, part).coalesce(1).write.parquet(os.path.join(source, f"f{i}"))
+    files = sorted(os.path.join(dp, f) for dp, _, fs in os.walk(source) for f in fs if f.endswith(".parquet"))
+    stream_dir = os.path.join(scratch, "stream")
+    os.makedirs(stream_dir)
+    state, checkpoint = os.path.join(scratch, "state"), os.path.join(scratch, "checkpoint")
+    for i, path in enumerate(files[:2]):
+        os.link(path, os.path.join(stream_dir, f"{i}.parquet"))
+    jobs.stream_monthly_sentiment(spark, stream_dir, state, checkpoint, files_per_batch=1,
+                                  compact_every=1).awaitTermination()
+    os.link(files[2], os.path.join(stream_dir, "2.parquet"))
+    jobs.stream_monthly_sentiment(spark, stream_dir, state, checkpoint, files_per_batch=1,
+                                  compact_every=1).awaitTermination()
+    assert sorted(os.listdir(os.path.join(state, "monthly_snapshots")))[-1] == "batch_id=2"
+    got = IncrementalMonthly(spark, state).table()
+    full = review_stage.monthly_from_reviews(_reviews(spark, ROWS))
+    assert not any(frames.diff(frames.spark_rows(got), frames.spark_rows(full)))
