@@ -65,3 +65,10 @@ def test_ranking_keeps_top_n_before_the_shuffle(spark, sf001):
 def test_monthly_filters_reach_the_scan(spark, sf001):
     plan = _plan(review_stage.monthly_aspect_sentiment_lexicon(spark, sf001))
     assert "PushedFilters" in plan
+
+
+def test_monthly_stream_keeps_keyed_state_per_review(spark, sf001):
+    from staylens.streaming import jobs
+    plan = _plan(jobs.monthly_deltas(jobs.review_stream(spark, f"{sf001}/hotel_reviews.parquet")))
+    assert "FlatMapGroupsInPandasWithState" in plan
+    assert "hashpartitioning(review_id" in plan
