@@ -37,6 +37,24 @@ def current_reviews(reviews: DataFrame, columns: list[str] | None = None) -> Dat
     return latest_version(reviews, "review_id", "ingested_at")
 
 
+# Largest ``n`` whose key list is sent to every task in ``first_current``; above it the
+# rows are matched to the keys with a shuffle join.
+FIRST_KEYS_BROADCAST_LIMIT = 1_000_000
+
+
+def first_current(df: DataFrame, key: str, order_by: str, n: int) -> DataFrame:
+    """Current versions of the ``n`` smallest keys (nulls first), ordered by key.
+
+    Every key has exactly one current version, so the keys are chosen first: only
+    the key column is shuffled (with partial de-duplication) and a top-n picks them;
+    then only the rows of those keys are de-duplicated, instead of the whole table.
+    """
+    keys = df.select(key).distinct().orderBy(F.asc_nulls_first(key)).limit(n)
+    side = F.broadcast(keys) if n <= FIRST_KEYS_BROADCAST_LIMIT else keys
+    rows = df.join(side, df[key].eqNullSafe(side[key]), "left_semi")
+    return latest_version(rows, key, order_by).orderBy(F.asc_nulls_first(key))
+
+
 def current_profiles(profiles: DataFrame) -> DataFrame:
     """Latest version of every traveller profile (by updated_at)."""
     return latest_version(profiles, "profile_id", "updated_at")

@@ -103,14 +103,16 @@ def text_duplication(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_n_reviews(spark: SparkSession, data_dir: str, n: int | None = 1000) -> DataFrame:
     """The ``n`` current reviews with the smallest review_id (all when n is None),
     for a quick trial run of the stage."""
-    cur = curation.current_reviews(tables.reviews(spark, data_dir))
-    return cur if n is None else cur.orderBy("review_id").limit(n)
+    reviews = tables.reviews(spark, data_dir)
+    if n is None:
+        return curation.current_reviews(reviews)
+    return curation.first_current(reviews, "review_id", "ingested_at", n)
 
 
 def review_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """A few cleaned reviews beside their raw text."""
     reviews = tables.reviews(spark, data_dir)
-    cur = curation.current_reviews(reviews).orderBy("review_id").limit(n)
+    cur = curation.first_current(reviews, "review_id", "ingested_at", n)
     return cur.select("review_id", "hotel_id", "review_text",
                       tx.clean_text(F.col("review_text")).alias("cleaned_review_text"),
                       tx.calendar_columns(tx.parse_stay_date(F.col("review_date")))["year_month"]
