@@ -170,8 +170,9 @@ def recommendation_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _smallest_profiles(spark: SparkSession, data_dir: str, k: int) -> DataFrame:
-    cur = curation.current_profiles(tables.profiles(spark, data_dir))
-    return cur.select("profile_id").orderBy("profile_id").limit(k)
+    """The ``k`` smallest profile ids (every id has one current version, so the
+    ids alone decide)."""
+    return tables.profiles(spark, data_dir).select("profile_id").distinct().orderBy("profile_id").limit(k)
 
 
 def profile_lookup(spark: SparkSession, data_dir: str, profile_id: str | None = None) -> DataFrame:
@@ -195,5 +196,5 @@ def compare_profiles(spark: SparkSession, data_dir: str, profile_ids: list[str]
 
 def profile_peek(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """The first ``n`` current profiles by id, as sent."""
-    cur = curation.current_profiles(tables.profiles(spark, data_dir))
-    return cur.select("profile_id", "description").orderBy("profile_id").limit(n)
+    cur = curation.first_current(tables.profiles(spark, data_dir), "profile_id", "updated_at", n)
+    return cur.select("profile_id", "description")
