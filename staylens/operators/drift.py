@@ -38,6 +38,9 @@ def direction(slope: Column, threshold: float) -> Column:
              .otherwise(F.lit("stable")))
 
 
+TIE = 1e-12
+
+
 def sentiment_trend(dated: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Weighted least-squares slope of monthly score over calendar months per pair.
 
@@ -52,14 +55,14 @@ def sentiment_trend(dated: DataFrame, settings: Settings = DEFAULT_SETTINGS) ->
                .withColumn("x", (idx - F.min(idx).over(pair)).cast("double"))
                .withColumn("w", w)
                .withColumn("sw", F.sum("w").over(pair))
-               .withColumn("xm", F.sum(F.col("w") * F.col("x")).over(pair) / F.col("sw"))
-               .withColumn("ym", F.sum(F.col("w") * F.col("avg_sentiment_score")).over(pair) / F.col("sw")))
+               .withColumn("xm", F.try_divide(F.sum(F.col("w") * F.col("x")).over(pair), "sw"))
+               .withColumn("ym", F.try_divide(F.sum(F.col("w") * F.col("avg_sentiment_score")).over(pair), "sw")))
     dx = F.col("x") - F.col("xm")
     sums = centred.groupBy(*PAIR).agg(
         F.sum(F.col("w") * dx * (F.col("avg_sentiment_score") - F.col("ym"))).alias("num"),
         F.sum(F.col("w") * dx * dx).alias("den"),
         F.count(F.lit(1)).alias("months"))
-    slope = (F.when((F.col("months") < 2) | (F.col("den") == 0), F.lit(0.0))
+    slope = (F.when((F.col("months") < 2) | F.col("den").isNull() | (F.col("den") == 0), F.lit(0.0))
               .otherwise(F.col("num") / F.col("den")))
     return (sums.select(*PAIR, slope.alias("trend_slope"))
                 .withColumn("trend_direction", direction(F.col("trend_slope"), settings.slope_threshold)))
@@ -104,9 +107,13 @@ def seasonal_deviation(season_avg: DataFrame, settings: Settings = DEFAULT_SETTI
 
 def most_anomalous_season(deviation: DataFrame) -> DataFrame:
     """Per pair with an anomalous season: the one with the largest deviation, ties to
-    the alphabetically first season."""
-    order = Window.partitionBy(*PAIR).orderBy(F.desc("deviation_magnitude"), F.asc("season"))
+    the alphabetically first season. Deviations within ``TIE`` of the largest are equal:
+    their last digits depend on the order in which months were added up."""
+    pair = Window.partitionBy(*PAIR)
+    order = pair.orderBy("season")
     return (deviation.filter("is_anomalous_season")
+            .withColumn("_top", F.max("deviation_magnitude").over(pair))
+            .filter(F.col("deviation_magnitude") >= F.col("_top") - F.lit(TIE))
             .withColumn("_rank", F.row_number().over(order)).filter("_rank = 1")
             .select(*PAIR, F.col("season").alias("flagged_season"), "deviation_magnitude"))
 

@@ -11,7 +11,7 @@ The plan reads the review text once and shuffles only pre-aggregated keys:
    mean signed score over sentence rows, number of distinct reviews.
 
 The key table feeds two branches (scoring and the join), so it is materialised
-once by ``reuse``: persisted by default, or written as a table under the
+once by ``reuse``: by default written as a table under the
 checkpoint folder by the stage job. Without that, each branch would rerun the
 text pipeline. After step 1 a sentence occurs at most once per (hotel, aspect,
 month), so even a template found in a large share of all reviews has a bounded
@@ -22,7 +22,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +29,8 @@ from pyspark.sql import types as T
 from staylens import config
 from staylens.functions import text as tx
 from staylens.operators.scoring import lexicon_label, lexicon_scorer, signed_score
+from staylens.session import optional_checkpoint_dir
+from staylens.sources.scratch import written
 
 MONTH_KEY = ["hotel_id", "aspect", "year_month"]
 
@@ -60,14 +61,14 @@ def sentence_frequencies(keys: DataFrame) -> DataFrame:
     return keys.groupBy(text.alias("sentence")).agg(F.sum("rows").alias("rows"))
 
 
-def persist_keys(keys: DataFrame) -> DataFrame:
-    """Keep the key table in executor memory, spilling to disk; lost blocks are
-    recomputed from lineage."""
-    return keys.persist(StorageLevel.MEMORY_AND_DISK)
+def stored_keys(keys: DataFrame) -> DataFrame:
+    """Write the key table, which two branches read, under the checkpoint folder; a
+    session without one computes it twice. Nothing stays cached between calls."""
+    return written(keys, "month-keys") if optional_checkpoint_dir(keys.sparkSession) else keys
 
 
 def monthly_sentiment(tagged: DataFrame, scorer=lexicon_scorer,
-                      reuse: Callable[[DataFrame], DataFrame] = persist_keys) -> DataFrame:
+                      reuse: Callable[[DataFrame], DataFrame] = stored_keys) -> DataFrame:
     """Per (hotel_id, aspect, year_month): mean signed sentence score over
     aspect-sentence rows and the number of distinct reviews."""
     keys = reuse(month_keys(tagged))

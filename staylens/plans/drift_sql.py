@@ -47,8 +47,9 @@ deviation AS (
   FROM loo),
 flagged AS (
   SELECT hotel_id, aspect, season AS flagged_season, deviation_magnitude FROM (
-    SELECT *, row_number() OVER (PARTITION BY hotel_id, aspect ORDER BY deviation_magnitude DESC, season) AS rn
-    FROM deviation WHERE is_anomalous_season) WHERE rn = 1),
+    SELECT *, row_number() OVER (PARTITION BY hotel_id, aspect ORDER BY season) AS rn FROM (
+      SELECT *, max(deviation_magnitude) OVER (PARTITION BY hotel_id, aspect) AS top
+      FROM deviation WHERE is_anomalous_season) WHERE deviation_magnitude >= top - 1e-12) WHERE rn = 1),
 summary AS (
   SELECT t.hotel_id, t.aspect, t.trend_direction, t.trend_slope, f.flagged_season,
          coalesce(f.deviation_magnitude, 0.0) AS deviation_magnitude

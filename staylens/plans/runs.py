@@ -16,7 +16,6 @@ survives the loss of executors.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,22 +24,8 @@ from pyspark.sql import functions as F
 from staylens.config import DEFAULT_SETTINGS, Settings
 from staylens.operators import curation, drift, monthly, reviews as rv, scoring
 from staylens.plans import recommend_stage, review_stage
-from staylens.session import checkpoint_dir
 from staylens.sources import tables
-
-
-def _scratch(spark: SparkSession, name: str) -> str:
-    return f"{checkpoint_dir(spark)}/staylens-{name}-{uuid.uuid4().hex}"
-
-
-def written_keys(spark: SparkSession):
-    """A ``reuse`` function for the monthly aggregation that writes the key table
-    under the checkpoint folder and reads it back."""
-    def write_and_read(keys: DataFrame) -> DataFrame:
-        path = _scratch(spark, "month-keys")
-        keys.write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
-    return write_and_read
+from staylens.sources.scratch import written
 
 
 @dataclass
@@ -55,7 +40,7 @@ def run_review_stage(spark: SparkSession, reviews: DataFrame, monthly_path: str,
     Keeps the latest version of every re-sent review and scores every distinct
     sentence once; with ``keep_general`` untagged sentences count under 'general'."""
     tagged = rv.aspect_sentences(reviews, keep_general=keep_general, drop_null_hotel=True)
-    result = monthly.monthly_sentiment(tagged, scorer, reuse=written_keys(spark))
+    result = monthly.monthly_sentiment(tagged, scorer)
     tables.write_monthly_csv(result, monthly_path)
     rows = tables.read_monthly_csv(spark, monthly_path).count()
     return ReviewStageResult(monthly_path, rows)
@@ -121,28 +106,23 @@ def run_all(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
             "undated_rows": drift_result.undated_rows, "profiles": rec_result.profiles}
 
 
-# --- queries over a whole run, composed in memory ---------------------------------
+# --- queries over a whole run -------------------------------------------------------
 
 def review_to_drift_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drift summary computed from the review stage's own monthly output.
-
-    The trend and the seasonal branches both read the monthly table, so it is kept
-    (persisted) once rather than recomputed from the review text per branch.
-    """
-    monthly_table = monthly.persist_keys(_monthly(spark, data_dir))
+    """Drift summary computed from the review stage's own monthly output, which is
+    written once and then read by the trend and by the seasonal check."""
+    monthly_table = written(_monthly(tables.reviews(spark, data_dir)), "monthly")
     return drift.drift_summary(curation.distinct_feed(monthly_table)).orderBy("hotel_id", "aspect")
 
 
 def review_to_recommendation_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recommendations (flat) computed from the review stage's own monthly output,
-    with hotel names from the same reviews."""
+    """Recommendations (flat) computed from the review stage's own written monthly
+    output, with hotel names from the same reviews."""
     reviews = tables.reviews(spark, data_dir)
-    monthly_table = monthly.persist_keys(
-        monthly.monthly_sentiment(rv.aspect_sentences(reviews, drop_null_hotel=True)))
+    monthly_table = written(_monthly(reviews), "monthly")
     return recommend_stage.recommendations(spark, tables.profiles(spark, data_dir), monthly_table, reviews,
                                            nested=False)
 
 
-def _monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    reviews = tables.reviews(spark, data_dir)
+def _monthly(reviews: DataFrame) -> DataFrame:
     return monthly.monthly_sentiment(rv.aspect_sentences(reviews, drop_null_hotel=True))

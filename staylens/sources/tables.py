@@ -71,15 +71,21 @@ def read_profiles_json(spark: SparkSession, path: str, multiline: bool = False)
 
 # --- stage hand-over files --------------------------------------------------------
 
+# Blanks around ids are kept. A null is an empty field and an empty text is written "",
+# so reading needs a null value that no field equals.
+KEEP_BLANKS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+READ_NULLS = {"header": True, "nullValue": "\u0000"}
+
+
 def write_monthly_csv(df: DataFrame, path: str) -> None:
     """Write the monthly aspect sentiment table as CSV with a header."""
     (df.select([f.name for f in schemas.ASPECT_MONTHLY.fields])
-       .write.mode("overwrite").option("header", True).csv(path))
+       .write.mode("overwrite").options(**KEEP_BLANKS).csv(path))
 
 
 def read_monthly_csv(spark: SparkSession, path: str) -> DataFrame:
     return _guard(lambda: spark.read.schema(schemas.ASPECT_MONTHLY)
-                  .option("header", True).csv(path), path, "monthly aspect sentiment")
+                  .options(**READ_NULLS).csv(path), path, "monthly aspect sentiment")
 
 
 def write_summary_csv(df: DataFrame, path: str) -> None:
@@ -87,14 +93,13 @@ def write_summary_csv(df: DataFrame, path: str) -> None:
     empty field. Rows are written in (hotel_id, aspect) order across the part files."""
     (df.select([f.name for f in schemas.PERFORMANCE_SUMMARY.fields])
        .orderBy("hotel_id", "aspect")
-       .write.mode("overwrite").option("header", True)
-       .option("nullValue", "").option("emptyValue", "").csv(path))
+       .write.mode("overwrite").options(**KEEP_BLANKS).csv(path))
 
 
 def read_summary_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the drift summary; an empty flagged_season field reads as null."""
     return _guard(lambda: spark.read.schema(schemas.PERFORMANCE_SUMMARY)
-                  .option("header", True).option("nullValue", "").csv(path), path,
+                  .options(**READ_NULLS).csv(path), path,
                   "performance summary")
 
 
