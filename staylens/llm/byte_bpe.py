@@ -151,9 +151,7 @@ def decoder(ranks: dict[bytes, int]):
     table = token_bytes(ranks)
 
     def join(ids: pa.Array) -> pa.Array:
-        edges = (ids.offsets.to_numpy() - ids.offsets[0].as_py()).tolist()
-        flat = [table[i] for i in ids.flatten().to_numpy().tolist()]
-        return pa.array([b"".join(flat[a:b]) for a, b in zip(edges[:-1], edges[1:], strict=True)], pa.binary())
+        return pa.array((b"".join([table[i] for i in row.values.to_numpy().tolist()]) for row in ids), pa.binary())
 
     return F.arrow_udf(join, "binary")
 

@@ -6,12 +6,16 @@ of each (its prefix) under any common order; the order used here puts rare ones
 so that most documents have nothing but unique n-grams there and need no comparison.
 
 1. Documents with equal sets become one class, named by its smallest id.
-2. Document frequencies are counted for a quarter of all n-grams, which come first in
-   the order and fill the prefix of most documents; the others add all their n-grams.
-3. Classes that share a prefix n-gram are compared first with the smallest class in
-   their group. Only classes which that leaves apart are then compared with each other,
-   after length and positional filters. A large group of near copies so costs about
-   one comparison per member, and no link between groups is lost.
+2. Document frequencies decide the order. Small sets count all their n-grams. Large sets
+   count a quarter of all n-grams, which come first in their order and mostly fill the
+   prefix; where they don't, the set adds the others. Sizes of linked sets differ by a
+   fifth at most, so with both ways used between ``SMALL_ONLY`` and ``SMALL`` n-grams,
+   any two such sets have one in common.
+3. Each prefix n-gram has a leader, the smallest class that holds it. A class is first
+   compared with the leader it meets most often. Only classes which that leaves in
+   different components are then compared with each other, after length and positional
+   filters. A large group of near copies so costs about one comparison per member, and
+   no link between components is lost.
 4. Each pair is verified once on whole texts, after a suffix filter on the halves of
    the two sorted sets.
 
@@ -31,10 +35,11 @@ from pyspark.sql import functions as F
 
 from staylens.llm import words
 from staylens.llm.components import components
-from staylens.llm.scratch import written
+from staylens.sources.scratch import written
 
 N_GRAM = 5
 PERCENT = 80
+SMALL_ONLY, SMALL = 240, 300
 _COUNTED = np.uint64(62)  # n-grams whose hash has no higher bit set come first in the order
 
 
@@ -65,6 +70,13 @@ def _prefix(n: np.ndarray) -> np.ndarray:
     return n - (PERCENT * n + 99) // 100 + 1
 
 
+def _lists(grams: np.ndarray, edges: np.ndarray, sent: np.ndarray) -> pa.ListArray:
+    """The first ``sent`` n-grams of each document."""
+    keep = np.arange(len(grams)) < np.repeat(edges[:-1] + sent, np.diff(edges))
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sent)]).astype(np.int32)),
+                                    pa.array(grams[keep].view(np.int64)))
+
+
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in words.blocks(batch.column("text"), words.LOWER):
@@ -73,14 +85,12 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first = np.concatenate([[0], np.cumsum(grams >> _COUNTED == 0)])
             counted = first[edges[1:]] - first[edges[:-1]]
             # sets are sorted, so the counted n-grams lead each of them
-            sent = np.where(counted >= _prefix(n), counted, n)
-            keep = np.arange(len(grams)) < np.repeat(edges[:-1] + sent, n)
-            lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sent)]).astype(np.int32)),
-                                             pa.array(grams[keep].view(np.int64)))
+            sent = np.where(n <= SMALL_ONLY, 0, np.where(counted >= _prefix(n), counted, n))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id").slice(block.first, len(n)), pa.array(n), pa.array(counted),
-                 pa.array(_sums(words.mix(grams), edges)), pa.array(_sums(words.mix(~grams), edges)), lists],
-                names=["id", "n", "counted", "set_a", "set_b", "grams"])
+                 pa.array(_sums(words.mix(grams), edges)), pa.array(_sums(words.mix(~grams), edges)),
+                 _lists(grams, edges, sent), _lists(~grams, edges, np.where(n <= SMALL, n, 0))],
+                names=["id", "n", "counted", "set_a", "set_b", "grams", "small_grams"])
 
 
 def _similar(a: np.ndarray, b: np.ndarray) -> bool:
@@ -114,11 +124,14 @@ def _verify(pairs: DataFrame, texts: DataFrame, kind: str) -> DataFrame:
 def _prefixes(signatures: DataFrame) -> DataFrame:
     """Prefix n-grams found in other documents too: id, n, gram and its position ``at``
     in the document's order (rare first)."""
-    grams = signatures.select("id", "n", "counted", F.size("grams").alias("sent"), F.explode("grams").alias("gram"))
+    # complemented in ``small_grams``, so that the two ways don't meet
+    ways = (signatures.select("id", "n", "counted", F.lit(False).alias("small"), "grams")
+            .union(signatures.select("id", "n", "n", F.lit(True), "small_grams")))
+    grams = ways.select("id", "n", "counted", "small", F.size("grams").alias("sent"), F.explode("grams").alias("gram"))
     shared = grams.groupBy("gram").agg(F.count("*").alias("n_docs")).where("n_docs > 1")
-    leads = F.col("gram").between(0, (1 << 62) - 1)
+    leads = F.col("small") | F.col("gram").between(0, (1 << 62) - 1)
     found = F.struct("n_docs", "gram")
-    own = (grams.join(shared, "gram").groupBy("id", "n", "counted", "sent")
+    own = (grams.join(shared, "gram").groupBy("id", "n", "counted", "small", "sent")
            .agg(F.array_sort(F.collect_list(F.when(leads, found))).alias("first"),
                 F.array_sort(F.collect_list(F.when(~leads, found))).alias("second"))
            .withColumn("prefix", F.expr(f"n - ({PERCENT} * n + 99) div 100 + 1")))
@@ -127,7 +140,7 @@ def _prefixes(signatures: DataFrame) -> DataFrame:
         """Shared n-grams come after the ``before`` unique ones of their part."""
         return F.filter(F.transform(found, lambda g, i: F.struct(g.gram.alias("gram"), (before + i).alias("at"))),
                         lambda g: g.at < F.col("prefix"))
-    return own.select("id", "n", F.inline(F.concat(
+    return own.select("id", "n", "small", F.inline(F.concat(
         placed("first", F.col("counted") - F.size("first")), placed("second", F.col("sent") - F.size("second")))))
 
 
@@ -137,7 +150,7 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
     signatures = written(texts.mapInArrow(
-        _signatures, f"id {kind}, n long, counted long, set_a long, set_b long, grams array<long>"), "signatures")
+        _signatures, f"id {kind}, n long, counted long, set_a long, set_b long, grams array<long>, small_grams array<long>"), "signatures")
 
     full = signatures.where("n > 0 AND id IS NOT NULL")
     classes = full.groupBy("set_a", "set_b").agg(F.min("id").alias("class"))
@@ -148,19 +161,22 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     band = F.floor(F.log("n") / F.log(F.lit(100 / PERCENT)) + 1e-9)
     groups = prefixes.withColumn("band", band)
     leaders = groups.groupBy("gram", "band").agg(F.min("id").alias("a"))
-    near = written(groups.join(leaders, ["gram", "band"]).where("id <> a").select("a", F.col("id").alias("b")).distinct(), "near")
-    linked = written(_verify(near, texts, kind), "linked")
+    near = written(groups.join(leaders, ["gram", "band"]).where("id <> a").groupBy(F.col("id").alias("b"), "a").count()
+                   .groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a")).select("a", "b"), "near")
+    led = components(_verify(near, texts, kind))
 
-    led = linked.groupBy("b").agg(F.min("a").alias("leader")).withColumnRenamed("b", "id")
-    open_ = prefixes.join(led, "id", "left").select("gram", "at", "n", "id", F.coalesce("leader", "id").alias("leader"))
+    open_ = (prefixes.join(led, "id", "left")
+             .select("gram", "at", "n", "small", "id", F.coalesce("component", "id").alias("component")))
     apart = (open_.alias("x").join(open_.alias("y"), F.expr(
-        f"x.gram = y.gram AND x.id < y.id AND x.leader <> y.leader"
+        f"x.gram = y.gram AND x.id < y.id AND x.component <> y.component"
+        f" AND (x.small OR greatest(x.n, y.n) > {SMALL})"  # the order of small sets tells more
         f" AND 100 * least(x.n, y.n) >= {PERCENT} * greatest(x.n, y.n)"
         f" AND {100 + PERCENT} * least(x.n - x.at, y.n - y.at) >= {PERCENT} * (x.n + y.n)"))
         .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
     rest = _verify(written(apart.join(near, ["a", "b"], "left_anti"), "apart"), texts, kind)
 
-    found = components(linked.union(rest)).withColumnRenamed("id", "class")
+    tied = led.select(F.col("component").alias("a"), F.col("id").alias("b"))
+    found = components(tied.union(rest)).withColumnRenamed("id", "class")
     return (signatures.select("id", "n").join(copies, "id", "left").withColumn("class", F.coalesce("class", "id"))
             .join(found, "class", "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
