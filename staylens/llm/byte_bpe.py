@@ -35,7 +35,7 @@ PIECE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # \x1c-\x1f are white space to Python but not to the piece pattern
 _WHITE = r"[^\S\x1c-\x1f]"
 SPAN = re.compile(rf"{_WHITE}*[^\W_]+|{_WHITE}*(?:(?!{_WHITE})[\W_])+[^\W_]*|{_WHITE}+")
-SPANS_KEPT = 200_000
+SPANS_KEPT = 120_000
 SPANS_AT_ONCE = 5_000
 ROWS_AT_ONCE = 200
 

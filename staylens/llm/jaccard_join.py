@@ -39,7 +39,7 @@ from staylens.sources.scratch import written
 
 N_GRAM = 5
 PERCENT = 80
-SMALL_ONLY, SMALL = 240, 300
+SMALL_ONLY, SMALL = 120, 150
 _COUNTED = np.uint64(62)  # n-grams whose hash has no higher bit set come first in the order
 
 
@@ -127,13 +127,15 @@ def _prefixes(signatures: DataFrame) -> DataFrame:
     # complemented in ``small_grams``, so that the two ways don't meet
     ways = (signatures.select("id", "n", "counted", F.lit(False).alias("small"), "grams")
             .union(signatures.select("id", "n", "n", F.lit(True), "small_grams")))
-    grams = ways.select("id", "n", "counted", "small", F.size("grams").alias("sent"), F.explode("grams").alias("gram"))
+    sizes = ways.select("id", "small", "n", "counted", F.size("grams").alias("sent"))
+    grams = ways.select("id", "small", F.explode("grams").alias("gram"))
     shared = grams.groupBy("gram").agg(F.count("*").alias("n_docs")).where("n_docs > 1")
     leads = F.col("small") | F.col("gram").between(0, (1 << 62) - 1)
     found = F.struct("n_docs", "gram")
-    own = (grams.join(shared, "gram").groupBy("id", "n", "counted", "small", "sent")
+    own = (grams.join(shared, "gram").groupBy("id", "small")
            .agg(F.array_sort(F.collect_list(F.when(leads, found))).alias("first"),
                 F.array_sort(F.collect_list(F.when(~leads, found))).alias("second"))
+           .join(sizes, ["id", "small"])
            .withColumn("prefix", F.expr(f"n - ({PERCENT} * n + 99) div 100 + 1")))
 
     def placed(found: str, before: Column) -> Column:
