@@ -11,8 +11,8 @@ The plan reads the review text once and shuffles only pre-aggregated keys:
    mean signed score over sentence rows, number of distinct reviews.
 
 The key table feeds two branches (scoring and the join), so it is materialised
-once by ``reuse``: by default written as a table under the
-checkpoint folder by the stage job. Without that, each branch would rerun the
+once by ``reuse``, by default as a table under the
+checkpoint folder. Without that, each branch would rerun the
 text pipeline. After step 1 a sentence occurs at most once per (hotel, aspect,
 month), so even a template found in a large share of all reviews has a bounded
 number of rows in the join.
