@@ -13,11 +13,13 @@ so that most documents have nothing but unique n-grams there and need no compari
    any two such sets have one in common.
 3. Each prefix n-gram has a leader, the smallest class that holds it. A class is first
    compared with the leader it meets most often. Only classes which that leaves in
-   different components are then compared with each other, after length and positional
-   filters. A large group of near copies so costs about one comparison per member, and
-   no link between components is lost.
-4. Each pair is verified once on whole texts, after a suffix filter on the halves of
-   the two sorted sets.
+   different components are then compared with each other, after length, positional and
+   suffix filters. A large group of near copies so costs about one comparison per member,
+   and no link between components is lost. The suffix filter bounds the number of n-grams
+   that only one of two sets has: each set comes with the parities of its n-grams in
+   ``PARITY_BITS`` bins, and a bin of different parity holds at least one such n-gram.
+4. Each pair is verified once on whole texts, after a second suffix filter on the halves
+   of the two sorted sets.
 
 Defined results: A-Z count as a-z; a text of fewer words than an n-gram has its whole
 sequence as its only member; a text without words and a null text are empty and linked
@@ -40,6 +42,7 @@ from staylens.sources.scratch import written
 N_GRAM = 5
 PERCENT = 80
 SMALL_ONLY, SMALL = 120, 150
+PARITY_BITS = 1024
 _COUNTED = np.uint64(62)  # n-grams whose hash has no higher bit set come first in the order
 
 
@@ -66,6 +69,15 @@ def _sums(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return (total[edges[1:]] - total[edges[:-1]]).view(np.int64)
 
 
+def _parities(grams: np.ndarray, edges: np.ndarray) -> pa.ListArray:
+    """For each document, whether its n-grams in each bin are odd in number, as 64-bit words."""
+    n = len(edges) - 1
+    bins = np.repeat(np.arange(n) * PARITY_BITS, np.diff(edges)) + (words.mix(grams) % np.uint64(PARITY_BITS)).astype(np.int64)
+    odd = (np.bincount(bins, minlength=n * PARITY_BITS) & 1).astype(np.uint8)
+    return pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * (PARITY_BITS // 64)),
+                                    pa.array(np.packbits(odd).view(np.int64)))
+
+
 def _prefix(n: np.ndarray) -> np.ndarray:
     return n - (PERCENT * n + 99) // 100 + 1
 
@@ -89,8 +101,8 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id").slice(block.first, len(n)), pa.array(n), pa.array(counted),
                  pa.array(_sums(words.mix(grams), edges)), pa.array(_sums(words.mix(~grams), edges)),
-                 _lists(grams, edges, sent), _lists(~grams, edges, np.where(n <= SMALL, n, 0))],
-                names=["id", "n", "counted", "set_a", "set_b", "grams", "small_grams"])
+                 _parities(grams, edges), _lists(grams, edges, sent), _lists(~grams, edges, np.where(n <= SMALL, n, 0))],
+                names=["id", "n", "counted", "set_a", "set_b", "parities", "grams", "small_grams"])
 
 
 def _similar(a: np.ndarray, b: np.ndarray) -> bool:
@@ -146,13 +158,29 @@ def _prefixes(signatures: DataFrame) -> DataFrame:
         placed("first", F.col("counted") - F.size("first")), placed("second", F.col("sent") - F.size("second")))))
 
 
+def _apart(prefixes: DataFrame, parities: DataFrame) -> DataFrame:
+    """Pairs (a, b) from different components that pass the length, positional and suffix
+    filters, once for each n-gram that their prefixes share."""
+    mixed = prefixes.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    sides = prefixes.join(mixed, "gram", "left_semi").join(parities, "id")
+    differ = " + ".join(f"bit_count(x.parities[{i}] ^ y.parities[{i}])" for i in range(PARITY_BITS // 64))
+    return sides.alias("x").join(sides.alias("y"), F.expr(
+        f"x.gram = y.gram AND x.id < y.id AND x.component <> y.component"
+        f" AND (x.small OR greatest(x.n, y.n) > {SMALL})"  # the order of small sets tells more
+        f" AND 100 * least(x.n, y.n) >= {PERCENT} * greatest(x.n, y.n)"
+        f" AND {100 + PERCENT} * least(x.n - x.at, y.n - y.at) >= {PERCENT} * (x.n + y.n)"
+        f" AND {100 + PERCENT} * ({differ}) <= {100 - PERCENT} * (x.n + y.n)")).select(
+            F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+
+
 def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: its id, ``n_shingles`` (size of its set) and
     ``component_id``, the smallest id reachable by links, itself included."""
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
     signatures = written(texts.mapInArrow(
-        _signatures, f"id {kind}, n long, counted long, set_a long, set_b long, grams array<long>, small_grams array<long>"), "signatures")
+        _signatures, f"id {kind}, n long, counted long, set_a long, set_b long, parities array<long>, grams array<long>,"
+                     " small_grams array<long>"), "signatures")
 
     full = signatures.where("n > 0 AND id IS NOT NULL")
     classes = full.groupBy("set_a", "set_b").agg(F.min("id").alias("class"))
@@ -167,14 +195,8 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                    .groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a")).select("a", "b"), "near")
     led = components(_verify(near, texts, kind))
 
-    open_ = (prefixes.join(led, "id", "left")
-             .select("gram", "at", "n", "small", "id", F.coalesce("component", "id").alias("component")))
-    apart = (open_.alias("x").join(open_.alias("y"), F.expr(
-        f"x.gram = y.gram AND x.id < y.id AND x.component <> y.component"
-        f" AND (x.small OR greatest(x.n, y.n) > {SMALL})"  # the order of small sets tells more
-        f" AND 100 * least(x.n, y.n) >= {PERCENT} * greatest(x.n, y.n)"
-        f" AND {100 + PERCENT} * least(x.n - x.at, y.n - y.at) >= {PERCENT} * (x.n + y.n)"))
-        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
+    open_ = prefixes.join(led, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    apart = _apart(open_, full.select("id", "parities").dropDuplicates(["id"])).distinct()
     rest = _verify(written(apart.join(near, ["a", "b"], "left_anti"), "apart"), texts, kind)
 
     tied = led.select(F.col("component").alias("a"), F.col("id").alias("b"))
