@@ -168,11 +168,12 @@ STORED_RECOMMENDATIONS = T.StructType(list(schemas.RECOMMENDATIONS.fields) + [
 ])
 
 
-def inputs_fingerprint(scores: DataFrame, names: DataFrame) -> str:
-    """Order-independent fingerprint of hotel scores and names (one aggregation)."""
-    score_h = F.xxhash64("hotel_id", "aspect", "overall_aspect_score", "total_reviews")
+def inputs_fingerprint(feed: DataFrame, names: DataFrame) -> str:
+    """Order-independent fingerprint of the monthly feed and hotel names. It hashes rows
+    as they were stored, since computed averages can differ in their last bits."""
+    feed_h = F.xxhash64("hotel_id", "aspect", "year_month", "avg_sentiment_score", "review_count")
     name_h = F.xxhash64("hotel_id", "hotel_name")
-    a = scores.agg(F.count(F.lit(1)), F.sum(F.pmod(score_h, F.lit(2147483647)))).first()
+    a = feed.agg(F.count(F.lit(1)), F.sum(F.pmod(feed_h, F.lit(2147483647)))).first()
     b = names.agg(F.count(F.lit(1)), F.sum(F.pmod(name_h, F.lit(2147483647)))).first()
     return f"{a[0]}-{a[1]}-{b[0]}-{b[1]}"
 
@@ -181,33 +182,40 @@ def refresh_recommendations(spark: SparkSession, profiles: DataFrame, feed: Data
                             store_path: str, run_id: int, recommend) -> int:
     """Refresh the stored recommendations; returns the number of profiles
     recomputed. ``recommend(profiles, feed, reviews)`` returns nested
-    recommendations for the given profiles."""
+    recommendations for the given profiles.
+
+    What changed is decided against the runs before ``run_id``, so running it again
+    replaces all that it wrote. Profiles that have left the input are stored as rows
+    without a version, which takes them out of the table."""
     current = curation.current_profiles(profiles).withColumn(
         "profile_version", F.xxhash64("description", "updated_at"))
-    scores = rc.hotel_aspect_scores(curation.distinct_feed(feed))
-    names = rc.hotel_names(curation.current_reviews(reviews, ["hotel_id", "hotel_name"]), scores.select("hotel_id"))
-    fingerprint = inputs_fingerprint(scores, names)
-    stored = stored_recommendations(spark, store_path, with_versions=True)
-    same_inputs = stored.filter(F.col("inputs_version") != F.lit(fingerprint)).limit(1).count() == 0
-    if same_inputs:
-        changed = current.join(stored.select("profile_id", "profile_version"),
-                               ["profile_id", "profile_version"], "left_anti")
-    else:
-        changed = current
+    feed_rows = curation.distinct_feed(feed)
+    names = rc.hotel_names(curation.current_reviews(reviews, ["hotel_id", "hotel_name"]),
+                           rc.hotel_aspect_scores(feed_rows).select("hotel_id"))
+    fingerprint = inputs_fingerprint(feed_rows, names)
+    stored = _latest(version_log.before(version_log.read(spark, store_path, STORED_RECOMMENDATIONS), run_id))
+    valid = stored.filter(F.col("inputs_version") == F.lit(fingerprint))
+    changed = current.join(valid.select("profile_id", "profile_version"), ["profile_id", "profile_version"], "left_anti")
+    columns = [f.name for f in STORED_RECOMMENDATIONS.fields]
+    rows = stored.join(current, "profile_id", "left_anti").select(
+        "profile_id", *(F.lit(None).cast(f.dataType).alias(f.name) for f in STORED_RECOMMENDATIONS.fields[1:]))
     n = changed.count()
-    if n == 0:
-        return 0
-    fresh = recommend(changed.drop("profile_version"), feed, reviews)
-    rows = (fresh.join(changed.select("profile_id", "profile_version"), "profile_id")
-            .withColumn("inputs_version", F.lit(fingerprint)))
-    version_log.append(rows.select([f.name for f in STORED_RECOMMENDATIONS.fields]), store_path, run_id)
+    if n:
+        fresh = (recommend(changed.drop("profile_version"), feed, reviews)
+                 .join(changed.select("profile_id", "profile_version"), "profile_id")
+                 .withColumn("inputs_version", F.lit(fingerprint)))
+        rows = fresh.select(columns).unionByName(rows)
+    version_log.append(rows, store_path, run_id)
     return n
 
 
-def stored_recommendations(spark: SparkSession, store_path: str, with_versions: bool = False) -> DataFrame:
-    """Latest stored row per profile."""
+def _latest(log: DataFrame) -> DataFrame:
+    """Latest row per profile, without profiles that have left."""
+    return (curation.latest_version(log, "profile_id", version_log.BATCH).drop(version_log.BATCH)
+            .filter(F.col("profile_version").isNotNull()))
+
+
+def stored_recommendations(spark: SparkSession, store_path: str) -> DataFrame:
+    """Latest stored row per current profile."""
     log = version_log.read(spark, store_path, STORED_RECOMMENDATIONS)
-    latest = curation.latest_version(log, "profile_id", version_log.BATCH).drop(version_log.BATCH)
-    if with_versions:
-        return latest
-    return latest.select([f.name for f in schemas.RECOMMENDATIONS.fields])
+    return _latest(log).select([f.name for f in schemas.RECOMMENDATIONS.fields])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from staylens import schemas
 from staylens.operators import curation
-from staylens.operators.incremental import IncrementalMonthly, review_table
+from staylens.operators.incremental import IncrementalMonthly, refresh_recommendations, review_table, stored_recommendations
 from staylens.plans import review_stage
 from staylens.streaming import jobs
 from tests import frames
@@ -162,3 +162,29 @@ def test_stream_compacting_every_batch_gives_the_same_table(spark, scratch):
     got = IncrementalMonthly(spark, state).table()
     full = review_stage.monthly_from_reviews(_reviews(spark, ROWS))
     assert not any(frames.diff(frames.spark_rows(got), frames.spark_rows(full)))
+
+
+def test_recommendation_refresh_keeps_one_row_per_current_profile(spark, scratch):
+    store = os.path.join(scratch, "recommendations")
+    # scores whose mean depends on the order of addition
+    feed_rows = [("H1", "service", f"2023-{m:02d}", s, 1) for m, s in enumerate([0.1, 0.2, 0.3, 1e-17, 0.7], 1)]
+
+    def recommend(profiles, feed, reviews):
+        return profiles.select("profile_id", F.col("description").alias("archetype"), F.array().cast("array<string>").alias("desired_dims"),
+                               F.array().cast(schemas.RECOMMENDATIONS["top_hotels"].dataType).alias("top_hotels"))
+
+    def refresh(run_id, profiles, feed=feed_rows):
+        n = refresh_recommendations(
+            spark, spark.createDataFrame([(p, text, T0) for p, text in profiles.items()], schemas.TRAVELER_PROFILES),
+            spark.createDataFrame(feed, schemas.ASPECT_MONTHLY), _reviews(spark, ROWS), store, run_id, recommend)
+        return n, {r.profile_id: r.archetype for r in stored_recommendations(spark, store).collect()}
+
+    three = {"P1": "pool", "P2": "museum", "P3": "quiet"}
+    four = three | {"P4": "beach"}
+    assert refresh(0, three) == (3, three)
+    assert refresh(0, four) == (4, four)  # run again with one more profile
+    assert refresh(1, four, feed_rows[::-1]) == (0, four)  # the same feed in another order
+    left = {"P1": "spa", "P2": "museum", "P4": "beach"}
+    assert refresh(2, left) == (1, left)  # one has changed, one has left
+    assert refresh(3, four) == (2, four)  # and comes back
+    assert refresh(4, four, feed_rows[:2]) == (4, four)
