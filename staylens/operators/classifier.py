@@ -29,7 +29,6 @@ class ClassifierSettings:
     reg_param: float = 0.01
     max_iter: int = 25
     tol: float = 1e-4
-    train_partitions: int = 4        # fixed training partitioning: same input, same model
 
 
 def training_rows(labelled: DataFrame) -> DataFrame:
@@ -47,15 +46,17 @@ def _pipeline(settings: ClassifierSettings) -> Pipeline:
     tf_tokens = HashingTF(inputCol="tokens", outputCol="f_tokens", numFeatures=settings.num_features)
     tf_pairs = HashingTF(inputCol="pairs", outputCol="f_pairs", numFeatures=settings.num_features)
     features = VectorAssembler(inputCols=["f_tokens", "f_pairs"], outputCol="features")
-    model = LogisticRegression(featuresCol="features", labelCol="label", regParam=settings.reg_param,
+    model = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", regParam=settings.reg_param,
                                maxIter=settings.max_iter, tol=settings.tol)
     return Pipeline(stages=[tokens, pairs, tf_tokens, tf_pairs, features, model])
 
 
 def train(labelled: DataFrame, settings: ClassifierSettings = ClassifierSettings(),
           model_path: str | None = None) -> PipelineModel:
-    """Fit the classifier; save it to ``model_path`` when given."""
-    rows = training_rows(labelled).repartition(settings.train_partitions, "text").sortWithinPartitions("text")
+    """Fit the classifier; save it to ``model_path`` when given. Equal sentences with equal
+    labels are one training row, weighted by their number."""
+    rows = (training_rows(labelled).groupBy("text", "label").agg(F.count(F.lit(1)).cast("double").alias("weight"))
+            .sortWithinPartitions("text", "label"))  # same input, same model
     model = _pipeline(settings).fit(rows)
     if model_path:
         model.write().overwrite().save(model_path)
