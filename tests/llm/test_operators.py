@@ -145,6 +145,17 @@ def test_site_lines(spark, empty):
     assert site_lines.drop_boilerplate(empty).count() == 0
 
 
+def test_copies_of_a_page_are_no_boilerplate(spark):
+    copied = "menu\none story\nwith two lines"
+    rows = [(i, "a", copied if i % 3 == 0 else f"menu\nbody {i}") for i in range(30)]
+    # few different pages: a total that counts copies would hide the menu
+    rows += [(100 + i, "b", "alone" if i > 5 else f"menu\nbody {i}") for i in range(90)]
+    found = {r.doc_id: r.text for r in site_lines.drop_boilerplate(
+        spark.createDataFrame(rows, "doc_id long, source string, text string").repartition(4)).collect()}
+    assert {found[i] for i in range(0, 30, 3)} == {"one story\nwith two lines"} and found[1] == "body 1"
+    assert found[100] == "body 0" and found[150] == "alone"
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame([("org", "/", "allow"), ("x.org", "/a", "block"), ("x.org", "/a", "allow")],
                                   "host string, path string, verdict string")
