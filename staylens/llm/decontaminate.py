@@ -5,7 +5,9 @@ units (after a number) turn into typed placeholders, other words lose case and
 punctuation. Windows of ``WINDOW`` template words are joined by hash. An item is found
 where at least ``min_coverage`` of its windows line up with one place of a document,
 and the values in its slots are consistent: each value of the item always stands for the
-same value of the document.
+same value of the document. Windows belong to one place when they are at most ``SHIFT``
+words off it, which allows for words put in or left out. Where only slots line up, such as
+a row of numbers, the values must be the item's own.
 
 Defined results: null texts match nothing; items of fewer than ``WINDOW`` words are too
 short to tell from chance and match nothing; repeated items and documents are reported
@@ -14,17 +16,18 @@ once; extra columns are ignored by ``leaks`` and kept by ``without_leaks``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylens.llm.columns import window_hashes, words
+from staylens.llm.columns import let, window_hashes, words
 from staylens.sources.scratch import written
 
 WINDOW = 8
+SHIFT = 8
 UNITS = ("mm|cm|m|km|in|ft|yd|mi|miles?|inch(?:es)?|feet|met(?:er|re)s?|mg|g|kg|lbs?|oz|grams?|pounds?|ml|l|lit(?:er|re)s?|"
          "gallons?|s|sec|min|h|hrs?|seconds?|minutes?|hours?|days?|weeks?|months?|years?|usd|eur|dollars?|euros?|cents?|"
          "percent|degrees?|mph|kph|watts?|volts?")
-NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
+NUMBER, NAME, UNIT = SLOTS = "<number>", "<name>", "<unit>"
 
 
 def template(text: Column) -> Column:
@@ -36,6 +39,24 @@ def template(text: Column) -> Column:
     return words(F.regexp_replace(F.lower(text), r"(?<=[^\s\p{P}])[.,;:!?\"')\]}*_]++(?!\S)", ""))
 
 
+def _judged(place: Column, doc: Column, item: Column) -> Column:
+    """``place`` with ``fits`` (whether its slots are consistent) and ``changed``. ``doc``
+    and ``item`` have the ``words`` and ``template`` of both texts."""
+    def counterpart(i: Column) -> Column:
+        """Position in the document of the item's word ``i``, by the nearest window."""
+        return i + F.array_min(F.transform(place.hits, lambda h: F.struct(
+            F.greatest(h.item_at - i, i - h.item_at - (WINDOW - 1), F.lit(0)), F.abs(h.offset - place.offset),
+            h.offset.alias("offset")))).offset
+
+    slots = F.array_distinct(F.filter(F.transform(item.template, lambda t, i: F.when(t.isin(*SLOTS), let(
+        counterpart(i), lambda at: F.when(F.get(doc.template, at) == t, F.struct(
+            F.get(item.words, i).alias("item"), F.get(doc.words, at).alias("doc")))))), lambda s: s.isNotNull()))
+    wording = F.exists(place.hits, lambda h: F.exists(F.slice(item.template, h.item_at + 1, WINDOW), lambda t: ~t.isin(*SLOTS)))
+    return let(slots, lambda s: let(F.exists(s, lambda x: x.item != x.doc), lambda changed: F.struct(
+        place.coverage.alias("coverage"), place.n_own.alias("n_own"), (-counterpart(F.lit(0))).alias("before"), changed.alias("changed"),
+        ((F.size(s) == F.size(F.array_distinct(s.item))) & (wording | ~changed)).alias("fits"))))
+
+
 def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           item_col: str = "item_id", item_text_col: str = "text", min_coverage: float = 0.4) -> DataFrame:
     """One row per document and item found in it: ``coverage`` (share of the item's
@@ -49,26 +70,29 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
     size = index.groupBy("item").agg(F.count("*").alias("n_windows"))
 
     windows = texts.select("id", F.posexplode(window_hashes(template(F.col("text")), WINDOW)).alias("at", "window"))
-    places = (windows.join(index, "window").groupBy("id", "item", (F.col("at") - F.col("item_at")).alias("offset"))
-              .agg(F.count_distinct("item_at").alias("n_found")))
-    found = (places.groupBy("id", "item").agg(F.max(F.struct("n_found", -F.col("offset"))).alias("best"), F.sum("n_found").alias("n_all"))
-             .join(size, "item").where(F.col("n_all") >= min_coverage * F.col("n_windows"))
-             .select("id", "item", (-F.col("best.col2")).alias("offset"),
-                     F.least(F.col("n_all") / F.col("n_windows"), F.lit(1.0)).alias("coverage")))
-    found = written(found, "leaks")
-
-    # slots of the item against the document's words at the same place
-    pairs = (texts.join(found, "id").join(items, "item")
-             .select("id", "item", "offset", "coverage", words(F.col("text")).alias("w"), words(F.col("item_text")).alias("v"),
-                     template(F.col("text")).alias("wt"), template(F.col("item_text")).alias("vt")))
-    slots = F.filter(F.transform("vt", lambda t, i: F.when(
-        t.isin(NUMBER, NAME, UNIT) & (F.get("wt", i + F.col("offset")) == t),
-        F.struct(F.get("v", i).alias("item"), F.get("w", i + F.col("offset")).alias("doc")))), lambda s: s.isNotNull())
-    return (pairs.withColumn("slots", F.array_distinct(slots))
-            .where(F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda s: s.item))))
-            .groupBy("id", "item").agg(F.max("coverage").alias("coverage"), F.min("offset").alias("first_word"),
-                                       F.max(F.exists("slots", lambda s: s.item != s.doc)).alias("changed"))
-            .select(F.col("id").alias(id_col), F.col("item").alias(item_col), "coverage", "first_word", "changed"))
+    offsets = (windows.join(index, "window").groupBy("id", "item", (F.col("at") - F.col("item_at")).alias("offset"))
+               .agg(F.collect_set("item_at").alias("own")))
+    near = Window.partitionBy("id", "item").orderBy("offset").rangeBetween(-SHIFT, SHIFT)
+    hits = F.transform("own", lambda i: F.struct(i.alias("item_at"), F.col("offset").alias("offset")))
+    # a window of either text counts once
+    n_found = F.least(F.size(F.array_distinct("hits.item_at")),
+                      F.size(F.array_distinct(F.transform("hits", lambda h: h.item_at + h.offset))))
+    places = (offsets.withColumn("hits", F.flatten(F.collect_list(hits).over(near))).withColumn("n_found", n_found)
+              .join(F.broadcast(size), "item").where(F.col("n_found") >= min_coverage * F.col("n_windows"))
+              .select("id", "item", F.struct((F.col("n_found") / F.col("n_windows")).alias("coverage"), F.size("own").alias("n_own"),
+                                             "offset", "hits").alias("place")))
+    found = written(places.groupBy("id", "item").agg(F.array(F.max_by("place", F.struct("place.coverage", "place.n_own", -F.col("place.offset")))).alias("places")), "leaks")
+
+    def both(text: str) -> Column:
+        return F.struct(words(F.col(text)).alias("words"), template(F.col(text)).alias("template"))
+
+    judged = let(both("text"), lambda doc: let(both("item_text"), lambda item: F.transform(
+        "places", lambda place: _judged(place, doc, item))))
+    return (texts.join(found, "id").join(items, "item")
+            .select("id", "item", F.array_max(F.filter(judged, lambda p: p.fits)).alias("best")).where("best IS NOT NULL")
+            .groupBy("id", "item").agg(F.max("best").alias("best"))
+            .select(F.col("id").alias(id_col), F.col("item").alias(item_col), "best.coverage",
+                    (-F.col("best.before")).alias("first_word"), "best.changed"))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:

@@ -137,6 +137,17 @@ def test_leaks_with_other_values(spark, empty):
     assert decontaminate.leaks(empty, items).count() == 0
 
 
+def test_leaks_cover_an_item_in_one_place(spark):
+    item = "a train leaves the station with 12 cars and then Alice counts 12 seats in each of the cars on board"
+    window = "a train leaves the station with 12 cars"
+    numbers = " ".join(str(n) for n in range(500, 700))
+    docs = [(1, " and nothing else happens here today. ".join([window] * 30)), (2, f"table {numbers} end"),
+            (3, item.replace("and then", "and then, as we all know,")), (4, "so 1 2 3 4 5 6 7 8 9 10 it is")]
+    items = [(7, item), (8, "which number follows in the row 1 2 3 4 5 6 7 8 and why does it"), (9, "1 2 3 4 5 6 7 8 9 10")]
+    found = decontaminate.leaks(spark.createDataFrame(docs, TEXT), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.first_word, r.changed) for r in found.collect()} == {(3, 7, 0, False), (4, 9, 1, False)}
+
+
 def test_site_lines(spark, empty):
     rows = [(i, "a", f"menu\nbody {i}\n\nmenu") for i in range(9)] + [(10, "a", None), (11, None, "menu"), (12, "b", "menu\nx")]
     pages = spark.createDataFrame(rows, "doc_id long, source string, text string")
