@@ -81,7 +81,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
               .join(F.broadcast(size), "item").where(F.col("n_found") >= min_coverage * F.col("n_windows"))
               .select("id", "item", F.struct((F.col("n_found") / F.col("n_windows")).alias("coverage"), F.size("own").alias("n_own"),
                                              "offset", "hits").alias("place")))
-    found = written(places.groupBy("id", "item").agg(F.array(F.max_by("place", F.struct("place.coverage", "place.n_own", -F.col("place.offset")))).alias("places")), "leaks")
+    found = written(places.groupBy("id", "item").agg(F.collect_list("place").alias("places")), "leaks")
 
     def both(text: str) -> Column:
         return F.struct(words(F.col(text)).alias("words"), template(F.col(text)).alias("template"))

@@ -148,6 +148,14 @@ def test_leaks_cover_an_item_in_one_place(spark):
     assert {(r.doc_id, r.item_id, r.first_word, r.changed) for r in found.collect()} == {(3, 7, 0, False), (4, 9, 1, False)}
 
 
+def test_leaks_after_a_variant_of_the_item(spark):
+    item = "a train leaves the station with 12 cars and then Alice counts 12 seats in each of the cars on board"
+    variant = item.replace("12 cars", "13 cars")
+    docs = [(1, f"{variant}. {variant}. {item}"), (2, f"{variant}. {variant}")]
+    found = decontaminate.leaks(spark.createDataFrame(docs, TEXT), spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert [(r.doc_id, r.coverage, r.first_word, r.changed) for r in found.collect()] == [(1, 1.0, 42, False)]
+
+
 def test_site_lines(spark, empty):
     rows = [(i, "a", f"menu\nbody {i}\n\nmenu") for i in range(9)] + [(10, "a", None), (11, None, "menu"), (12, "b", "menu\nx")]
     pages = spark.createDataFrame(rows, "doc_id long, source string, text string")
