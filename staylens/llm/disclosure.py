@@ -1,12 +1,12 @@
 """Find personal data, and the terms that would give it away once it is masked.
 
 Patterns find e-mail addresses, IP addresses, card and phone numbers; these are the
-protected entities. A term near an entity is disclosive when corpus counts show that it
-carries most of the entity's information: with p() as shares of all documents, the
-pointwise mutual information log(p(e, t) / (p(e) p(t))) reaches ``min_disclosure`` of
+protected entities. A term in an entity's text is disclosive when corpus counts show that
+it carries most of the entity's information: with p() as shares of all different texts,
+the pointwise mutual information log(p(e, t) / (p(e) p(t))) reaches ``min_disclosure`` of
 -log p(e), the information in the entity itself. A term counts only when it accompanies
-the entity in at least ``min_contexts`` different surroundings, so copies of one text
-prove nothing. Disclosive terms are marked in the documents that name their entity;
+the entity in at least ``min_contexts`` different texts and as many different
+surroundings, so copies of one text, whole or in part, prove nothing. Disclosive terms are marked in the documents that name their entity;
 ``masked`` generalises every span to its kind.
 
 The patterns use possessive repetition and look back to the start of a run. That
@@ -91,21 +91,40 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"(?<![\p{L}\p{N}])\p{L}{3,}+(?!\p{N})"), F.lit(0)))
 
 
-def disclosive_terms(texts: DataFrame, named: DataFrame, min_contexts: int = 3, min_disclosure: float = 0.5) -> DataFrame:
-    """``texts`` has every document's ``text``; ``named`` its spans with the ``around``
-    text. Returns (value, term) pairs: the entity and a term that gives it away."""
-    near = named.select("value", F.xxhash64("around").alias("context"), _terms(F.col("around")).alias("terms")).distinct()
-    joint = (near.select("value", F.explode("terms").alias("term")).groupBy("value", "term")
-             .agg(F.count("*").alias("n_joint")).where(F.col("n_joint") >= min_contexts))
-    joint = written(joint, "near-terms")
-    entities = near.groupBy("value").agg(F.count("*").alias("n_entity"))
-    frequency = (texts.select(F.explode(_terms(F.col("text"))).alias("term"))
-                 .join(joint.select("term").distinct(), "term").groupBy("term").agg(F.count("*").alias("n_term")))
-    total = texts.agg(F.greatest(F.count("*"), F.lit(2)).alias("n")).first()["n"]
-    information = F.log(F.lit(total) / F.col("n_entity"))
-    shared = F.log(F.col("n_joint") * F.lit(float(total)) / (F.col("n_entity") * F.greatest("n_term", "n_joint")))
-    return (joint.join(entities, "value").join(frequency, "term")
-            .where((information > 0) & (shared >= min_disclosure * information)).select("value", "term"))
+def _outside(text: Column, spans: Column) -> Column:
+    """``text`` without its spans."""
+    def pieces(ordered: Column) -> Column:
+        def end(i: Column) -> Column:
+            return F.coalesce(F.get(ordered, i).end, F.lit(0))
+        return F.concat_ws(" ", F.transform(ordered, lambda s, i: F.substring(text, end(i - 1) + 1, s.start - end(i - 1))),
+                           F.substring(text, end(F.size(ordered) - 1) + 1, F.length(text)))
+    return let(F.array_sort(F.transform(spans, lambda s: F.struct(s.start.alias("start"), s.end.alias("end")))), pieces)
+
+
+def disclosive_terms(texts: DataFrame, naming: DataFrame, min_contexts: int = 3, min_disclosure: float = 0.5) -> DataFrame:
+    """``texts`` has every document's ``text``; ``naming`` the ``text_key`` of those that
+    name entities, their ``terms`` and ``mentions`` (value, context). Returns (value, term)
+    pairs: the entity and a term that gives it away."""
+    naming = written(naming.select("text_key", "terms", "mentions").distinct(), "naming")
+    # an entity with fewer texts or surroundings has no term with enough of them
+    entities = written(naming.select("text_key", F.inline("mentions")).groupBy("value")
+                       .agg(F.count_distinct("text_key").alias("n_entity"), F.count_distinct("context").alias("n_contexts"))
+                       .where((F.col("n_entity") >= min_contexts) & (F.col("n_contexts") >= min_contexts)), "entities")
+    joint = written(naming.select("terms", F.explode(F.array_distinct("mentions.value")).alias("value")).join(entities, "value")
+                    .select("value", "n_entity", F.explode("terms").alias("term")).groupBy("value", "n_entity", "term")
+                    .agg(F.count("*").alias("n_joint")).where(F.col("n_joint") >= min_contexts), "joint-terms")
+    different = texts.select(F.xxhash64("text").alias("text_key"), _terms(F.col("text")).alias("terms")).distinct()
+    frequency = (different.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+                 .join(joint.select("term").distinct(), "term"))
+    total = texts.select(F.xxhash64("text")).distinct().count()
+    information = F.log(F.lit(float(max(total, 2))) / F.col("n_entity"))
+    shared = F.log(F.col("n_joint") * F.lit(float(max(total, 2))) / (F.col("n_entity") * F.greatest("n_term", "n_joint")))
+    telling = written(joint.join(frequency, "term").where((information > 0) & (shared >= min_disclosure * information))
+                      .groupBy("value").agg(F.collect_list("term").alias("telling")), "telling-terms")
+    return (naming.select("terms", F.inline("mentions")).join(telling, "value")
+            .select("value", "context", F.explode(F.array_intersect("terms", "telling")).alias("term"))
+            .groupBy("value", "term").agg(F.count_distinct("context").alias("n_contexts"))
+            .where(F.col("n_contexts") >= min_contexts).select("value", "term"))
 
 
 def find_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_contexts: int = 3,
@@ -121,11 +140,13 @@ def find_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     found = written(
         texts.select("id", "text", base_spans(F.col("text")).alias("spans"))
-        .select("id", F.when(F.size("spans") > 0, F.xxhash64("text")).alias("text_key"), F.transform("spans", lambda s: F.struct(
-            s.kind.alias("kind"), s.start.alias("start"), s.end.alias("end"), s.value.alias("value"),
-            around(s).alias("around"))).alias("spans")), "spans")
-    named = found.select("id", "text_key", F.inline("spans"))
-    telling = written(named.join(disclosive_terms(texts, named, min_contexts, min_disclosure), "value")
+        .select("id", "spans", F.when(F.size("spans") > 0, F.xxhash64("text")).alias("text_key"),
+                F.when(F.size("spans") > 0, _terms(_outside(F.col("text"), F.col("spans")))).alias("terms"),
+                F.array_distinct(F.transform("spans", lambda s: F.struct(
+                    s.value.alias("value"), F.xxhash64(around(s)).alias("context")))).alias("mentions")), "spans")
+    naming = found.where("text_key IS NOT NULL")
+    telling = written(naming.select("id", "text_key", F.explode(F.array_distinct("mentions.value")).alias("value"))
+                      .join(disclosive_terms(texts, naming, min_contexts, min_disclosure), "value")
                       .groupBy("id", "text_key").agg(F.collect_set("term").alias("terms")), "telling")
 
     pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{N}])"))
@@ -136,7 +157,7 @@ def find_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     base = F.transform("spans", lambda s: F.struct(s.kind.alias("kind"), s.start.alias("start"), s.end.alias("end")))
     more = F.transform(F.filter("more", lambda m: ~F.exists("spans", lambda s: (s.start < m.end) & (m.start < s.end))),
                        lambda m: F.struct(F.lit(TERM).alias("kind"), m.start.alias("start"), m.end.alias("end")))
-    return found.join(marked, ["id", "text_key"], "left").select(
+    return found.select("id", "text_key", "spans").join(marked, ["id", "text_key"], "left").select(
         F.col("id").alias(id_col), F.concat(base, F.coalesce(more, F.array().cast(span))).alias("spans"))
 
 

@@ -126,6 +126,20 @@ def test_personal_data(spark, empty):
     assert hidden == "mail [email] now" and disclosure.find_spans(empty).count() == 0
 
 
+def test_terms_are_counted_over_different_texts(spark):
+    # invented names and addresses; one text has many copies, one name is far from its address
+    filler = " ".join(["plain words without a meaning"] * 6)
+    near = [(i, f"{w} ask Zorblatt at boss@corp.example {w}") for i, w in enumerate(("lunch", "money", "rain"))]
+    far = [(10 + i, f"{w} Quillfeather {filler} {w} mail@far.example {w}") for i, w in enumerate(("lunch", "money", "rain"))]
+    rows = near + far + [(100 + i, near[0][1]) for i in range(300)] + [(1000 + i, f"{filler} number{i} ordinary") for i in range(400)]
+    found = {r.doc_id: r.spans for r in disclosure.find_spans(spark.createDataFrame(rows, TEXT).repartition(4)).collect()}
+
+    def told(i):
+        return {dict(rows)[i][s.start:s.end] for s in found[i] if s.kind == disclosure.TERM}
+    assert "Zorblatt" in told(1) and "Zorblatt" in told(150)
+    assert "Quillfeather" in told(10) and "plain" not in told(10)
+
+
 def test_leaks_with_other_values(spark, empty):
     item = "a train leaves the station with 12 cars and then Alice counts 12 seats in each of the cars on board"
     docs = [(1, f"before. {item} after"), (2, item.replace("12", "75").replace("Alice", "Robert")),
