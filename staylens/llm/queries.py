@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.llm import (byte_bpe, decontaminate, disclosure, jaccard_join, language_codes, license_scan, quality,
-                          repeats, site_lines, url_rules)
+                          repeats, site_lines, toxicity, url_rules)
 from staylens.sources.tables import table_path
 
 URL_RULES = [
@@ -97,3 +97,13 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures of every document and whether it passes all rules."""
     found = quality.measure(_table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each document is toxic. A quarter of the documents, chosen by id,
+    is held out from training to measure accuracy."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = toxicity.fit(docs, labels.where(~held_out))
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
