@@ -191,14 +191,10 @@ def _items_text(items):
                                                               F.lit(")"))), ", ")
 
 
-def evidence(with_caveat: bool = False, settings: Settings = DEFAULT_SETTINGS):
-    """Evidence text from ``aspect_scores`` and the w_* columns of the row.
-
-    Aspects in alphabetical order, stably ordered by weight*score descending
-    ('general' weighs 0; -0.0 equals 0.0); the first two with score > 0 are named
-    with two decimals. With ``with_caveat``, aspects with score below
-    ``caveat_score`` and weight above ``caveat_weight`` are appended as a caveat.
-    """
+def _by_importance():
+    """``aspect_scores`` of the row with the weights of its w_* columns: aspects in
+    alphabetical order, stably ordered by weight*score descending ('general' weighs 0; -0.0
+    equals 0.0)."""
     items = F.transform(F.col("aspect_scores"), lambda x: F.struct(
         x["aspect"].alias("aspect"), x["score"].alias("score"),
         _weight_of(x["aspect"]).alias("weight"),
@@ -211,8 +207,21 @@ def evidence(with_caveat: bool = False, settings: Settings = DEFAULT_SETTINGS):
                  .when(left["aspect"] > right["aspect"], F.lit(1))
                  .otherwise(F.lit(0)))
 
-    ordered = F.array_sort(items, by_product)
-    positives = F.slice(F.filter(ordered, lambda x: x["score"] > 0), 1, settings.top_n_aspects)
+    return F.array_sort(items, by_product)
+
+
+def strong_matches(settings: Settings = DEFAULT_SETTINGS):
+    """The aspects that the evidence names as strong matches, best first: the first two with
+    score > 0."""
+    return F.slice(F.filter(_by_importance(), lambda x: x["score"] > 0), 1, settings.top_n_aspects)
+
+
+def evidence(with_caveat: bool = False, settings: Settings = DEFAULT_SETTINGS):
+    """Evidence text from ``aspect_scores`` and the w_* columns of the row: the strong
+    matches with two decimals. With ``with_caveat``, aspects with score below
+    ``caveat_score`` and weight above ``caveat_weight`` are appended as a caveat.
+    """
+    ordered, positives = _by_importance(), strong_matches(settings)
     text = F.when(F.size(positives) > 0, F.concat(F.lit(config.EVIDENCE_PREFIX), _items_text(positives))) \
         .otherwise(F.lit(config.EVIDENCE_NONE))
     if not with_caveat:

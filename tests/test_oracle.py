@@ -5,12 +5,12 @@ import os
 
 import pytest
 
-from staylens.plans import (drift_sql, drift_stage, recommend_sql, recommend_stage, reports, reports_sql, review_sql,
-                            review_stage, runs)
+from staylens.plans import (drift_sql, drift_stage, insights, insights_sql, recommend_sql, recommend_stage, reports, reports_sql,
+                            review_sql, review_stage, runs)
 from tests import frames
 
 PAIRS = [(review_stage, review_sql), (drift_stage, drift_sql), (recommend_stage, recommend_sql),
-         (reports, reports_sql), (runs, reports_sql)]
+         (reports, reports_sql), (runs, reports_sql), (insights, insights_sql)]
 
 
 def _cases():
