@@ -1,5 +1,6 @@
 """Queries of the drift stage: monthly feed to trends, seasonal anomalies and the
-per-pair performance summary, plus the reports read from them."""
+per-pair performance summary, plus the reports read from them. Reports with a
+``summary_path`` read the summary that a stage job stored there."""
 
 from __future__ import annotations
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from staylens.config import DEFAULT_SETTINGS
 from staylens.operators import curation, drift, stats
 from staylens.sources import tables
+from staylens.sources.scratch import written
 
 PAIR = ["hotel_id", "aspect"]
 
@@ -57,14 +59,21 @@ def summary_of_feed(feed: DataFrame) -> DataFrame:
     return drift.drift_summary(curation.distinct_feed(feed))
 
 
+def _summary(spark: SparkSession, data_dir: str, summary_path: str | None) -> DataFrame:
+    """The stored summary at ``summary_path``, or one computed from the monthly table."""
+    if summary_path is not None:
+        return tables.read_summary_csv(spark, summary_path)
+    return summary_of_feed(tables.monthly_feed(spark, data_dir))
+
+
 def drift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary row per hotel and aspect, ordered by hotel_id, aspect."""
     return summary_of_feed(tables.monthly_feed(spark, data_dir)).orderBy(*PAIR)
 
 
-def trend_direction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_direction_counts(spark: SparkSession, data_dir: str, summary_path: str | None = None) -> DataFrame:
     """Pairs per trend direction, most frequent first."""
-    summary = summary_of_feed(tables.monthly_feed(spark, data_dir))
+    summary = _summary(spark, data_dir, summary_path)
     return (summary.groupBy("trend_direction").agg(F.count(F.lit(1)).alias("pairs"))
             .orderBy(F.desc("pairs"), F.asc("trend_direction")))
 
@@ -89,10 +98,10 @@ def anomaly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
                                                       F.col("trend_pairs").cast("double"))))
 
 
-def steepest_declines(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+def steepest_declines(spark: SparkSession, data_dir: str, n: int = 10, summary_path: str | None = None) -> DataFrame:
     """The ``n`` pairs with the lowest slope (a global top-k: each task keeps its
     best n before the final merge)."""
-    summary = summary_of_feed(tables.monthly_feed(spark, data_dir))
+    summary = _summary(spark, data_dir, summary_path)
     top = summary.orderBy("trend_slope", "hotel_id", "aspect").limit(n)
     order = Window.orderBy("trend_slope", "hotel_id", "aspect")
     # the window runs over at most n rows
@@ -121,16 +130,16 @@ def plot_series(spark: SparkSession, data_dir: str, hotel_id: str | None = None,
     return drift.plot_series(dated, target, DEFAULT_SETTINGS).orderBy("month_start")
 
 
-def flagged_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def flagged_pairs(spark: SparkSession, data_dir: str, summary_path: str | None = None) -> DataFrame:
     """Share of summary pairs with a flagged season."""
-    summary = summary_of_feed(tables.monthly_feed(spark, data_dir))
+    summary = _summary(spark, data_dir, summary_path)
     return (summary.agg(F.count("flagged_season").alias("flagged"), F.count(F.lit(1)).alias("total"))
             .withColumn("share", F.try_divide(F.col("flagged").cast("double"), F.col("total").cast("double"))))
 
 
-def season_profile_by_aspect(spark: SparkSession, data_dir: str) -> DataFrame:
+def season_profile_by_aspect(spark: SparkSession, data_dir: str, summary_path: str | None = None) -> DataFrame:
     """How often each season is the flagged one, per aspect ('none' when none)."""
-    summary = summary_of_feed(tables.monthly_feed(spark, data_dir))
+    summary = _summary(spark, data_dir, summary_path)
     return (summary.groupBy("aspect", F.coalesce("flagged_season", F.lit("none")).alias("flagged_season"))
             .agg(F.count(F.lit(1)).alias("pairs")))
 
@@ -138,7 +147,7 @@ def season_profile_by_aspect(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """count, mean, sample std, min, exact interpolated quartiles and max of the
     monthly scores over distinct feed rows."""
-    feed = _feed(spark, data_dir)
+    feed = written(_feed(spark, data_dir).select("avg_sentiment_score"), "scores")  # read once for each quartile
     q = stats.exact_percentiles(feed, "avg_sentiment_score", [0.25, 0.5, 0.75])
     s = F.col("avg_sentiment_score")
     return feed.agg(F.count(s).alias("count"), F.avg(s).alias("mean"), F.stddev_samp(s).alias("std"),

@@ -175,21 +175,34 @@ def _smallest_profiles(spark: SparkSession, data_dir: str, k: int) -> DataFrame:
     return tables.profiles(spark, data_dir).select("profile_id").distinct().orderBy("profile_id").limit(k)
 
 
-def profile_lookup(spark: SparkSession, data_dir: str, profile_id: str | None = None) -> DataFrame:
-    """Recommendations of one profile as rows (default: the smallest current id)."""
-    flat = recommendations_flat(spark, data_dir)
+def _of_profiles(spark: SparkSession, data_dir: str, ids: DataFrame, recommendations_path: str | None) -> DataFrame:
+    """Flat recommendations of the profiles in ``ids`` (a handful): read from the stored
+    recommendations, or ranked for these profiles only."""
+    if recommendations_path is None:
+        profiles, feed, reviews = _inputs(spark, data_dir)
+        return recommendations(spark, profiles.join(F.broadcast(ids), "profile_id", "left_semi"), feed, reviews, nested=False)
+    stored = tables.read_recommendations_json(spark, recommendations_path).join(F.broadcast(ids), "profile_id", "left_semi")
+    return stored.select("profile_id", "archetype", "desired_dims", F.explode("top_hotels").alias("hotel")).select(
+        "profile_id", "archetype", "desired_dims", "hotel.*").select(
+        "profile_id", "archetype", "desired_dims", "rank", "hotel_id", "hotel_name", "relevance_score", "evidence")
+
+
+def profile_lookup(spark: SparkSession, data_dir: str, profile_id: str | None = None,
+                   recommendations_path: str | None = None) -> DataFrame:
+    """Recommendations of one profile as rows (default: the smallest current id), stored at
+    ``recommendations_path`` or made anew."""
     ids = (_smallest_profiles(spark, data_dir, 1) if profile_id is None
            else spark.createDataFrame([(profile_id,)], "profile_id string"))
-    return flat.join(F.broadcast(ids), "profile_id", "left_semi").orderBy("rank")
+    return _of_profiles(spark, data_dir, ids, recommendations_path).orderBy("rank")
 
 
-def compare_profiles(spark: SparkSession, data_dir: str, profile_ids: list[str] | None = None) -> DataFrame:
+def compare_profiles(spark: SparkSession, data_dir: str, profile_ids: list[str] | None = None,
+                     recommendations_path: str | None = None) -> DataFrame:
     """Top three hotels of chosen profiles side by side (default: the two smallest
-    current ids)."""
-    flat = recommendations_flat(spark, data_dir).filter(F.col("rank") <= 3)
+    current ids), stored at ``recommendations_path`` or made anew."""
     ids = (_smallest_profiles(spark, data_dir, 2) if profile_ids is None
            else spark.createDataFrame([(p,) for p in profile_ids], "profile_id string"))
-    return (flat.join(F.broadcast(ids), "profile_id", "left_semi")
+    return (_of_profiles(spark, data_dir, ids, recommendations_path).filter(F.col("rank") <= 3)
             .select("profile_id", "archetype", "desired_dims", "rank", "hotel_name", "relevance_score", "evidence")
             .orderBy("profile_id", "rank"))
 

@@ -41,3 +41,28 @@ SELECT (SELECT count(*) FROM reviews) AS reviews, (SELECT count(DISTINCT hotel_i
 REVIEW_TO_DRIFT_RUN = review_sql.on_review_monthly(drift_sql.DRIFT_SUMMARY)
 
 REVIEW_TO_RECOMMENDATION_RUN = review_sql.on_review_monthly(recommend_sql.RECOMMENDATIONS_FLAT)
+
+STAGE_RUN_REPORT = f"""
+WITH tagged AS ({review_sql.ASPECT_SENTENCES}), monthly AS ({review_sql.MONTHLY_ASPECT_SENTIMENT_LEXICON}),
+summary AS ({REVIEW_TO_DRIFT_RUN}), recommended AS ({REVIEW_TO_RECOMMENDATION_RUN})
+SELECT (SELECT count(DISTINCT review_id) FROM hotel_reviews) AS reviews, (SELECT count(*) FROM tagged) AS tagged_rows,
+       (SELECT count(*) FROM monthly) AS monthly_rows,
+       (SELECT count(*) FROM monthly WHERE year_month = 'Unknown') AS undated_rows,
+       (SELECT count(*) FROM summary) AS summary_rows,
+       (SELECT count(*) FROM summary WHERE trend_direction = 'improving') AS improving,
+       (SELECT count(*) FROM summary WHERE trend_direction = 'stable') AS stable,
+       (SELECT count(*) FROM summary WHERE trend_direction = 'declining') AS declining,
+       (SELECT count(flagged_season) FROM summary) AS flagged_pairs,
+       (SELECT count(DISTINCT profile_id) FROM traveler_profiles) AS profiles,
+       (SELECT count(*) FROM recommended) AS recommended_hotels"""
+
+HOTEL_AUDIENCE = recommend_sql._ALL + """,
+kinds AS (SELECT hotel_id, archetype, count(*) AS n, count_if(rank = 1) AS firsts FROM flat GROUP BY hotel_id, archetype),
+per_hotel AS (
+  SELECT hotel_id, sum(n) AS profiles, sum(firsts) AS first_places, max(n) AS most,
+         first(archetype ORDER BY n DESC, archetype) AS top_archetype
+  FROM kinds GROUP BY hotel_id)
+SELECT hotel_id, hotel_name, coalesce(profiles, 0) AS profiles, coalesce(first_places, 0) AS first_places,
+       coalesce(profiles, 0)::DOUBLE / nullif((SELECT count(*) FROM features), 0) AS share, top_archetype,
+       coalesce(most, 0) AS top_archetype_profiles
+FROM names LEFT JOIN per_hotel USING (hotel_id)"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -250,10 +252,10 @@ def approx_reviews_per_hotel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trained_scorer(spark: SparkSession, data_dir: str):
-    """Train the sentence classifier on the labelled sentences; the model is saved
-    under the checkpoint folder when one is configured."""
+    """Train the sentence classifier on the labelled sentences; the model is saved in a new
+    folder under the checkpoint folder when one is configured."""
     base = optional_checkpoint_dir(spark)
-    path = f"{base}/staylens-sentence-classifier" if base else None
+    path = f"{base}/staylens-sentence-classifier-{uuid.uuid4().hex}" if base else None
     model = classifier.train(tables.labelled_sentences(spark, data_dir), model_path=path)
     return classifier.model_scorer(model)
 

@@ -16,14 +16,18 @@ survives the loss of executors.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylens import config
 from staylens.config import DEFAULT_SETTINGS, Settings
+from staylens.functions import text as tx
 from staylens.operators import curation, drift, monthly, reviews as rv, scoring
 from staylens.plans import recommend_stage, review_stage
+from staylens.session import checkpoint_dir
 from staylens.sources import tables
 from staylens.sources.scratch import written
 
@@ -35,10 +39,14 @@ class ReviewStageResult:
 
 
 def run_review_stage(spark: SparkSession, reviews: DataFrame, monthly_path: str,
-                     scorer=scoring.lexicon_scorer, keep_general: bool = False) -> ReviewStageResult:
+                     scorer=scoring.lexicon_scorer, keep_general: bool = False,
+                     first_n: int | None = None) -> ReviewStageResult:
     """Reviews (read with the declared schema) -> monthly CSV at ``monthly_path``.
     Keeps the latest version of every re-sent review and scores every distinct
-    sentence once; with ``keep_general`` untagged sentences count under 'general'."""
+    sentence once; with ``keep_general`` untagged sentences count under 'general'.
+    A trial run takes only the ``first_n`` reviews by id."""
+    if first_n is not None:
+        reviews = curation.first_current(reviews, "review_id", "ingested_at", first_n)
     tagged = rv.aspect_sentences(reviews, keep_general=keep_general, drop_null_hotel=True)
     result = monthly.monthly_sentiment(tagged, scorer)
     tables.write_monthly_csv(result, monthly_path)
@@ -106,8 +114,67 @@ def run_all(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
             "undated_rows": drift_result.undated_rows, "profiles": rec_result.profiles}
 
 
+# --- reports over what a run has written ---------------------------------------------
+
+def run_report(spark: SparkSession, reviews: DataFrame, out_dir: str) -> DataFrame:
+    """What the stages of ``run_all`` wrote under ``out_dir``, in one row beside the number
+    of current reviews and of their aspect sentences. Stops when an output is missing."""
+    current = rv.prepared_reviews(reviews)
+    tags = F.transform(tx.split_sentences(F.col("cleaned_review_text")), lambda s: F.size(tx.aspect_tags(s)))
+    stored = tables.read_recommendations_json(spark, f"{out_dir}/recommendations")
+    parts = (current.select(F.lit("review").alias("src"), F.aggregate(tags, F.lit(0), lambda a, n: a + n).alias("tagged"))
+             .unionByName(tables.read_monthly_csv(spark, f"{out_dir}/aspect_sentiment")
+                          .select(F.lit("month").alias("src"), "year_month"), allowMissingColumns=True)
+             .unionByName(tables.read_summary_csv(spark, f"{out_dir}/hotel_performance_summary")
+                          .select(F.lit("summary").alias("src"), "trend_direction", "flagged_season"), allowMissingColumns=True)
+             .unionByName(stored.select(F.lit("profile").alias("src"), F.size("top_hotels").alias("hotels")), allowMissingColumns=True))
+
+    def rows(src: str):
+        return F.count_if(F.col("src") == src)
+    return parts.agg(
+        rows("review").alias("reviews"), F.coalesce(F.sum("tagged"), F.lit(0)).alias("tagged_rows"),
+        rows("month").alias("monthly_rows"), F.count_if(F.col("year_month") == config.UNKNOWN).alias("undated_rows"),
+        rows("summary").alias("summary_rows"),
+        *[F.count_if(F.col("trend_direction") == d).alias(d) for d in ("improving", "stable", "declining")],
+        F.count("flagged_season").alias("flagged_pairs"), rows("profile").alias("profiles"),
+        F.coalesce(F.sum("hotels"), F.lit(0)).alias("recommended_hotels"))
+
+
+def audience(recommendations: DataFrame, names: DataFrame) -> DataFrame:
+    """For every hotel of ``names``: how many of the stored ``recommendations`` list it, how
+    many list it first, and the most frequent archetype among them. Profiles are counted per
+    hotel and archetype before anything else, so a hotel that all profiles get is no burden."""
+    listed = (recommendations.select("archetype", F.explode("top_hotels").alias("hotel"))
+              .groupBy("hotel.hotel_id", "archetype")
+              .agg(F.count(F.lit(1)).alias("profiles"), F.count_if(F.col("hotel.rank") == 1).alias("first_places")))
+    most = F.min(F.struct((-F.col("profiles")).alias("profiles"), "archetype"))
+    per_hotel = listed.groupBy("hotel_id").agg(F.sum("profiles").alias("profiles"), F.sum("first_places").alias("first_places"),
+                                               most.alias("top"))
+    total = recommendations.count()
+    return names.join(per_hotel, "hotel_id", "left").select(
+        "hotel_id", "hotel_name", F.coalesce("profiles", F.lit(0)).alias("profiles"),
+        F.coalesce("first_places", F.lit(0)).alias("first_places"),
+        F.try_divide(F.coalesce("profiles", F.lit(0)).cast("double"), F.lit(total)).alias("share"),
+        F.col("top.archetype").alias("top_archetype"), F.coalesce(-F.col("top.profiles"), F.lit(0)).alias("top_archetype_profiles"))
+
+
 # --- queries over a whole run -------------------------------------------------------
 
+def stage_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row about a whole run of all stages, counted from the files it wrote (to a new
+    folder under the checkpoint folder)."""
+    out_dir = f"{checkpoint_dir(spark)}/staylens-run-{uuid.uuid4().hex}"
+    run_all(spark, data_dir, out_dir)
+    return run_report(spark, tables.reviews(spark, data_dir), out_dir)
+
+
+def hotel_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which travellers each hotel is recommended to, counted from written recommendations."""
+    path = f"{checkpoint_dir(spark)}/staylens-recommendations-{uuid.uuid4().hex}"
+    tables.write_recommendations_json(recommend_stage.hotel_recommendations(spark, data_dir), path)
+    return audience(tables.read_recommendations_json(spark, path), recommend_stage.hotel_names(spark, data_dir))
+
+
 def review_to_drift_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drift summary computed from the review stage's own monthly output, which is
     written once and then read by the trend and by the seasonal check."""

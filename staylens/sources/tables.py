@@ -9,8 +9,11 @@ instead of yielding an empty result.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staylens import schemas
 
@@ -77,30 +80,45 @@ KEEP_BLANKS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailing
 READ_NULLS = {"header": True, "nullValue": "\u0000"}
 
 
+# Line breaks within a field would stop Spark from splitting a file, so they are written as
+# %0A and %0D, and a percent sign as %25.
+LINE_BREAKS = (("%", "%25"), ("\n", "%0A"), ("\r", "%0D"))
+
+
+def _text_fields(df: DataFrame, change) -> DataFrame:
+    return df.withColumns({c: change(F.col(c)) for c, kind in df.dtypes if kind == "string"})
+
+
+def _without_breaks(df: DataFrame) -> DataFrame:
+    return _text_fields(df, lambda c: reduce(lambda x, b: F.replace(x, F.lit(b[0]), F.lit(b[1])), LINE_BREAKS, c))
+
+
+def _with_breaks(df: DataFrame) -> DataFrame:
+    return _text_fields(df, lambda c: reduce(lambda x, b: F.replace(x, F.lit(b[1]), F.lit(b[0])), reversed(LINE_BREAKS), c))
+
+
 def write_monthly_csv(df: DataFrame, path: str) -> None:
     """Write the monthly aspect sentiment table as CSV with a header."""
-    (df.select([f.name for f in schemas.ASPECT_MONTHLY.fields])
+    (_without_breaks(df.select([f.name for f in schemas.ASPECT_MONTHLY.fields]))
        .write.mode("overwrite").options(**KEEP_BLANKS).csv(path))
 
 
 def read_monthly_csv(spark: SparkSession, path: str) -> DataFrame:
-    return _guard(lambda: spark.read.schema(schemas.ASPECT_MONTHLY)
-                  .options(**READ_NULLS).csv(path), path, "monthly aspect sentiment")
+    return _with_breaks(_guard(lambda: spark.read.schema(schemas.ASPECT_MONTHLY)
+                               .options(**READ_NULLS).csv(path), path, "monthly aspect sentiment"))
 
 
 def write_summary_csv(df: DataFrame, path: str) -> None:
     """Write the drift summary as CSV with a header; a null flagged season is an
     empty field. Rows are written in (hotel_id, aspect) order across the part files."""
-    (df.select([f.name for f in schemas.PERFORMANCE_SUMMARY.fields])
-       .orderBy("hotel_id", "aspect")
+    (_without_breaks(df.select([f.name for f in schemas.PERFORMANCE_SUMMARY.fields]).orderBy("hotel_id", "aspect"))
        .write.mode("overwrite").options(**KEEP_BLANKS).csv(path))
 
 
 def read_summary_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the drift summary; an empty flagged_season field reads as null."""
-    return _guard(lambda: spark.read.schema(schemas.PERFORMANCE_SUMMARY)
-                  .options(**READ_NULLS).csv(path), path,
-                  "performance summary")
+    return _with_breaks(_guard(lambda: spark.read.schema(schemas.PERFORMANCE_SUMMARY)
+                               .options(**READ_NULLS).csv(path), path, "performance summary"))
 
 
 def write_recommendations_json(df: DataFrame, path: str) -> None:

@@ -2,17 +2,19 @@
 
 import itertools
 
+import pytest
 from pyspark.sql import functions as F
 
+from staylens import schemas
 from staylens.operators import drift
-from staylens.plans import runs
+from staylens.plans import drift_stage, recommend_stage, runs
 from staylens.sources import tables
 
 MONTHLY = "hotel_id string, aspect string, year_month string, avg_sentiment_score double, review_count long"
 
 
 def test_monthly_file_keeps_ids_as_sent(spark, scratch):
-    ids = [" H1 ", "H1", "", None]
+    ids = [" H1 ", "H1", "", None, "a\nb", "a\r\n\"b", "a%0Ab", "\\n"]
     df = spark.createDataFrame([(i, "service", "2020-01", 0.5, 1) for i in ids], MONTHLY)
     tables.write_monthly_csv(df, f"{scratch}/monthly")
     assert {r.hotel_id for r in tables.read_monthly_csv(spark, f"{scratch}/monthly").collect()} == set(ids)
@@ -42,3 +44,29 @@ def test_a_second_call_sees_new_files(spark, sf001, scratch):
     whole = runs.review_to_drift_run(spark, scratch).collect()
     assert first <= len(whole) and whole == runs.review_to_drift_run(spark, sf001).collect()
     assert not spark.sparkContext._jsc.getPersistentRDDs()
+
+
+def test_summary_file_keeps_line_breaks(spark, scratch):
+    df = spark.createDataFrame([("a\nb", "service", "stable", 0.0, None, 0.0)], schemas.PERFORMANCE_SUMMARY)
+    tables.write_summary_csv(df, f"{scratch}/summary")
+    assert tables.read_summary_csv(spark, f"{scratch}/summary").collect() == df.collect()
+
+
+def test_reports_read_stored_outputs(spark, sf001, scratch):
+    runs.run_all(spark, sf001, scratch)
+    summary, stored = f"{scratch}/hotel_performance_summary", f"{scratch}/recommendations"
+    counts = drift_stage.trend_direction_counts(spark, "", summary_path=summary)
+    assert counts.agg(F.sum("pairs")).first()[0] == tables.read_summary_csv(spark, summary).count()
+    assert drift_stage.steepest_declines(spark, "", 3, summary_path=summary).count() == 3
+    one = tables.read_recommendations_json(spark, stored).first()
+    found = recommend_stage.profile_lookup(spark, "", one.profile_id, stored).collect()
+    assert [(r.rank, r.hotel_id) for r in found] == [(h.rank, h.hotel_id) for h in one.top_hotels]
+    assert recommend_stage.compare_profiles(spark, "", [one.profile_id], stored).count() == min(3, len(found))
+    with pytest.raises(tables.MissingInput):
+        runs.run_report(spark, tables.reviews(spark, sf001), f"{scratch}/absent")
+
+
+def test_trial_run(spark, sf001, scratch):
+    runs.run_review_stage(spark, tables.reviews(spark, sf001), f"{scratch}/trial", first_n=20)
+    trial = tables.read_monthly_csv(spark, f"{scratch}/trial")
+    assert 0 < trial.agg(F.max("review_count")).first()[0] <= 20
