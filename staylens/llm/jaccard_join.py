@@ -6,11 +6,12 @@ of each (its prefix) under any common order; the order used here puts rare ones
 so that most documents have nothing but unique n-grams there and need no comparison.
 
 1. Documents with equal sets become one class, named by its smallest id.
-2. Document frequencies decide the order. Small sets count all their n-grams. Large sets
-   count a quarter of all n-grams, which come first in their order and mostly fill the
-   prefix; where they don't, the set adds the others. Sizes of linked sets differ by a
-   fifth at most, so with both ways used between ``SMALL_ONLY`` and ``SMALL`` n-grams,
-   any two such sets have one in common.
+2. A sketch of at most ``MAX_CELLS`` cells decides the order. A cell counts the documents
+   of all n-grams that hash to it, so it never counts too low: an n-gram counted once is
+   in no other document and is left out before anything is shuffled. Any order that is the
+   same for all documents gives exact results, so the sketch need not be. Where the corpus
+   outgrows it, unique n-grams are no longer recognised and whole prefixes, a fifth of all
+   n-grams, are compared; common phrases still come last.
 3. Each prefix n-gram has a leader, the smallest class that holds it. A class is first
    compared with the leader it meets most often. Only classes which that leaves in
    different components are then compared with each other, after length, positional and
@@ -32,7 +33,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.llm import words
@@ -41,9 +42,11 @@ from staylens.sources.scratch import written
 
 N_GRAM = 5
 PERCENT = 80
-SMALL_ONLY, SMALL = 120, 150
 PARITY_BITS = 1024
-_COUNTED = np.uint64(62)  # n-grams whose hash has no higher bit set come first in the order
+MAX_CELLS = 1 << 27  # half a byte each when sent to the tasks
+SLICES = 64
+#: number of documents (up to 255) to one of 16 levels: exact up to 7, then coarser
+LEVELS = np.array([n if n < 8 else min(15, int(8 + np.log(n / 8) / np.log(1.6))) for n in range(256)], np.uint8)
 
 
 def n_gram_sets(block: words.Block) -> tuple[np.ndarray, np.ndarray]:
@@ -82,27 +85,88 @@ def _prefix(n: np.ndarray) -> np.ndarray:
     return n - (PERCENT * n + 99) // 100 + 1
 
 
-def _lists(grams: np.ndarray, edges: np.ndarray, sent: np.ndarray) -> pa.ListArray:
-    """The first ``sent`` n-grams of each document."""
-    keep = np.arange(len(grams)) < np.repeat(edges[:-1] + sent, np.diff(edges))
-    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sent)]).astype(np.int32)),
-                                    pa.array(grams[keep].view(np.int64)))
-
-
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in words.blocks(batch.column("text"), words.LOWER):
             grams, edges = n_gram_sets(block)
             n = np.diff(edges)
-            first = np.concatenate([[0], np.cumsum(grams >> _COUNTED == 0)])
-            counted = first[edges[1:]] - first[edges[:-1]]
-            # sets are sorted, so the counted n-grams lead each of them
-            sent = np.where(n <= SMALL_ONLY, 0, np.where(counted >= _prefix(n), counted, n))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id").slice(block.first, len(n)), pa.array(n), pa.array(counted),
-                 pa.array(_sums(words.mix(grams), edges)), pa.array(_sums(words.mix(~grams), edges)),
-                 _parities(grams, edges), _lists(grams, edges, sent), _lists(~grams, edges, np.where(n <= SMALL, n, 0))],
-                names=["id", "n", "counted", "set_a", "set_b", "parities", "grams", "small_grams"])
+                [batch.column("id").slice(block.first, len(n)), pa.array(n), pa.array(_sums(words.mix(grams), edges)),
+                 pa.array(_sums(words.mix(~grams), edges)), _parities(grams, edges)],
+                names=["id", "n", "set_a", "set_b", "parities"])
+
+
+def _cells(grams: np.ndarray, n_cells: int) -> np.ndarray:
+    return (grams >> np.uint64(65 - n_cells.bit_length())).astype(np.int64)
+
+
+def _sketch(texts: DataFrame, n_cells: int) -> np.ndarray:
+    """Levels of all cells, two to a byte. Every task counts on its own; slices of the counts
+    are added up one after the other, so that a task holds one slice at a time."""
+    width = n_cells // SLICES
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(n_cells, np.uint8)
+        for batch in batches:
+            for block in words.blocks(batch.column("text"), words.LOWER):
+                cells, times = np.unique(_cells(n_gram_sets(block)[0], n_cells), return_counts=True)
+                counts[cells] = np.minimum(counts[cells] + times, 255)
+        for i, part in enumerate(counts.reshape(SLICES, width)):
+            if part.any():
+                yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([pa.compress(part, "zstd", asbytes=True)])],
+                                                 names=["slice", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def packed(number: int, total: np.ndarray) -> pa.RecordBatch:
+            levels = LEVELS[total]
+            return pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([(levels[::2] | levels[1::2] << 4).tobytes()])],
+                                              names=["slice", "levels"])
+        number, total = None, None
+        for batch in batches:
+            for i, counts in zip(batch.column("slice").to_pylist(), batch.column("counts"), strict=True):
+                if i != number:
+                    if number is not None:
+                        yield packed(number, total)
+                    number, total = i, np.zeros(width, np.int64)
+                total = np.minimum(total + np.frombuffer(pa.decompress(counts.as_py(), width, "zstd"), np.uint8), 255)
+        if number is not None:
+            yield packed(number, total)
+
+    sums = (texts.select("text").mapInArrow(count, "slice int, counts binary").repartition(SLICES, "slice")
+            .sortWithinPartitions("slice").mapInArrow(add, "slice int, levels binary"))
+    out = np.zeros((SLICES, width // 2), np.uint8)
+    for r in sums.collect():
+        out[r["slice"]] = np.frombuffer(r["levels"], np.uint8)
+    return out.ravel()
+
+
+def _shared_prefixes(texts: DataFrame, kind: str, n_cells: int) -> DataFrame:
+    """id and n of every document whose prefix may share n-grams with others, with these
+    ``grams`` and the place ``at`` of the first of them in the document's order (rare first)."""
+    shared = texts.sparkSession.sparkContext.broadcast(_sketch(texts, n_cells))
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sketch = shared.value
+        for batch in batches:
+            for block in words.blocks(batch.column("text"), words.LOWER):
+                grams, edges = n_gram_sets(block)
+                n, of, cells = np.diff(edges), np.repeat(np.arange(len(edges) - 1), np.diff(edges)), _cells(grams, n_cells)
+                level = sketch[cells >> 1] >> (cells & 1).astype(np.uint8) * np.uint8(4) & np.uint8(15)
+                unique = np.bincount(of[level < 2], minlength=len(n))
+                left = np.maximum(_prefix(n) - unique, 0) * (n > 0)
+                rest = (level > 1) & (left > 0)[of]
+                grams, of = grams[rest], of[rest]
+                order = np.argsort(of * 16 + level[rest], kind="stable")  # n-grams of a document are sorted already
+                grams, of = grams[order], of[order]
+                starts = np.searchsorted(of, np.arange(len(n)))
+                sent = np.arange(len(of)) - starts[of] < left[of]
+                found = np.flatnonzero(left)
+                lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(left[found])]).astype(np.int32)),
+                                                 pa.array(grams[sent].view(np.int64)))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id").slice(block.first, len(n)).take(pa.array(found)), pa.array(n[found]), pa.array(unique[found]), lists],
+                    names=["id", "n", "at", "grams"])
+    return texts.mapInArrow(rows, f"id {kind}, n long, at long, grams array<long>")
 
 
 def _similar(a: np.ndarray, b: np.ndarray) -> bool:
@@ -133,31 +197,6 @@ def _verify(pairs: DataFrame, texts: DataFrame, kind: str) -> DataFrame:
             .select("a", "b", "text_a", "text_b").mapInArrow(rows, f"a {kind}, b {kind}"))
 
 
-def _prefixes(signatures: DataFrame) -> DataFrame:
-    """Prefix n-grams found in other documents too: id, n, gram and its position ``at``
-    in the document's order (rare first)."""
-    # complemented in ``small_grams``, so that the two ways don't meet
-    ways = (signatures.select("id", "n", "counted", F.lit(False).alias("small"), "grams")
-            .union(signatures.select("id", "n", "n", F.lit(True), "small_grams")))
-    sizes = ways.select("id", "small", "n", "counted", F.size("grams").alias("sent"))
-    grams = ways.select("id", "small", F.explode("grams").alias("gram"))
-    shared = grams.groupBy("gram").agg(F.count("*").alias("n_docs")).where("n_docs > 1")
-    leads = F.col("small") | F.col("gram").between(0, (1 << 62) - 1)
-    found = F.struct("n_docs", "gram")
-    own = (grams.join(shared, "gram").groupBy("id", "small")
-           .agg(F.array_sort(F.collect_list(F.when(leads, found))).alias("first"),
-                F.array_sort(F.collect_list(F.when(~leads, found))).alias("second"))
-           .join(sizes, ["id", "small"])
-           .withColumn("prefix", F.expr(f"n - ({PERCENT} * n + 99) div 100 + 1")))
-
-    def placed(found: str, before: Column) -> Column:
-        """Shared n-grams come after the ``before`` unique ones of their part."""
-        return F.filter(F.transform(found, lambda g, i: F.struct(g.gram.alias("gram"), (before + i).alias("at"))),
-                        lambda g: g.at < F.col("prefix"))
-    return own.select("id", "n", "small", F.inline(F.concat(
-        placed("first", F.col("counted") - F.size("first")), placed("second", F.col("sent") - F.size("second")))))
-
-
 def _apart(prefixes: DataFrame, parities: DataFrame) -> DataFrame:
     """Pairs (a, b) from different components that pass the length, positional and suffix
     filters, once for each n-gram that their prefixes share."""
@@ -166,7 +205,6 @@ def _apart(prefixes: DataFrame, parities: DataFrame) -> DataFrame:
     differ = " + ".join(f"bit_count(x.parities[{i}] ^ y.parities[{i}])" for i in range(PARITY_BITS // 64))
     return sides.alias("x").join(sides.alias("y"), F.expr(
         f"x.gram = y.gram AND x.id < y.id AND x.component <> y.component"
-        f" AND (x.small OR greatest(x.n, y.n) > {SMALL})"  # the order of small sets tells more
         f" AND 100 * least(x.n, y.n) >= {PERCENT} * greatest(x.n, y.n)"
         f" AND {100 + PERCENT} * least(x.n - x.at, y.n - y.at) >= {PERCENT} * (x.n + y.n)"
         f" AND {100 + PERCENT} * ({differ}) <= {100 - PERCENT} * (x.n + y.n)")).select(
@@ -178,14 +216,16 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ``component_id``, the smallest id reachable by links, itself included."""
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    signatures = written(texts.mapInArrow(
-        _signatures, f"id {kind}, n long, counted long, set_a long, set_b long, parities array<long>, grams array<long>,"
-                     " small_grams array<long>"), "signatures")
+    signatures = written(texts.mapInArrow(_signatures, f"id {kind}, n long, set_a long, set_b long, parities array<long>"), "signatures")
 
     full = signatures.where("n > 0 AND id IS NOT NULL")
     classes = full.groupBy("set_a", "set_b").agg(F.min("id").alias("class"))
     copies = written(full.select("id", "set_a", "set_b").join(classes, ["set_a", "set_b"]).where("id <> class").select("id", "class").distinct(), "copies")
-    prefixes = written(_prefixes(full.dropDuplicates(["id"]).join(copies, "id", "left_anti")), "prefixes")
+    total = full.agg(F.sum("n")).first()[0] or 0
+    n_cells = min(MAX_CELLS, max(2 * SLICES, 1 << int(total).bit_length()))
+    once = _shared_prefixes(texts.where("id IS NOT NULL"), kind, n_cells).join(copies, "id", "left_anti").dropDuplicates(["id"])
+    prefixes = written(once.select("id", "n", F.posexplode("grams").alias("place", "gram"), "at")
+                       .select("id", "n", "gram", (F.col("at") + F.col("place")).alias("at")), "prefixes")
 
     # sizes within one band are similar enough to link
     band = F.floor(F.log("n") / F.log(F.lit(100 / PERCENT)) + 1e-9)
