@@ -4,8 +4,12 @@ A document passes when every ratio of ``RULES`` lies within its bounds. The thre
 follow published web-corpus filters. Everything is built-in expressions, so the rules
 run in the scan's own stage without a shuffle.
 
-Defined results: a null text has no words and fails; rows are judged one by one, so
-repeated rows get equal verdicts; extra columns are ignored by ``measure`` and kept by
+A rule counts only where it can tell something: stop words in the languages of
+``STOP_WORDS``, word lengths in scripts that put spaces between words.
+
+Defined results: a null text has no words and fails; a null or unlisted language, or a
+table without a language column, leaves the stop-word rule out; rows are judged one by one,
+so repeated rows get equal verdicts; extra columns are ignored by ``measure`` and kept by
 ``passing``.
 """
 
@@ -23,11 +27,15 @@ REPEAT_WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 
-# frequent function words of English, German, French and Spanish
-STOP_WORDS = ("the of and to in a is that it for was on are as with be by this from or "
-              "der die das und den von zu mit sich auf für ist ein eine nicht "
-              "le la les des et en un une que est du dans pour pas "
-              "el los las y se del por con una su para es lo").split()
+# frequent function words by language; a text may use those of any language here
+STOP_WORDS = {
+    "en": "the of and to in a is that it for was on are as with be by this from or",
+    "de": "der die das und den von zu mit sich auf für ist ein eine nicht",
+    "fr": "le la les des et en un une que est du dans pour pas",
+    "es": "el los las y se del por con una su para es lo",
+}
+# letters of scripts without spaces between words
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]"
 
 
 @dataclass(frozen=True)
@@ -40,11 +48,10 @@ class Rule:
 
 
 RULES = (
-    Rule("word_chars", "n_words", 2, 20),
+    Rule("word_chars", "n_spaced_words", 2, 20),
     Rule("n_symbols", "n_words", 0, 0.1),
     Rule("n_dup_lines", "n_lines", 0, 0.3),
-    # texts of under 50 words may lack stop words by chance
-    Rule("n_stop_words", "n_long_text_words", 0.02, 1),
+    Rule("n_stop_words", "n_listed_words", 0.02, 1),
 )
 
 
@@ -62,9 +69,13 @@ def _repeated_words(tokens: Column) -> Column:
         F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0)).otherwise(covered(hashes)))
 
 
-def measures(text: Column, stop_words: list[str] = STOP_WORDS) -> Column:
-    """Struct of the counts that the rules use."""
+def measures(text: Column, lang: Column, stop_words: dict[str, str] = STOP_WORDS) -> Column:
+    """Struct of the counts that the rules use. ``n_spaced_words`` is 0 where most letters
+    are of a script without spaces, ``n_listed_words`` where the language has no stop words
+    here or a text of under 50 words may lack them by chance: a ratio to 0 passes."""
     text = F.coalesce(text, F.lit(""))
+    listed = F.coalesce(F.lower(F.substring(lang, 1, 2)).isin(*stop_words), F.lit(False))
+    common = " ".join(stop_words.values()).split()
 
     def counts(tokens: Column, lines: Column) -> Column:
         n_words = F.size(tokens)
@@ -75,8 +86,10 @@ def measures(text: Column, stop_words: list[str] = STOP_WORDS) -> Column:
             (F.size(lines) - F.size(F.array_distinct(lines))).alias("n_dup_lines"),
             F.size(lines).alias("n_lines"),
             _repeated_words(tokens).alias("n_repeat_words"),
-            F.size(F.filter(tokens, lambda w: w.isin(stop_words))).alias("n_stop_words"),
-            F.when(n_words >= 50, n_words).otherwise(0).alias("n_long_text_words"))
+            F.size(F.filter(tokens, lambda w: w.isin(common))).alias("n_stop_words"),
+            F.when((F.length(text) > 20 * n_words) & (2 * F.regexp_count(text, F.lit(UNSPACED)) > F.length(text)), 0)
+            .otherwise(n_words).alias("n_spaced_words"),
+            F.when(listed & (n_words >= 50), n_words).otherwise(0).alias("n_listed_words"))
     return let(words(text), lambda tokens: let(
         F.filter(F.split(text, "\n"), has_word), lambda lines: counts(tokens, lines)))
 
@@ -90,16 +103,20 @@ def _verdict(m: Column, rules: tuple[Rule, ...]) -> tuple[Column, Column]:
     return failed, kept
 
 
-def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+def _lang(docs: DataFrame, lang_col: str) -> Column:
+    return F.col(lang_col) if lang_col in docs.columns else F.lit(None).cast("string")
+
+
+def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
             rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Every row's id, its counts, ``base_failed`` (too short or repetitive) and ``kept``."""
-    found = docs.select(F.col(id_col).alias("id"), measures(F.col(text_col)).alias("m"))
+    found = docs.select(F.col(id_col).alias("id"), measures(F.col(text_col), _lang(docs, lang_col)).alias("m"))
     failed, kept = _verdict(F.col("m"), rules)
     columns = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_stop_words")
     return found.select(F.col("id").alias(id_col), *(F.col(f"m.{c}").cast("long").alias(c) for c in columns),
                         failed.alias("base_failed"), kept.alias("kept"))
 
 
-def passing(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
+def passing(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The rows of ``docs`` that pass, unchanged."""
-    return docs.where(let(measures(F.col(text_col)), lambda m: _verdict(m, rules)[1]))
+    return docs.where(let(measures(F.col(text_col), _lang(docs, lang_col)), lambda m: _verdict(m, rules)[1]))

@@ -108,6 +108,35 @@ def test_quality(texts, empty):
     assert quality.passing(df).columns == df.columns and quality.passing(empty).count() == 0
 
 
+def test_quality_of_many_languages(spark):
+    """Ordinary sentences in languages without a stop-word list, made up for the test."""
+    ordinary = {
+        "ru": "Вчера утром мы поехали на рынок и купили свежий хлеб, молоко и немного яблок для пирога.",
+        "pl": "Wczoraj rano pojechaliśmy na targ i kupiliśmy świeży chleb, mleko oraz kilka jabłek na ciasto.",
+        "el": "Χθες το πρωί πήγαμε στην αγορά και αγοράσαμε φρέσκο ψωμί, γάλα και λίγα μήλα για την πίτα.",
+        "ar": "ذهبنا صباح أمس إلى السوق واشترينا خبزا طازجا وحليبا وبعض التفاح من أجل الفطيرة التي نحبها.",
+        "hi": "कल सुबह हम बाज़ार गए और हमने ताज़ी रोटी, दूध और पाई के लिए कुछ सेब खरीदे।",
+        "tr": "Dün sabah pazara gittik ve taze ekmek, süt ile turta için birkaç elma aldık.",
+        "ja": "昨日の朝、私たちは市場へ行って、焼きたてのパンと牛乳、それからパイに使うりんごをいくつか買いました。",
+        "th": "เมื่อวานตอนเช้าเราไปตลาดและซื้อขนมปังสด นม และแอปเปิลสำหรับทำพาย",
+    }
+    rng, rows = random.Random(4), []
+    for i, (lang, text) in enumerate(ordinary.items()):
+        words = text.split()
+        if len(words) > 5:  # the same words in other orders, 60 or more
+            lines = [" ".join(rng.sample(words, len(words))) for _ in range(6)]
+        else:
+            lines = ["".join(rng.sample(text, len(text))) for _ in range(12)]
+        rows.append((i, lang, "\n".join(lines)))
+    keywords = " ".join(f"cheap{i} shoes{i}" for i in range(40))
+    rows += [(100, "en", keywords), (101, "xx", keywords), (102, None, keywords), (103, "en", "x" * 300 + " word" * 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    found = {r.doc_id: r for r in quality.measure(docs).collect()}
+    assert [lang for i, lang in enumerate(ordinary) if not found[i].kept] == []
+    assert not found[100].kept and found[101].kept and found[102].kept and not found[103].kept
+    assert quality.measure(docs.drop("lang")).where("kept").count() == quality.passing(docs.drop("lang")).count()
+
+
 def test_personal_data(spark, empty):
     # invented addresses and numbers
     rows = [(1, "write to a@b.c_x@d.e or 10.0.0.256 and 1.2.3.4.5, card 4111-1111 1111-1111 +1 (555) 010-9999"), (2, None),
