@@ -43,7 +43,7 @@ from staylens.sources.scratch import written
 N_GRAM = 5
 PERCENT = 80
 PARITY_BITS = 1024
-MAX_CELLS = 1 << 27  # half a byte each when sent to the tasks
+MAX_CELLS = 1 << 26  # half a byte each when sent to the tasks
 SLICES = 64
 #: number of documents (up to 255) to one of 16 levels: exact up to 7, then coarser
 LEVELS = np.array([n if n < 8 else min(15, int(8 + np.log(n / 8) / np.log(1.6))) for n in range(256)], np.uint8)
@@ -119,8 +119,8 @@ def _sketch(texts: DataFrame, n_cells: int) -> np.ndarray:
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def packed(number: int, total: np.ndarray) -> pa.RecordBatch:
             levels = LEVELS[total]
-            return pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([(levels[::2] | levels[1::2] << 4).tobytes()])],
-                                              names=["slice", "levels"])
+            pairs = pa.compress(levels[::2] | levels[1::2] << 4, "zstd", asbytes=True)
+            return pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([pairs])], names=["slice", "levels"])
         number, total = None, None
         for batch in batches:
             for i, counts in zip(batch.column("slice").to_pylist(), batch.column("counts"), strict=True):
@@ -135,8 +135,8 @@ def _sketch(texts: DataFrame, n_cells: int) -> np.ndarray:
     sums = (texts.select("text").mapInArrow(count, "slice int, counts binary").repartition(SLICES, "slice")
             .sortWithinPartitions("slice").mapInArrow(add, "slice int, levels binary"))
     out = np.zeros((SLICES, width // 2), np.uint8)
-    for r in sums.collect():
-        out[r["slice"]] = np.frombuffer(r["levels"], np.uint8)
+    for r in sums.toLocalIterator():
+        out[r["slice"]] = np.frombuffer(pa.decompress(r["levels"], width // 2, "zstd"), np.uint8)
     return out.ravel()
 
 
