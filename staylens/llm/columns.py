@@ -1,12 +1,13 @@
-"""Column expressions shared by the text operators."""
+"""Column expressions and joins shared by the text operators."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_IDS = 4_000_000  # about 64 MB
 NOT_WORD = r"[\x20\x09-\x0D]+"
 
 
@@ -29,3 +30,9 @@ def window_hashes(items: Column, k: int) -> Column:
     return let(items, lambda a: F.when(F.size(a) >= k, F.transform(
         F.sequence(F.lit(0), F.size(a) - k), lambda i: F.xxhash64(*(F.get(a, i + j) for j in range(k)))))
         .otherwise(F.array().cast("array<bigint>")))
+
+
+def few_ids(ids: DataFrame) -> DataFrame:
+    """A written table of ids as the small side of a join: sent to every task if it has at
+    most ``BROADCAST_IDS`` rows, so that the texts on the other side need no shuffle."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids

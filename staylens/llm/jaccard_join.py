@@ -37,6 +37,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.llm import words
+from staylens.llm.columns import few_ids
 from staylens.llm.components import components
 from staylens.sources.scratch import written
 
@@ -190,8 +191,8 @@ def _verify(pairs: DataFrame, texts: DataFrame, kind: str) -> DataFrame:
             same = [_similar(a, b) for a, b in zip(sets(batch.column("text_a")), sets(batch.column("text_b")), strict=True)]
             yield batch.select(["a", "b"]).filter(pa.array(same, pa.bool_()))
 
-    named = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    involved = texts.join(named, "id", "left_semi").dropDuplicates(["id"])
+    named = written(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "pair-ids")
+    involved = texts.join(few_ids(named), "id", "left_semi").dropDuplicates(["id"])
     return (pairs.join(involved.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
             .join(involved.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
             .select("a", "b", "text_a", "text_b").mapInArrow(rows, f"a {kind}, b {kind}"))
@@ -252,4 +253,4 @@ def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     through others."""
     found = link_documents(docs, id_col, text_col)
     later = written(found.where(F.col(id_col) > F.col("component_id")).select(F.col(id_col).alias("_later")).distinct(), "later")
-    return docs.join(later, docs[id_col] == later["_later"], "left_anti")
+    return docs.join(few_ids(later), docs[id_col] == later["_later"], "left_anti")
