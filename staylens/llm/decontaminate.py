@@ -6,23 +6,28 @@ punctuation. Windows of ``WINDOW`` template words are joined by hash. An item is
 where at least ``min_coverage`` of its windows line up with one place of a document,
 and the values in its slots are consistent: each value of the item always stands for the
 same value of the document. Windows belong to one place when they are at most ``SHIFT``
-words off it, which allows for words put in or left out. Where only slots line up, such as
-a row of numbers, the values must be the item's own.
+words off it, which allows for words put in or left out. A window of nothing but slots, such as
+a row of numbers, stands for its own values, so tables of numbers match only each other's
+copies. Items of fewer than ``WINDOW`` words are one window, matched word for word.
 
-Defined results: null texts match nothing; items of fewer than ``WINDOW`` words are too
+Defined results: null texts match nothing; items of fewer than ``SHORTEST`` words are too
 short to tell from chance and match nothing; repeated items and documents are reported
 once; extra columns are ignored by ``leaks`` and kept by ``without_leaks``.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylens.llm.columns import let, window_hashes, words
+from staylens.llm.columns import few_ids, let, window_hashes, words
 from staylens.sources.scratch import written
 
 WINDOW = 8
+SHORTEST = 4
 SHIFT = 8
 UNITS = ("mm|cm|m|km|in|ft|yd|mi|miles?|inch(?:es)?|feet|met(?:er|re)s?|mg|g|kg|lbs?|oz|grams?|pounds?|ml|l|lit(?:er|re)s?|"
          "gallons?|s|sec|min|h|hrs?|seconds?|minutes?|hours?|days?|weeks?|months?|years?|usd|eur|dollars?|euros?|cents?|"
@@ -30,13 +35,38 @@ UNITS = ("mm|cm|m|km|in|ft|yd|mi|miles?|inch(?:es)?|feet|met(?:er|re)s?|mg|g|kg|
 NUMBER, NAME, UNIT = SLOTS = "<number>", "<name>", "<unit>"
 
 
+_AFTER_WORD = r"(?<=[^\s\p{P}])[.,;:!?\"')\]}*_]++(?!\S)"
+
+
+def plain(text: Column) -> Column:
+    """Words in lower case without the punctuation after them. A word of nothing but
+    punctuation stays a word, so that positions agree with those of ``text``."""
+    return words(F.regexp_replace(F.lower(text), _AFTER_WORD, ""))
+
+
 def template(text: Column) -> Column:
     """Template words, one for each word of ``text``."""
     text = F.regexp_replace(text, rf"(?<=[0-9][\x20])(?:{UNITS})(?![\p{{L}}\p{{N}}])", UNIT)
     text = F.regexp_replace(text, r"(?<=[\p{Ll},][\x20])\p{Lu}\S*+", NAME)
     text = F.regexp_replace(text, r"(?<!\S)[^\s0-9]*+[0-9]\S*+", NUMBER)
-    # a word of nothing but punctuation stays a word, so that positions agree
-    return words(F.regexp_replace(F.lower(text), r"(?<=[^\s\p{P}])[.,;:!?\"')\]}*_]++(?!\S)", ""))
+    return plain(text)
+
+
+def windows(text: Column, short: list[int]) -> Column:
+    """Array of (at, window): hashes of all ``WINDOW`` consecutive template words, and of all
+    runs of plain words of the lengths ``short``."""
+    def templates(own: Column, typed: Column) -> Column:
+        def window(i: Column) -> Column:
+            typed_words = [F.get(typed, i + j) for j in range(WINDOW)]
+            only_slots = reduce(and_, (word.isin(*SLOTS) for word in typed_words))
+            return F.when(only_slots, F.xxhash64(F.lit(0), *(F.get(own, i + j) for j in range(WINDOW)))).otherwise(F.xxhash64(*typed_words))
+        return F.when(F.size(typed) >= WINDOW, F.transform(F.sequence(F.lit(0), F.size(typed) - WINDOW), window)).otherwise(
+            F.array().cast("array<bigint>"))
+
+    def placed(hashes: Column) -> Column:
+        return F.transform(hashes, lambda h, i: F.struct(i.alias("at"), h.alias("window")))
+    return let(plain(text), lambda own: F.concat(
+        placed(let(template(text), lambda typed: templates(own, typed))), *(placed(window_hashes(own, k)) for k in short)))
 
 
 def _judged(place: Column, doc: Column, item: Column) -> Column:
@@ -65,12 +95,15 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     items = written(benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("item_text"))
                     .where("item_text IS NOT NULL").distinct(), "items")
-    index = written(items.select("item", F.posexplode(window_hashes(template(F.col("item_text")), WINDOW)))
-                    .select("item", F.col("pos").alias("item_at"), F.col("col").alias("window")), "item-windows")
+    n_words = F.size(words(F.col("item_text")))
+    short = sorted(r[0] for r in items.select(n_words).where(n_words.between(SHORTEST, WINDOW - 1)).distinct().collect())
+    index = written(reduce(DataFrame.union, [
+        items.where(n_words >= WINDOW).select("item", F.inline(windows(F.col("item_text"), []))),
+        *(items.where(n_words == k).select("item", F.inline(windows(F.col("item_text"), [k]))) for k in short)])
+        .withColumnRenamed("at", "item_at"), "item-windows")
     size = index.groupBy("item").agg(F.count("*").alias("n_windows"))
 
-    windows = texts.select("id", F.posexplode(window_hashes(template(F.col("text")), WINDOW)).alias("at", "window"))
-    offsets = (windows.join(index, "window").groupBy("id", "item", (F.col("at") - F.col("item_at")).alias("offset"))
+    offsets = (texts.select("id", F.inline(windows(F.col("text"), short))).join(index, "window").groupBy("id", "item", (F.col("at") - F.col("item_at")).alias("offset"))
                .agg(F.collect_set("item_at").alias("own")))
     near = Window.partitionBy("id", "item").orderBy("offset").rangeBetween(-SHIFT, SHIFT)
     hits = F.transform("own", lambda i: F.struct(i.alias("item_at"), F.col("offset").alias("offset")))
@@ -78,7 +111,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
     n_found = F.least(F.size(F.array_distinct("hits.item_at")),
                       F.size(F.array_distinct(F.transform("hits", lambda h: h.item_at + h.offset))))
     places = (offsets.withColumn("hits", F.flatten(F.collect_list(hits).over(near))).withColumn("n_found", n_found)
-              .join(F.broadcast(size), "item").where(F.col("n_found") >= min_coverage * F.col("n_windows"))
+              .join(size, "item").where(F.col("n_found") >= min_coverage * F.col("n_windows"))
               .select("id", "item", F.struct((F.col("n_found") / F.col("n_windows")).alias("coverage"), F.size("own").alias("n_own"),
                                              "offset", "hits").alias("place")))
     found = written(places.groupBy("id", "item").agg(F.collect_list("place").alias("places")), "leaks")
@@ -98,4 +131,4 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
 def without_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """The rows of ``docs`` in which no benchmark item was found."""
     found = written(leaks(docs, benchmark, id_col, **options).select(F.col(id_col).alias("_leak")).distinct(), "leak-ids")
-    return docs.join(found, docs[id_col] == found["_leak"], "left_anti")
+    return docs.join(few_ids(found), docs[id_col] == found["_leak"], "left_anti")

@@ -4,6 +4,7 @@ texts, ties, repeated rows, empty tables and clashing column names."""
 import collections
 import random
 import re
+import time
 
 import pytest
 import tiktoken
@@ -199,6 +200,25 @@ def test_leaks_after_a_variant_of_the_item(spark):
     assert [(r.doc_id, r.coverage, r.first_word, r.changed) for r in found.collect()] == [(1, 1.0, 42, False)]
 
 
+def test_leaks_of_short_items(spark):
+    docs = [(1, "He asked: who wrote Hamlet, then? Nobody knew."), (2, "who wrote the letter then"), (3, "Who wrote 'Macbeth' then"),
+            (4, "what is the capital of Peru today"), (5, None)]
+    items = [(7, "Who wrote Hamlet then?"), (8, "What is the capital of Peru?"), (9, "Who wrote")]
+    found = decontaminate.leaks(spark.createDataFrame(docs, TEXT), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.first_word, r.coverage) for r in found.collect()} == {(1, 7, 2, 1.0), (4, 8, 0, 1.0)}
+
+
+def test_tables_of_numbers_are_compared_by_value(spark):
+    rng = random.Random(8)
+    docs = [(i, " ".join(str(rng.randrange(1000)) for _ in range(10_000))) for i in range(100)]
+    series = [(i, "continue the series " + " ".join(str(i + k * k) for k in range(12))) for i in range(200)]
+    docs.append((200, f"table {series[5][1]} 144"))
+    started = time.monotonic()
+    found = decontaminate.leaks(spark.createDataFrame(docs, TEXT).repartition(8), spark.createDataFrame(series, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(200, 5)}
+    assert time.monotonic() - started < 60
+
+
 def test_site_lines(spark, empty):
     rows = [(i, "a", f"menu\nbody {i}\n\nmenu") for i in range(9)] + [(10, "a", None), (11, None, "menu"), (12, "b", "menu\nx")]
     pages = spark.createDataFrame(rows, "doc_id long, source string, text string")
