@@ -37,23 +37,50 @@ PATTERNS = {
 }
 NEEDED = {"email": "@", "phone": "+"}  # a text without this character has no match
 CONTEXT_CHARS = 80
+BLOCK, PIECE = 256, 4096
 SPAN = "array<struct<start:int,end:int,value:string>>"
 
 
+def _sums_before(widths: Column) -> Column:
+    """For each element the sum of all before it. An array grows by copying, so sums are
+    taken within blocks of ``BLOCK`` elements, and then over the blocks."""
+    def scan(values: Column, first: Column) -> Column:
+        start = F.struct(first.cast("int").alias("at"), F.array().cast("array<int>").alias("sums"))
+        return F.aggregate(values, start, lambda done, width: F.struct(
+            (done.at + width).alias("at"), F.concat(done.sums, F.array(done.at)).alias("sums"))).sums
+
+    blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(widths) - 1) / BLOCK).cast("int")),
+                         lambda b: F.slice(widths, b * BLOCK + 1, BLOCK))
+    return let(blocks, lambda parts: let(
+        scan(F.transform(parts, lambda part: F.aggregate(part, F.lit(0), lambda total, width: total + width)), F.lit(0)),
+        lambda firsts: F.flatten(F.transform(parts, lambda part, b: scan(part, F.get(firsts, b))))))
+
+
 def _matches(text: Column, pattern: Column) -> Column:
     """Leftmost non-overlapping matches with character positions, end exclusive."""
     def place(found: Column, between: Column) -> Column:
-        lengths = F.transform(found, lambda v, i: F.struct(F.length(F.get(between, i)).alias("gap"), v.alias("value")))
-        start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
-        return F.aggregate(lengths, start, lambda done, m: F.struct(
-            (done.at + m.gap + F.length(m.value)).alias("at"),
-            F.concat(done.spans, F.array(F.struct(
-                (done.at + m.gap).alias("start"), (done.at + m.gap + F.length(m.value)).alias("end"),
-                m.value.alias("value")))).alias("spans"))).spans
+        def gap(i: Column) -> Column:
+            return F.length(F.get(between, i))
+        before = _sums_before(F.transform(found, lambda v, i: gap(i) + F.length(v)))
+        return let(before, lambda ends: F.transform(found, lambda v, i: F.struct(
+            (F.get(ends, i) + gap(i)).alias("start"), (F.get(ends, i) + gap(i) + F.length(v)).alias("end"), v.alias("value"))))
     return let(F.regexp_extract_all(text, pattern, F.lit(0)), lambda found: F.when(
         F.size(found) == 0, F.array().cast(SPAN)).otherwise(let(F.split(text, pattern), lambda between: place(found, between))))
 
 
+def _pieces(text: Column) -> Column:
+    """``text`` in pieces of ``PIECE`` characters. Cutting many parts out of them costs less
+    than out of a long text, which is read from its start each time."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+
+
+def _cut(pieces: Column, first: Column, end: Column) -> Column:
+    """Characters ``first`` to ``end`` (exclusive) of the text in ``pieces``."""
+    skipped = F.floor(first / PIECE).cast("int")
+    near = F.array_join(F.slice(pieces, skipped + 1, F.floor(end / PIECE).cast("int") - skipped + 1), "")
+    return F.substring(near, first - skipped * PIECE + 1, F.greatest(end - first, F.lit(0)))
+
+
 def _luhn(digits: Column) -> Column:
     def worth(i: Column) -> Column:
         digit = F.substring(digits, F.length(digits) - i, F.lit(1)).cast("int")
@@ -91,14 +118,14 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"(?<![\p{L}\p{N}])\p{L}{3,}+(?!\p{N})"), F.lit(0)))
 
 
-def _outside(text: Column, spans: Column) -> Column:
-    """``text`` without its spans."""
-    def pieces(ordered: Column) -> Column:
+def _outside(pieces: Column, spans: Column, length: Column) -> Column:
+    """The text in ``pieces`` without its spans."""
+    def kept(ordered: Column) -> Column:
         def end(i: Column) -> Column:
             return F.coalesce(F.get(ordered, i).end, F.lit(0))
-        return F.concat_ws(" ", F.transform(ordered, lambda s, i: F.substring(text, end(i - 1) + 1, s.start - end(i - 1))),
-                           F.substring(text, end(F.size(ordered) - 1) + 1, F.length(text)))
-    return let(F.array_sort(F.transform(spans, lambda s: F.struct(s.start.alias("start"), s.end.alias("end")))), pieces)
+        return F.concat_ws(" ", F.transform(ordered, lambda s, i: _cut(pieces, end(i - 1), s.start)),
+                           _cut(pieces, end(F.size(ordered) - 1), length))
+    return let(F.array_sort(F.transform(spans, lambda s: F.struct(s.start.alias("start"), s.end.alias("end")))), kept)
 
 
 def disclosive_terms(texts: DataFrame, naming: DataFrame, min_contexts: int = 3, min_disclosure: float = 0.5) -> DataFrame:
@@ -133,17 +160,23 @@ def find_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     disclosive terms that lie outside it."""
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
-    def around(span: Column) -> Column:
-        first = F.greatest(span.start - CONTEXT_CHARS, F.lit(0))
-        return F.concat_ws(" ", F.substring("text", first + 1, span.start - first),
-                           F.substring("text", span.end + 1, F.lit(CONTEXT_CHARS)))
+    def mention(pieces: Column, span: Column) -> Column:
+        """Digest of the surroundings, 16 characters, and the value. Distinct texts are found
+        by hash, distinct structs by comparing all with all."""
+        around = F.concat_ws(" ", _cut(pieces, F.greatest(span.start - CONTEXT_CHARS, F.lit(0)), span.start),
+                             _cut(pieces, span.end, span.end + CONTEXT_CHARS))
+        return F.concat(F.lpad(F.hex(F.xxhash64(around)), 16, "0"), span.value)
+
+    def mentions(pieces: Column) -> Column:
+        return F.transform(F.array_distinct(F.transform("spans", lambda s: mention(pieces, s))), lambda m: F.struct(
+            F.substring(m, 17, F.length(m)).alias("value"), F.substring(m, 1, 16).alias("context")))
 
+    named = F.when(F.size("spans") > 0, let(_pieces(F.col("text")), lambda pieces: F.struct(
+        _terms(_outside(pieces, F.col("spans"), F.length("text"))).alias("terms"), mentions(pieces).alias("mentions"))))
     found = written(
         texts.select("id", "text", base_spans(F.col("text")).alias("spans"))
-        .select("id", "spans", F.when(F.size("spans") > 0, F.xxhash64("text")).alias("text_key"),
-                F.when(F.size("spans") > 0, _terms(_outside(F.col("text"), F.col("spans")))).alias("terms"),
-                F.array_distinct(F.transform("spans", lambda s: F.struct(
-                    s.value.alias("value"), F.xxhash64(around(s)).alias("context")))).alias("mentions")), "spans")
+        .select("id", "spans", F.when(F.size("spans") > 0, F.xxhash64("text")).alias("text_key"), named.alias("named"))
+        .select("id", "spans", "text_key", "named.terms", "named.mentions"), "spans")
     naming = found.where("text_key IS NOT NULL")
     telling = written(naming.select("id", "text_key", F.explode(F.array_distinct("mentions.value")).alias("value"))
                       .join(disclosive_terms(texts, naming, min_contexts, min_disclosure), "value")

@@ -156,6 +156,32 @@ def test_personal_data(spark, empty):
     assert hidden == "mail [email] now" and disclosure.find_spans(empty).count() == 0
 
 
+def slow_base_spans(text):
+    def luhn(digits):
+        return sum(d if i % 2 == 0 else 2 * d - 9 * (d > 4) for i, d in enumerate(map(int, reversed(digits)))) % 10 == 0
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: all(int(x) < 256 for x in v.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda v: 16 <= len(re.sub("[ -]", "", v)) <= 19 and luhn(re.sub("[ -]", "", v))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 8 <= len(re.sub("[^0-9]", "", v)) <= 15),
+    }
+    return [(kind, m.start(), m.end()) for kind, (pattern, valid) in kinds.items() for m in re.finditer(pattern, text) if valid(m[0])]
+
+
+def test_personal_data_against_plain_python(spark):
+    rng = random.Random(6)
+    parts = ["a.b@c.de", "x@y", "@", "10.0.0.1", "300.1.1.1", "1.2.3.4.5", "4111 1111 1111 1111", "4111111111111112", "+1 (555) 010-9999",
+             "+12", "é😀", " ", ", ", "\n", "word", "7", "-", "."]
+    rows = [(i, "".join(rng.choices(parts, k=rng.choice([3, 30, 900])))) for i in range(300)]
+    # made-up addresses, one hundred thousand in one text
+    rows.append((1000, "é " + ", ".join(f"10.{i >> 16}.{i >> 8 & 255}.{i & 255}" for i in range(100_000))))
+    started = time.monotonic()
+    found = disclosure.find_spans(spark.createDataFrame(rows, TEXT).repartition(8)).collect()
+    assert time.monotonic() - started < 60
+    for r in found:
+        assert [(s.kind, s.start, s.end) for s in r.spans if s.kind != disclosure.TERM] == slow_base_spans(dict(rows)[r.doc_id])
+
+
 def test_terms_are_counted_over_different_texts(spark):
     # invented names and addresses; one text has many copies, one name is far from its address
     filler = " ".join(["plain words without a meaning"] * 6)
