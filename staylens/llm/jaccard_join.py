@@ -33,6 +33,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -141,11 +142,9 @@ def _sketch(texts: DataFrame, n_cells: int) -> np.ndarray:
     return out.ravel()
 
 
-def _shared_prefixes(texts: DataFrame, kind: str, n_cells: int) -> DataFrame:
+def _shared_prefixes(texts: DataFrame, kind: str, n_cells: int, shared: Broadcast) -> DataFrame:
     """id and n of every document whose prefix may share n-grams with others, with these
     ``grams`` and the place ``at`` of the first of them in the document's order (rare first)."""
-    shared = texts.sparkSession.sparkContext.broadcast(_sketch(texts, n_cells))
-
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketch = shared.value
         for batch in batches:
@@ -224,9 +223,11 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     copies = written(full.select("id", "set_a", "set_b").join(classes, ["set_a", "set_b"]).where("id <> class").select("id", "class").distinct(), "copies")
     total = full.agg(F.sum("n")).first()[0] or 0
     n_cells = min(MAX_CELLS, max(2 * SLICES, 1 << int(total).bit_length()))
-    once = _shared_prefixes(texts.where("id IS NOT NULL"), kind, n_cells).join(copies, "id", "left_anti").dropDuplicates(["id"])
+    sketch = docs.sparkSession.sparkContext.broadcast(_sketch(texts, n_cells))
+    once = _shared_prefixes(texts, kind, n_cells, sketch).where("id IS NOT NULL").join(copies, "id", "left_anti").dropDuplicates(["id"])
     prefixes = written(once.select("id", "n", F.posexplode("grams").alias("place", "gram"), "at")
                        .select("id", "n", "gram", (F.col("at") + F.col("place")).alias("at")), "prefixes")
+    sketch.destroy()  # or the Python workers keep it
 
     # sizes within one band are similar enough to link
     band = F.floor(F.log("n") / F.log(F.lit(100 / PERCENT)) + 1e-9)
