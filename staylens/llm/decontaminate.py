@@ -53,7 +53,7 @@ def template(text: Column) -> Column:
 
 
 def windows(text: Column, short: list[int]) -> Column:
-    """Array of (at, window): hashes of all ``WINDOW`` consecutive template words, and of all
+    """Rows (at, window): hashes of all ``WINDOW`` consecutive template words, and of all
     runs of plain words of the lengths ``short``."""
     def templates(own: Column, typed: Column) -> Column:
         def window(i: Column) -> Column:
@@ -65,8 +65,11 @@ def windows(text: Column, short: list[int]) -> Column:
 
     def placed(hashes: Column) -> Column:
         return F.transform(hashes, lambda h, i: F.struct(i.alias("at"), h.alias("window")))
-    return let(plain(text), lambda own: F.concat(
-        placed(let(template(text), lambda typed: templates(own, typed))), *(placed(window_hashes(own, k)) for k in short)))
+
+    long = let(plain(text), lambda own: let(template(text), lambda typed: templates(own, typed)))
+    if not short:
+        return F.posexplode(long).alias("at", "window")
+    return F.inline(F.concat(placed(long), let(plain(text), lambda own: F.concat(*(placed(window_hashes(own, k)) for k in short)))))
 
 
 def _judged(place: Column, doc: Column, item: Column) -> Column:
@@ -98,12 +101,12 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
     n_words = F.size(words(F.col("item_text")))
     short = sorted(r[0] for r in items.select(n_words).where(n_words.between(SHORTEST, WINDOW - 1)).distinct().collect())
     index = written(reduce(DataFrame.union, [
-        items.where(n_words >= WINDOW).select("item", F.inline(windows(F.col("item_text"), []))),
-        *(items.where(n_words == k).select("item", F.inline(windows(F.col("item_text"), [k]))) for k in short)])
+        items.where(n_words >= WINDOW).select("item", windows(F.col("item_text"), [])),
+        *(items.where(n_words == k).select("item", windows(F.col("item_text"), [k])) for k in short)])
         .withColumnRenamed("at", "item_at"), "item-windows")
     size = index.groupBy("item").agg(F.count("*").alias("n_windows"))
 
-    offsets = (texts.select("id", F.inline(windows(F.col("text"), short))).join(index, "window").groupBy("id", "item", (F.col("at") - F.col("item_at")).alias("offset"))
+    offsets = (texts.select("id", windows(F.col("text"), short)).join(index, "window").groupBy("id", "item", (F.col("at") - F.col("item_at")).alias("offset"))
                .agg(F.collect_set("item_at").alias("own")))
     near = Window.partitionBy("id", "item").orderBy("offset").rangeBetween(-SHIFT, SHIFT)
     hits = F.transform("own", lambda i: F.struct(i.alias("item_at"), F.col("offset").alias("offset")))
