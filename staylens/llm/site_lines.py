@@ -42,12 +42,14 @@ def drop_boilerplate(pages: DataFrame, site_col: str = "source", text_col: str =
     """``pages`` without boilerplate lines; ``dropped_col`` names a column for how many
     lines each page lost."""
     found = written(boilerplate(pages, site_col, text_col, max_share, min_pages), "boilerplate")
-    sites = found.select(F.col("site").alias("_site"), F.col("lines").alias("_lines"))
-    joined = pages.join(sites, F.col(site_col) == F.col("_site"), "left")
+    free = "_" * max(map(len, pages.columns))  # names longer than all others are free
+    of_site, listed = f"{free}site", f"{free}lines"
+    sites = found.select(F.col("site").alias(of_site), F.col("lines").alias(listed))
+    joined = pages.join(sites, F.col(site_col) == F.col(of_site), "left")
     lines = F.split(text_col, "\n")
-    kept = F.filter(lines, lambda line: ~F.array_contains("_lines", F.xxhash64(line)))
+    kept = F.filter(lines, lambda line: ~F.array_contains(listed, F.xxhash64(line)))
     if dropped_col:
-        joined = joined.withColumn(dropped_col, F.when(F.col("_lines").isNull() | F.col(text_col).isNull(), 0)
+        joined = joined.withColumn(dropped_col, F.when(F.col(listed).isNull() | F.col(text_col).isNull(), 0)
                                    .otherwise(F.size(lines) - F.size(kept)))
-    return joined.withColumn(text_col, F.when(F.col("_lines").isNull(), F.col(text_col))
-                             .otherwise(F.array_join(kept, "\n"))).drop("_site", "_lines")
+    return joined.withColumn(text_col, F.when(F.col(listed).isNull(), F.col(text_col))
+                             .otherwise(F.array_join(kept, "\n"))).drop(of_site, listed)

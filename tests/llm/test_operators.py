@@ -251,6 +251,8 @@ def test_site_lines(spark, empty):
     found = {r.doc_id: (r.text, r.lost) for r in site_lines.drop_boilerplate(pages, dropped_col="lost").collect()}
     assert found[3] == ("body 3\n", 2) and found[10] == (None, 0) and found[11] == ("menu", 0) and found[12] == ("menu\nx", 0)
     assert site_lines.drop_boilerplate(empty).count() == 0
+    clashing = pages.withColumns({"_lines": F.lit("x"), "_site": F.lit(1), "lines": F.lit(2)})
+    assert site_lines.drop_boilerplate(clashing).where("text = 'body 3\n' AND _lines = 'x' AND _site = 1").count() == 1
 
 
 def test_copies_of_a_page_are_no_boilerplate(spark):
