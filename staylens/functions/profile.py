@@ -52,12 +52,17 @@ def desired_dims(text: Column, max_dims: int = 3) -> Column:
     return F.when(F.size(names) == 0, F.array(F.lit(config.GENERAL_ASPECT))).otherwise(names)
 
 
+def persona_tags(text: Column) -> Column:
+    """Kinds of traveller that the lower-cased text speaks of, in cue order."""
+    return F.array_compact(F.array(*[
+        F.when(_any_contains(text, cues), F.lit(tag)) for tag, cues in config.PERSONA_CUES
+    ]))
+
+
 def archetype(text: Column, dims: Column) -> Column:
     """Persona tags (in cue order) plus the first word of the top dimension, repeats
     dropped, first three joined by '_'; without persona the first two dimensions."""
-    tags = F.array_compact(F.array(*[
-        F.when(_any_contains(text, cues), F.lit(tag)) for tag, cues in config.PERSONA_CUES
-    ]))
+    tags = persona_tags(text)
     top_word = F.split(F.element_at(dims, 1), "_").getItem(0)
     with_persona = F.array_join(F.slice(F.array_distinct(F.concat(tags, F.array(top_word))), 1, 3), "_")
     without = F.array_join(F.slice(dims, 1, 2), "_")

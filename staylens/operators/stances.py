@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from staylens import config
 from staylens.functions import text as tx
+from staylens.functions.profile import persona_tags
 from staylens.operators import reviews as rv
+from staylens.operators.curation import current_reviews
+from staylens.operators.monthly import scored_sentences
 from staylens.operators.scoring import lexicon_label, signed_score
 
 NO_SIDE = 1e-9  # a mean score this close to 0 takes no side
@@ -64,3 +67,34 @@ def shared_praise(reviews: DataFrame, wanted: DataFrame) -> DataFrame:
     best = F.min(F.struct((-F.col("reviews")).alias("reviews"), (-F.col("score")).alias("score"), "sentence")).alias("best")
     return (praise.groupBy("hotel_id", "aspect").agg(best)
             .select("hotel_id", "aspect", F.col("best.sentence").alias("quote"), (-F.col("best.reviews")).alias("reviews")))
+
+
+def traveller_divide(reviews: DataFrame) -> DataFrame:
+    """How each kind of traveller judges a hotel aspect, beside all other reviewers. Stances
+    are those of ``review_stances``, taken from each review's own sentences, so that one
+    small aggregation per hotel and aspect is all that is shuffled."""
+    own = (current_reviews(reviews).filter("hotel_id IS NOT NULL")
+           .select("hotel_id", persona_tags(tx.clean_text(F.col("review_text"))).alias("types"), scored_sentences().alias("sentences")))
+
+    def mean(aspect):
+        scores = F.transform(F.filter("sentences", lambda s: F.array_contains(s.aspects, aspect) & (s.score != 0.5)), lambda s: s.score)
+        return F.try_divide(F.aggregate(scores, F.lit(0.0), lambda total, score: total + score), F.size(scores))
+    means = F.explode(F.array(*[F.struct(F.lit(a).alias("aspect"), mean(a).alias("mean")) for a in config.ASPECTS]))
+    sides = (own.select("hotel_id", "types", means.alias("m")).filter(F.abs("m.mean") > NO_SIDE)
+             .select("hotel_id", "m.aspect", "types", (F.col("m.mean") > 0).alias("good")))
+
+    types = [tag for tag, _ in config.PERSONA_CUES]
+    of_type = {t: F.array_contains("types", t) for t in types}
+    counts = sides.groupBy("hotel_id", "aspect").agg(
+        F.count(F.lit(1)).alias("reviews"), F.count_if("good").alias("positive"),
+        F.array(*[F.struct(F.lit(t).alias("traveller_type"), F.count_if(of_type[t]).alias("reviews"),
+                           F.count_if(of_type[t] & F.col("good")).alias("positive")) for t in types]).alias("by_type"))
+    each = (counts.withColumn("t", F.explode("by_type"))
+            .select("hotel_id", "aspect", "t.traveller_type", F.col("t.reviews").alias("type_reviews"),
+                    (F.col("reviews") - F.col("t.reviews")).alias("other_reviews"), F.col("t.positive").alias("a"),
+                    (F.col("positive") - F.col("t.positive")).alias("b"))
+            .filter("type_reviews > 0 AND other_reviews > 0")
+            .withColumns({"type_positive": F.col("a") / F.col("type_reviews"), "other_positive": F.col("b") / F.col("other_reviews")}))
+    return each.select("hotel_id", "aspect", "traveller_type", "type_reviews", "other_reviews", "type_positive", "other_positive",
+                       (F.col("type_positive") - F.col("other_positive")).alias("gap"),
+                       ((F.col("type_positive") - 0.5) * (F.col("other_positive") - 0.5) < 0).alias("opposed"))

@@ -8,8 +8,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.operators import (aspect_model, change_points, curation, drift, monthly, praise_match, recommend as rc,
-                                reviews as rv, scorer_check, stances)
+from staylens.operators import (aspect_model, change_points, complaints, curation, drift, monthly, praise_match,
+                                recommend as rc, reviews as rv, scorer_check, season_test, stances)
 from staylens.plans import recommend_stage
 from staylens.sources import tables
 from staylens.sources.scratch import written
@@ -91,3 +91,28 @@ def neutral_aware_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months in which the sentiment about a hotel aspect moved to a new level and stayed."""
     return change_points.change_points(drift.dated_feed(curation.distinct_feed(tables.monthly_feed(spark, data_dir))))
+
+
+def significant_seasons(spark: SparkSession, data_dir: str, level: float = 0.05) -> DataFrame:
+    """Hotel aspects whose seasons differ more than chance explains, beside the season that
+    the drift summary flags. ``level`` bounds the expected share of false alarms."""
+    feed = curation.distinct_feed(tables.monthly_feed(spark, data_dir))
+    tests = season_test.adjusted_for_tests(season_test.season_differences(drift.dated_feed(feed)))
+    flagged = drift.drift_summary(feed).select("hotel_id", "aspect", "flagged_season")
+    return tests.join(flagged, ["hotel_id", "aspect"], "left").select(
+        "hotel_id", "aspect", "months", "seasons", *[F.round(c, 6).alias(c) for c in ("h", "p_value", "q_value")],
+        (F.col("q_value") <= level).alias("significant"), "flagged_season")
+
+
+def traveller_type_divide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kinds of traveller, such as families, who judge a hotel aspect differently from the
+    other guests: the share of positive reviews on both sides."""
+    return stances.traveller_divide(tables.reviews(spark, data_dir))
+
+
+def decline_reasons(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """For every declining hotel aspect, the complaint words that have grown most."""
+    tagged = rv.aspect_sentences(tables.reviews(spark, data_dir))
+    table = written(monthly.monthly_sentiment(tagged), "monthly")
+    declining = drift.sentiment_trend(drift.dated_feed(curation.distinct_feed(table))).filter("trend_direction = 'declining'")
+    return complaints.growing_complaints(tagged, declining, n)

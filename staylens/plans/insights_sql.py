@@ -103,3 +103,44 @@ SELECT hotel_id, aspect, year_month,
        avg(CASE WHEN abs(sentiment_score) >= (SELECT confidence FROM best) THEN sentiment_score ELSE 0 END) AS avg_sentiment_score,
        (SELECT confidence FROM best) AS threshold, (SELECT error FROM best) AS threshold_error
 FROM signed WHERE hotel_id IS NOT NULL GROUP BY hotel_id, aspect, year_month"""
+
+
+TRAVELLER_TYPE_DIVIDE = review_sql._PREFIX + f""",
+stance AS (
+  SELECT review_id, hotel_id, aspect, avg(sentiment_score) > 0 AS good FROM signed
+  WHERE hotel_id IS NOT NULL AND sentiment_score <> 0.5
+  GROUP BY review_id, hotel_id, aspect HAVING abs(avg(sentiment_score)) > 1e-9),
+cues AS (SELECT unnest({[tag for tag, _ in config.PERSONA_CUES]}) AS traveller_type,
+                unnest({['|'.join(cues) for _, cues in config.PERSONA_CUES]}) AS cue),
+marked AS (
+  SELECT s.hotel_id, aspect, traveller_type, good, regexp_matches(cleaned_review_text, cue) AS own
+  FROM stance s JOIN prepared p USING (review_id) CROSS JOIN cues),
+shares AS (
+  SELECT hotel_id, aspect, traveller_type, count_if(own) AS type_reviews, count_if(NOT own) AS other_reviews,
+         avg(good::INTEGER) FILTER (WHERE own) AS type_positive, avg(good::INTEGER) FILTER (WHERE NOT own) AS other_positive
+  FROM marked GROUP BY ALL)
+SELECT *, type_positive - other_positive AS gap,
+       (type_positive > 0.5 AND other_positive < 0.5) OR (type_positive < 0.5 AND other_positive > 0.5) AS opposed
+FROM shares WHERE type_reviews > 0 AND other_reviews > 0"""
+
+DECLINE_REASONS = review_sql._PREFIX + f""",
+declining AS (SELECT hotel_id, aspect FROM ({reports_sql.REVIEW_TO_DRIFT_RUN}) WHERE trend_direction = 'declining'),
+complaints AS (
+  SELECT hotel_id, aspect, year_month, unnest(list_distinct(regexp_extract_all(sentence, '[a-z]+'))) AS word
+  FROM signed WHERE sentiment_score < 0),
+weights AS (
+  SELECT word, ln((SELECT count(*) FROM signed WHERE sentiment_score < 0) / count(*)) AS weight FROM complaints GROUP BY word),
+months AS (
+  SELECT hotel_id, aspect, year_month, left(year_month, 4)::INTEGER * 12 + right(year_month, 2)::INTEGER AS m, count(*) AS n
+  FROM signed JOIN declining USING (hotel_id, aspect) WHERE year_month <> 'Unknown' GROUP BY ALL),
+halves AS (SELECT *, m <= (min(m) OVER p + max(m) OVER p) / 2 AS early FROM months WINDOW p AS (PARTITION BY hotel_id, aspect)),
+sizes AS (SELECT hotel_id, aspect, sum(n) FILTER (WHERE early) AS a, sum(n) FILTER (WHERE NOT early) AS b FROM halves GROUP BY ALL),
+shares AS (
+  SELECT hotel_id, aspect, word, count_if(early) / any_value(a) AS early_share, count_if(NOT early) / any_value(b) AS late_share
+  FROM complaints JOIN halves USING (hotel_id, aspect, year_month) JOIN sizes USING (hotel_id, aspect) GROUP BY ALL),
+rises AS (
+  SELECT hotel_id, aspect, word, early_share, late_share, round((late_share - early_share) * weight, 6) AS rise
+  FROM shares JOIN weights USING (word)),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY hotel_id, aspect ORDER BY rise DESC, word)::INTEGER AS rank FROM rises WHERE rise > 0)
+SELECT hotel_id, aspect, rank, word, early_share, late_share, rise FROM ranked WHERE rank <= 5"""

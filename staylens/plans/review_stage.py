@@ -48,9 +48,11 @@ def distinct_sentence_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def signed_sentence_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every aspect-sentence row with its signed sentiment score."""
+    """Every aspect-sentence row with its signed sentiment score. The word-count scorer is
+    an expression, so each row is scored where it stands: a join back from distinct
+    sentences would send all rows of a common sentence to one task."""
     tagged = rv.aspect_sentences(tables.reviews(spark, data_dir))
-    return scoring.score_tagged(tagged, scoring.lexicon_scorer)
+    return tagged.withColumn("sentiment_score", scoring.signed_score(*scoring.lexicon_label(F.col("sentence"))))
 
 
 def monthly_from_reviews(reviews: DataFrame, scorer=scoring.lexicon_scorer, keep_general: bool = False) -> DataFrame:

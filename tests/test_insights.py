@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staylens import config
-from staylens.operators import aspect_model, change_points, praise_match, scorer_check, stances
+from staylens.operators import aspect_model, change_points, praise_match, scorer_check, season_test, stances
 from staylens.plans import insights
 from staylens.sources import tables
 
@@ -144,3 +144,47 @@ def test_praise_match(spark, guests, monkeypatch):
     monkeypatch.setattr(praise_match, "BLOCK_ROWS", 1)
     assert [tuple(r) for r in praise_match.match_profiles(profiles, guests).orderBy("profile_id", "rank").collect()] == found
     assert praise_match.match_profiles(profiles, guests.limit(0)).count() == 0
+
+
+def slow_season_test(series):
+    """Kruskal-Wallis statistic of (season, score) pairs, rank by rank."""
+    values = [v for _, v in series]
+    n = len(values)
+    place = {v: sum(x < v for x in values) + (values.count(v) + 1) / 2 for v in values}
+    if len(place) == 1:
+        return 0.0
+    total = 0.0
+    for season in {s for s, _ in series}:
+        own = [place[v] for s, v in series if s == season]
+        total += len(own) * (sum(own) / len(own) - (n + 1) / 2) ** 2
+    return 12 * total / (n * (n + 1)) / (1 - sum(values.count(v) ** 3 - values.count(v) for v in place) / (n ** 3 - n))
+
+
+def test_season_differences(spark):
+    rng, rows, series = random.Random(5), [], {}
+    for hotel in range(60):
+        months = rng.sample(range(1, 13), rng.choice([1, 2, 3, 6, 12]))
+        lift = rng.choice([0, 0, 0.5])
+        for m in months:
+            season = config.SEASON_BY_MONTH[m]
+            score = 0.5 if hotel % 9 == 0 else round(rng.random() / 4 + lift * (season == "Summer"), 1 + hotel % 2)
+            rows.append((f"H{hotel}", "value", season, score))
+            series.setdefault(f"H{hotel}", []).append((season, score))
+    dated = spark.createDataFrame(rows, "hotel_id string, aspect string, season string, avg_sentiment_score double").repartition(5)
+    found = {r.hotel_id: r for r in season_test.adjusted_for_tests(season_test.season_differences(dated)).collect()}
+    assert set(found) == {h for h, s in series.items() if len({season for season, _ in s}) > 1}
+    assert {r.seasons for r in found.values()} == {2, 3, 4}
+    for hotel, r in found.items():
+        assert r.months == len(series[hotel]) and r.h == pytest.approx(slow_season_test(series[hotel]), abs=1e-9)
+    by_p = sorted(r.p_value for r in found.values())
+    for r in found.values():
+        expected = min(p * len(by_p) / sum(x <= p for x in by_p) for p in by_p if p >= r.p_value)
+        assert r.q_value == pytest.approx(expected, abs=1e-12) and r.q_value >= r.p_value
+    assert season_test.adjusted_for_tests(season_test.season_differences(dated.limit(0))).count() == 0
+
+
+def test_chi_squared_tail(spark):
+    # 5 % points of the distribution from a printed table
+    points = spark.createDataFrame([(3.841, 1), (5.991, 2), (7.815, 3), (0.0, 3)], "h double, freedom int")
+    found = [r[0] for r in points.select(season_test.chi_squared_tail("h", "freedom")).collect()]
+    assert found == pytest.approx([0.05, 0.05, 0.05, 1], abs=1e-4)
