@@ -2,19 +2,21 @@
 
 The templates' word n-grams are winnowed (the smallest hash of every ``WINNOW``
 consecutive ones is kept) into an inverted index. A text's n-grams that hit the index
-propose a template and a place; there the template is aligned with the text, at most
-``BAND`` words off the proposed diagonal. The result is the share of the template's words
-that match and the characters they span.
+propose a template and a place. If enough of them agree on the place, the template is
+aligned with the text there, at most ``BAND`` words off the proposed diagonal. The result is
+the share of the template's words that match and the characters they span. Close templates,
+such as versions of one licence, share all other words, so the words in which they differ
+decide between them.
 
 Defined results: case and ASCII punctuation don't matter; null texts and texts without
-words have no notices; of overlapping notices the one with more matching words stays
-(on a tie the first by place, then by name); repeated rows are reported each time; extra
+words have no notices; of overlapping notices the one with the most matching words, less those
+that only the template or only the text has, stays (on a tie the first by place, then by name); repeated rows are reported each time; extra
 columns are ignored. The templates travel with the code and must fit in memory.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -71,18 +73,40 @@ def align(template: list[bytes], text: list[bytes], shift: int) -> tuple[int, in
 
 def _scan(texts, index, min_coverage: float, out: pa.Schema):
     prints = np.sort(np.array(list(index), np.uint64))
+    indexed = Counter(t for places in index.values() for t, _ in places)
+    # a word that differs spoils at most N_GRAM fingerprints; half of the rest may go to inserted words
+    needed = {t: max(1, (n - N_GRAM * int((1 - min_coverage) * len(texts[t][1]))) // 2) for t, n in indexed.items()}
+
+    def proposals(text_hits: list[tuple[int, int]]) -> list[tuple[int, int]]:
+        """(template, diagonal) where enough fingerprints lie within the band."""
+        diagonals = defaultdict(list)
+        for at, gram in text_hits:
+            for t, i in index[gram]:
+                diagonals[t].append(at - i)
+        found = []
+        for t, shifts in diagonals.items():
+            shifts = np.sort(shifts)
+            places = np.unique(shifts)
+            near = np.searchsorted(shifts, places + BAND, side="right") - np.searchsorted(shifts, places - BAND)
+            last = -np.inf
+            for shift in places[near >= needed[t]].tolist():
+                if shift - last > BAND // 2:  # a closer one is within the band of the last
+                    found.append((t, shift))
+                    last = shift
+        return found
 
     def notices(text: list[bytes], hits: list[tuple[int, int]]) -> list[tuple[int, str, float, int, int]]:
-        places = sorted({(t, at - i) for at, gram in hits for t, i in index[gram]})
-        # neighbouring diagonals of one template are one proposal
-        places = [p for k, p in enumerate(places) if not k or p[0] != places[k - 1][0] or p[1] - places[k - 1][1] > BAND // 2]
         found = []
-        for t, shift in places:
+        for t, shift in proposals(hits):
             name, template = texts[t]
             low = max(0, shift - BAND)
-            equal, first, last = align(template, text[low:shift + len(template) + BAND], shift - low)
+            part = text[low:shift + len(template) + BAND]
+            if (Counter(template) & Counter(part)).total() < min_coverage * len(template):
+                continue  # too few words in common, in whatever order
+            equal, first, last = align(template, part, shift - low)
             if equal >= min_coverage * len(template):
-                found.append((equal, name, equal / len(template), low + first, low + last))
+                missing, extra = len(template) - equal, last - first + 1 - equal
+                found.append((equal - missing - extra, name, equal / len(template), low + first, low + last))
         chosen = []
         for f in sorted(found, key=lambda f: (-f[0], f[3], f[1])):
             if all(f[4] < c[3] or f[3] > c[4] for c in chosen):
