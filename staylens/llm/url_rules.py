@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from staylens.llm.columns import let
 
-PREFIX_DIGITS = 8
+PREFIX_DIGITS = 8  # hexadecimal; few rules share a prefix
 
 
 def _host_and_path(url: Column) -> tuple[Column, Column]:
@@ -30,7 +30,7 @@ def _host_and_path(url: Column) -> tuple[Column, Column]:
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_col: str = "url",
-               default: str = "allow") -> DataFrame:
+               default: str = "allow", prefix_digits: int = PREFIX_DIGITS) -> DataFrame:
     """``rules`` has the columns host, path and verdict (``allow`` or ``block``). Returns
     every row's id with ``host``, ``path``, ``rule`` (host and path of the rule that
     decided, else null) and ``verdict``."""
@@ -38,7 +38,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
              .groupBy("host", "path").agg(F.max("verdict").alias("verdict")))
     digest = F.sha2(F.concat_ws("\n", "host", "path"), 256)
     rules = rules.select("host", "path", "verdict", digest.alias("digest"),
-                         F.substring(digest, 1, PREFIX_DIGITS).alias("prefix"))
+                         F.substring(digest, 1, prefix_digits).alias("prefix"))
     shapes = (rules.select(F.size(F.split("host", r"\.")).alias("labels"), F.length("path").alias("chars"))
               .distinct().collect())
 
@@ -54,12 +54,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
 
     expressions = F.filter(F.array(*(expression(s.labels, s.chars) for s in shapes)), lambda e: e.isNotNull())
     hashed = F.transform(expressions.cast("array<string>"), lambda e: let(
-        F.sha2(e, 256), lambda d: F.struct(F.substring(d, 1, PREFIX_DIGITS).alias("prefix"), d.alias("digest"))))
+        F.sha2(e, 256), lambda d: F.struct(F.substring(d, 1, prefix_digits).alias("prefix"), d.alias("digest"))))
     candidates = urls.select("url", F.inline(hashed))
-    matched = candidates.alias("c").join(rules.alias("r"), F.expr("c.prefix = r.prefix AND c.digest = r.digest"))
+    of_prefix = rules.groupBy("prefix").agg(F.collect_list(F.struct("digest", "host", "path", "verdict")).alias("rules"))
+    confirmed = F.filter("rules", lambda r: r.digest == F.col("digest"))
+    matched = candidates.join(of_prefix, "prefix").select("url", F.explode(confirmed).alias("r"))
     rank = F.struct(F.length(F.concat("r.host", "r.path")), F.length("r.host"), F.col("r.verdict"),
                     F.concat("r.host", "r.path").alias("rule"))
-    best = matched.groupBy("c.url").agg(F.max(rank).alias("best"))
+    best = matched.groupBy("url").agg(F.max(rank).alias("best"))
 
     host, path = _host_and_path(F.col("url"))
     return (pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url")).join(best, "url", "left")

@@ -10,7 +10,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from staylens.llm import (byte_bpe, decontaminate, disclosure, jaccard_join, language_codes, license_scan, quality,
+from staylens.llm import (byte_bpe, decontaminate, disclosure, jaccard_join, language_codes, license_scan, license_templates, quality,
                           repeats, site_lines, url_rules)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -274,6 +274,9 @@ def test_url_rules(spark):
     found = [(r.host, r.path, r.rule, r.verdict) for r in url_rules.judge_urls(pages, rules).orderBy("page_id").collect()]
     assert found == [("w.x.org", "/ab", "x.org/a", "block"), ("x.org", "/A", "org/", "allow"), ("yx.org", "/a", "org/", "allow"),
                      ("x.org", "", None, "allow"), *[("", "", None, "allow")] * 3]
+    # rules that share a digest prefix are told apart by the whole digest
+    short = url_rules.judge_urls(pages, rules, prefix_digits=0).orderBy("page_id").collect()
+    assert [(r.host, r.path, r.rule, r.verdict) for r in short] == found
 
 
 def test_languages(spark, data_root, empty):
@@ -293,3 +296,29 @@ def test_license_notices(spark, empty):
     assert [(r.doc_id, r.license, rows[0][1][r.start:r.end]) for r in found] == [
         (1, "Apache-2.0", "Licensed under the  APACHE license, version 2.0")]
     assert license_scan.scan_licenses(empty).count() == 0
+
+
+def test_close_licenses_are_told_apart(spark):
+    wordings = [(name, text) for name, texts in license_templates.NOTICES.items() for text in texts]
+    rng, rows = random.Random(3), []
+    for name, text in wordings:
+        words = text.split()
+        rows.append((len(rows), name, f"Some file.\n{text}\nThe rest."))
+        # one word in 30 is another one; version numbers and names stay
+        plain = [i for i, w in enumerate(words) if w.islower() and w.isalpha() and w not in ("version", "license")]
+        for i in rng.sample(plain, len(words) // 30):
+            words[i] = "changed"
+        rows.append((len(rows), name, " ".join(words)))
+    found = collections.defaultdict(list)
+    for r in license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, name string, text string")).collect():
+        found[r.doc_id].append(r.license)
+    assert [(name, text) for i, name, text in rows if found[i] != [name]] == []
+
+
+def test_license_notices_in_usual_wording(spark):
+    notice = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
+              "License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any "
+              "later version.")
+    prose = "the terms of the license and the use of the software in the hope that it will be useful to any person " * 2000
+    docs = spark.createDataFrame([(1, notice), (2, notice.replace("GNU", "GNU Lesser").replace("version 2", "version 2.1")), (3, prose)], TEXT)
+    assert {(r.doc_id, r.license) for r in license_scan.scan_licenses(docs).collect()} == {(1, "GPL-2.0"), (2, "LGPL-2.1")}
