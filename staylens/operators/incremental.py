@@ -148,8 +148,11 @@ class IncrementalMonthly:
         stays proportional to the table plus recent batches however many batches
         have been applied. Writing the same snapshot again replaces it. Nothing is
         deleted: the batches a snapshot covers stay in the log."""
-        sums = self._sums_through(through_batch).filter((F.col("rows") != 0) | (F.col("reviews") != 0))
-        version_log.append(sums, self.snapshots_path, through_batch)
+        version_log.append(self.sums(through_batch), self.snapshots_path, through_batch)
+
+    def sums(self, through: int | None = None) -> DataFrame:
+        """What the current reviews add up to, as of batch ``through`` or now."""
+        return self._sums_through(through).filter((F.col("rows") != 0) | (F.col("reviews") != 0))
 
     def table(self) -> DataFrame:
         """The monthly table: hotel_id, aspect, year_month, avg_sentiment_score,

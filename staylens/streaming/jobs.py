@@ -12,8 +12,10 @@ micro-batch are recorded in the checkpoint folder).
   version's contributions are subtracted and the new one's added. The sink appends
   these deltas under the batch id. Work per micro-batch follows the size of the
   batch, not of the history.
+* ``stream_weekly_complaints``: the same with complaints per week of arrival, from which
+  ``live_alerts`` reads sudden rises.
 
-Both sinks are idempotent per batch id and the state is committed with the batch,
+All sinks are idempotent per batch id and the state is committed with the batch,
 so a restart that replays the last uncommitted micro-batch gives exactly-once
 results: no row is lost or counted twice. No watermark is used: late reviews
 (stays months before ingestion) and re-sent versions are merged whenever they
@@ -34,7 +36,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from staylens import schemas
-from staylens.operators import monthly
+from staylens.operators import complaint_alerts, monthly
 from staylens.operators.incremental import DELTA_SCHEMA, IncrementalMonthly, review_table
 from staylens.sources import version_log
 
@@ -119,24 +121,25 @@ def merge_review_versions(key: tuple, batches: Iterator[pd.DataFrame], state: Gr
         yield pd.DataFrame(out)
 
 
-def review_versions(stream: DataFrame) -> DataFrame:
-    """Raw review rows as versions with their monthly contributions (JSON text)."""
+def review_versions(stream: DataFrame, contributions=monthly.review_contributions) -> DataFrame:
+    """Raw review rows as versions with their contributions (JSON text)."""
     columns = ["review_id", "ingested_us", "hotel_id", "hotel_name", "rating", "review_date", "review_text"]
     return (stream.select(*columns[:1], F.unix_micros("ingested_at").alias("ingested_us"), *columns[2:],
                           monthly.scored_sentences().alias("_sentences"))
-            .select(*columns, F.to_json(monthly.review_contributions(F.col("_sentences"))).alias("contributions")))
+            .select(*columns, F.to_json(contributions(F.col("_sentences"))).alias("contributions")))
 
 
-def monthly_deltas(stream: DataFrame) -> DataFrame:
+def monthly_deltas(stream: DataFrame, contributions=monthly.review_contributions) -> DataFrame:
     """Changes of the monthly table caused by the reviews of the stream (keyed state
     per review_id, updated by every micro-batch)."""
-    return review_versions(stream).groupBy("review_id").applyInPandasWithState(
+    return review_versions(stream, contributions).groupBy("review_id").applyInPandasWithState(
         merge_review_versions, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
 def stream_monthly_sentiment(spark: SparkSession, source_dir: str, state_path: str, checkpoint: str,
                              files_per_batch: int | None = None, available_now: bool = True,
-                             compact_every: int | None = 100) -> StreamingQuery:
+                             compact_every: int | None = 100,
+                             contributions=monthly.review_contributions) -> StreamingQuery:
     """Monthly aspect sentiment kept up to date by the stream; read it with
     ``IncrementalMonthly(spark, state_path).table()``. The deltas of each
     micro-batch are summed per (hotel, aspect, month) and written under its batch
@@ -151,4 +154,18 @@ def stream_monthly_sentiment(spark: SparkSession, source_dir: str, state_path: s
         if compact_every and (batch_id + 1) % compact_every == 0:
             table.compact(batch_id)
 
-    return _run(monthly_deltas(review_stream(spark, source_dir, files_per_batch)), write, checkpoint, available_now)
+    deltas = monthly_deltas(review_stream(spark, source_dir, files_per_batch), contributions)
+    return _run(deltas, write, checkpoint, available_now)
+
+
+def stream_weekly_complaints(spark: SparkSession, source_dir: str, state_path: str, checkpoint: str,
+                             files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Weekly complaints per hotel and aspect kept up to date by the stream; read the
+    warnings with ``live_alerts``, after any micro-batch."""
+    return stream_monthly_sentiment(spark, source_dir, state_path, checkpoint, files_per_batch, available_now,
+                                    contributions=complaint_alerts.weekly_contributions)
+
+
+def live_alerts(spark: SparkSession, state_path: str) -> DataFrame:
+    """Current warnings of ``stream_weekly_complaints``."""
+    return complaint_alerts.alerts(IncrementalMonthly(spark, state_path).sums())

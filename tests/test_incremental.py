@@ -80,6 +80,26 @@ def test_stream_restart_gives_the_same_table(spark, scratch):
     assert not any(frames.diff(frames.spark_rows(got), frames.spark_rows(full)))
 
 
+def test_alerts_come_and_go_with_the_reviews(spark, scratch):
+    source, state, checkpoint = (os.path.join(scratch, name) for name in ("arriving", "complaints", "progress"))
+    noon = T0 + dt.timedelta(hours=12)  # of a Monday
+
+    def after(rows):
+        _reviews(spark, rows).write.mode("append").parquet(source)
+        jobs.stream_weekly_complaints(spark, source, state, checkpoint).awaitTermination()
+        return [tuple(r) for r in jobs.live_alerts(spark, state).collect()]
+
+    def sent(ids, text, days):
+        return [(f"r{i}", "H1", "Inn", 3, None, text, noon + dt.timedelta(days=days)) for i in ids]
+    dirty = sent(range(10, 15), "Dirty. Very dirty.", 7)
+    assert after(sent(range(6), "Clean.", 6)) == []
+    alert = ("H1", "cleanliness", dt.date(2024, 1, 8), 5, 5, 6, 0, 0.125)
+    assert after(dirty) == [alert]
+    assert after(dirty[:2]) == [alert]
+    # four guests take their complaint back within the week
+    assert after(sent(range(10, 14), "Clean after all.", 8)) == []
+
+
 class _State:
     """Stand-in for the keyed state of one review_id."""
 
