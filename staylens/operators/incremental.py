@@ -7,7 +7,8 @@
   review batches without recomputing history. A batch only touches the reviews it
   carries: for each review whose current version changes, the old version's
   contributions (sum of signed scores, sentence rows, one review per (hotel,
-  aspect, month)) are subtracted and the new version's added. The stored table is
+  aspect, month)) are subtracted and the new version's added. Of the history only the
+  ids are read, and the full rows of the reviews that were sent again. The stored table is
   the log of these per-(hotel, aspect, month) deltas; summing it gives exactly the
   full recompute, and months whose rows drop to zero disappear.
 * ``refresh_recommendations``: recompute recommendations only for profiles that
@@ -25,8 +26,10 @@ from pyspark.sql import types as T
 
 from staylens import schemas
 from staylens.operators import curation, recommend as rc, reviews as rv, scoring
-from staylens.operators.monthly import MONTH_KEY
+from staylens.operators.monthly import MONTH_KEY, review_contributions, scored_sentences
+from staylens.session import optional_checkpoint_dir
 from staylens.sources import version_log
+from staylens.sources.scratch import written
 
 # Largest number of batch keys sent to every task for the lookup of prior versions;
 # larger batches use a shuffle join.
@@ -50,12 +53,16 @@ class KeyedTable:
         rows = (self.log() if log is None else log).drop(version_log.BATCH)
         return curation.latest_version(rows, self.key, self.order_by)
 
-    def current_before(self, batch_id: int, keys: DataFrame) -> DataFrame:
-        """Current versions, as of the batches before ``batch_id``, of the given keys."""
-        prior = version_log.before(self.log(), batch_id)
-        n = keys.count()
-        side = F.broadcast(keys) if n <= BROADCAST_KEYS else keys
-        return self.current(prior.join(side, self.key, "left_semi"))
+    def rows_before(self, batch_id: int, keys: DataFrame) -> DataFrame:
+        """Rows that the batches before ``batch_id`` brought for the given distinct keys. The
+        keys that occur there are found first, from the key column alone: they are few, so the
+        whole rows of the log are filtered where they are read instead of being shuffled."""
+        prior = version_log.before(self.log(), batch_id).drop(version_log.BATCH)
+        known = keys.join(prior.select(self.key), self.key, "left_semi")
+        if optional_checkpoint_dir(self.spark):
+            known = written(known, "known-keys")
+        side = F.broadcast(known) if known.count() <= BROADCAST_KEYS else known
+        return prior.join(side, self.key, "left_semi")
 
 
 def review_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -94,31 +101,56 @@ def _negate(df: DataFrame) -> DataFrame:
 
 
 class IncrementalMonthly:
-    """Monthly aspect sentiment maintained from review batches."""
+    """Monthly aspect sentiment maintained from review batches.
 
-    def __init__(self, spark: SparkSession, base: str, scorer=scoring.lexicon_scorer):
+    ``adds`` says what a review version adds, from its scored sentences (see
+    ``monthly.review_contributions``). It serves the word-count scorer, an expression that
+    needs no join; another ``scorer`` scores the distinct sentences of the changed reviews."""
+
+    def __init__(self, spark: SparkSession, base: str, scorer=scoring.lexicon_scorer, adds=review_contributions):
         self.spark = spark
         self.reviews = review_table(spark, f"{base}/reviews")
         self.deltas_path = f"{base}/monthly_deltas"
         self.snapshots_path = f"{base}/monthly_snapshots"
-        self.scorer = scorer
+        self.scorer, self.adds = scorer, adds
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one batch of raw reviews: write its deltas, then the reviews."""
         batch = batch.select([f.name for f in schemas.HOTEL_REVIEWS.fields])
-        keys = batch.select("review_id").distinct()
-        before = self.reviews.current_before(batch_id, keys)
-        after = curation.current_reviews(before.unionByName(batch))
-        cols = [f.name for f in schemas.HOTEL_REVIEWS.fields]
-        # versions that stop or start being current (null-safe row comparison)
-        gone = before.join(after, [before[c].eqNullSafe(after[c]) for c in cols], "left_anti")
-        new = after.join(before, [after[c].eqNullSafe(before[c]) for c in cols], "left_anti")
-        deltas = (_negate(contributions(gone, self.scorer)).unionByName(contributions(new, self.scorer))
-                  .groupBy(*MONTH_KEY).agg(F.sum("score_sum").alias("score_sum"), F.sum("rows").alias("rows"),
-                                           F.sum("reviews").alias("reviews")))
-        version_log.append(deltas, self.deltas_path, batch_id)
+        changed = self._changed_versions(batch, batch_id)
+        if self.scorer is scoring.lexicon_scorer:
+            deltas = self._signed_contributions(changed)
+        else:
+            deltas = (_negate(contributions(changed.filter("sign < 0").drop("sign"), self.scorer))
+                      .unionByName(contributions(changed.filter("sign > 0").drop("sign"), self.scorer)))
+        sums = deltas.groupBy(*MONTH_KEY).agg(F.sum("score_sum").alias("score_sum"), F.sum("rows").alias("rows"),
+                                              F.sum("reviews").alias("reviews"))
+        version_log.append(sums, self.deltas_path, batch_id)
         self.reviews.merge(batch, batch_id)
 
+    def _changed_versions(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Review versions that the batch makes current (``sign`` 1) and those that they
+        replace (-1), found with one aggregation per review."""
+        others = [c for c in batch.columns if c not in ("review_id", "ingested_at")]
+        version = F.struct("ingested_at", *others)
+        rows = batch.select("review_id", version.alias("sent"), F.lit(None).cast(batch.select(version).schema[0].dataType).alias("old"))
+        if batch_id > 0:
+            before = self.reviews.rows_before(batch_id, batch.select("review_id").distinct())
+            rows = rows.unionByName(before.select("review_id", version.alias("sent"), version.alias("old")))
+        newest = rows.groupBy("review_id").agg(F.max("sent").alias("new"), F.max("old").alias("old"))
+        signed = F.explode(F.array(F.struct(F.lit(1).alias("sign"), F.col("new").alias("v")),
+                                   F.struct(F.lit(-1).alias("sign"), F.col("old").alias("v"))))
+        return (newest.filter(~F.col("new").eqNullSafe(F.col("old"))).select("review_id", signed.alias("s"))
+                .filter("s.v IS NOT NULL").select("review_id", "s.sign", "s.v.*"))
+
+    def _signed_contributions(self, versions: DataFrame) -> DataFrame:
+        """What the versions add to the table or, with a negative ``sign``, take from it."""
+        scored = versions.select("sign", "hotel_id", "review_date", F.unix_micros("ingested_at").alias("ingested_us"),
+                                 scored_sentences().alias("sentences"))
+        return (scored.select("sign", "hotel_id", F.explode(self.adds(F.col("sentences"))).alias("c"))
+                .select("hotel_id", "c.aspect", "c.year_month", (F.col("sign") * F.col("c.score_sum")).alias("score_sum"),
+                        (F.col("sign") * F.col("c.rows")).alias("rows"), F.col("sign").cast("long").alias("reviews")))
+
     def _newest_snapshot(self, through: int | None = None) -> tuple[DataFrame, int]:
         """The newest snapshot (up to batch ``through``) and the batch it covers;
         an empty table and -1 when there is none."""

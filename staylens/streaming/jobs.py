@@ -6,20 +6,18 @@ micro-batch are recorded in the checkpoint folder).
 
 * ``stream_review_dedup``: a ``foreachBatch`` sink merges each micro-batch into the
   batch-keyed review log under its batch id.
-* ``stream_monthly_sentiment``: keyed state per review_id holds the current version
-  of every review and what it adds to the monthly table. A micro-batch touches only
-  the state of the reviews it carries: when a newer version arrives, the old
-  version's contributions are subtracted and the new one's added. The sink appends
-  these deltas under the batch id. Work per micro-batch follows the size of the
-  batch, not of the history.
+* ``stream_monthly_sentiment``: the same kind of sink merges each micro-batch with
+  ``IncrementalMonthly``: when a newer version of a review arrives, what the old version
+  added to the monthly table is subtracted and the new one's added.
 * ``stream_weekly_complaints``: the same with complaints per week of arrival, from which
   ``live_alerts`` reads sudden rises.
+* ``monthly_deltas``: the same changes as a stream of rows, for other sinks. It keeps keyed
+  state per review_id and calls Python once per review, so it suits small micro-batches.
 
-All sinks are idempotent per batch id and the state is committed with the batch,
-so a restart that replays the last uncommitted micro-batch gives exactly-once
-results: no row is lost or counted twice. No watermark is used: late reviews
-(stays months before ingestion) and re-sent versions are merged whenever they
-arrive, and the state keeps one entry per review.
+All sinks are idempotent per batch id, so a restart that replays the last uncommitted
+micro-batch gives exactly-once results: no row is lost or counted twice. No watermark is
+used: late reviews (stays months before ingestion) and re-sent versions are merged
+whenever they arrive.
 """
 
 from __future__ import annotations
@@ -38,7 +36,6 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from staylens import schemas
 from staylens.operators import complaint_alerts, monthly
 from staylens.operators.incremental import DELTA_SCHEMA, IncrementalMonthly, review_table
-from staylens.sources import version_log
 
 # A review version: ingestion time (microseconds) first, then the other columns; the
 # greatest version is current, nulls ranking lowest (as in the batch de-duplication).
@@ -141,21 +138,17 @@ def stream_monthly_sentiment(spark: SparkSession, source_dir: str, state_path: s
                              compact_every: int | None = 100,
                              contributions=monthly.review_contributions) -> StreamingQuery:
     """Monthly aspect sentiment kept up to date by the stream; read it with
-    ``IncrementalMonthly(spark, state_path).table()``. The deltas of each
-    micro-batch are summed per (hotel, aspect, month) and written under its batch
-    id, so a replayed batch replaces its own output. Every ``compact_every``
+    ``IncrementalMonthly(spark, state_path).table()``. Each micro-batch is merged under
+    its batch id, so a replayed batch replaces its own output. Every ``compact_every``
     batches the table is written as a snapshot that later reads start from."""
-    table = IncrementalMonthly(spark, state_path)
+    table = IncrementalMonthly(spark, state_path, adds=contributions)
 
-    def write(deltas: DataFrame, batch_id: int) -> None:
-        sums = deltas.groupBy(*monthly.MONTH_KEY).agg(
-            F.sum("score_sum").alias("score_sum"), F.sum("rows").alias("rows"), F.sum("reviews").alias("reviews"))
-        version_log.append(sums, table.deltas_path, batch_id)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table.apply(batch, batch_id)
         if compact_every and (batch_id + 1) % compact_every == 0:
             table.compact(batch_id)
 
-    deltas = monthly_deltas(review_stream(spark, source_dir, files_per_batch), contributions)
-    return _run(deltas, write, checkpoint, available_now)
+    return _run(review_stream(spark, source_dir, files_per_batch), merge, checkpoint, available_now)
 
 
 def stream_weekly_complaints(spark: SparkSession, source_dir: str, state_path: str, checkpoint: str,

@@ -208,3 +208,20 @@ def test_recommendation_refresh_keeps_one_row_per_current_profile(spark, scratch
     assert refresh(2, left) == (1, left)  # one has changed, one has left
     assert refresh(3, four) == (2, four)  # and comes back
     assert refresh(4, four, feed_rows[:2]) == (4, four)
+
+
+def test_stream_merges_reviews_without_a_python_call_for_each(spark, scratch):
+    source = os.path.join(scratch, "source")
+    _reviews(spark, ROWS).write.parquet(source)
+    for start in (jobs.stream_monthly_sentiment, jobs.stream_weekly_complaints):
+        run = start(spark, source, os.path.join(scratch, start.__name__), os.path.join(scratch, start.__name__ + "-progress"))
+        run.awaitTermination()
+        assert [p["stateOperators"] for p in run.recentProgress if p["numInputRows"]] == [[]]
+
+
+def test_batch_merge_reads_only_resent_reviews_of_the_history(spark, scratch):
+    table = review_table(spark, os.path.join(scratch, "reviews"))
+    table.merge(_reviews(spark, ROWS[:3]), 0)
+    rows = table.rows_before(1, _reviews(spark, ROWS[3:]).select("review_id").distinct())
+    assert sorted(r.review_id for r in rows.collect()) == ["r1", "r2"]
+    assert "Exchange hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString()
