@@ -6,6 +6,8 @@ inside whole-stage code generation with no Python on the executors.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,11 +39,18 @@ def split_sentences(cleaned: Column) -> Column:
     return F.filter(F.transform(parts, lambda s: F.trim(s)), lambda s: s != F.lit(""))
 
 
+def _at_first_letters(pattern: str) -> str:
+    """``pattern``, a whole-word list like ``\\b(pool|gym)s?\\b``, tried only where one of its
+    words can start: the same matches, found faster."""
+    first = sorted(set(re.findall(r"[(|](\w)", pattern)))
+    return f"(?=[{''.join(first)}]){pattern}"
+
+
 def aspect_tags(sentence: Column, keep_general: bool = False) -> Column:
     """array<string> of the aspects whose pattern matches the sentence, in aspect
     order. With ``keep_general`` a sentence matching none gets ['general']."""
     hits = F.array_compact(F.array(*[
-        F.when(sentence.rlike("(?i)" + config.ASPECT_PATTERNS[a]), F.lit(a))
+        F.when(sentence.rlike("(?i)" + _at_first_letters(config.ASPECT_PATTERNS[a])), F.lit(a))
         for a in config.ASPECT_PATTERNS
     ]))
     if keep_general:
@@ -51,8 +60,9 @@ def aspect_tags(sentence: Column, keep_general: bool = False) -> Column:
 
 def parse_stay_date(review_date: Column) -> Column:
     """Stay date of a review, or null when the text is not a real date (and time)."""
-    ts = F.coalesce(F.try_to_timestamp(review_date, F.lit("yyyy-MM-dd HH:mm:ss")),
-                    F.try_to_timestamp(review_date, F.lit("yyyy-MM-dd")))
+    # the length tells which format applies; a failed attempt costs far more than parsing
+    ts = (F.when(F.length(review_date) > len("yyyy-MM-dd"), F.try_to_timestamp(review_date, F.lit("yyyy-MM-dd HH:mm:ss")))
+           .otherwise(F.try_to_timestamp(review_date, F.lit("yyyy-MM-dd"))))
     return F.when(review_date.rlike(_DATE_SHAPE), F.to_date(ts))
 
 
@@ -90,5 +100,5 @@ def month_start(year_month: Column) -> Column:
 
 def whole_word_count(text: Column, words) -> Column:
     """Number of whole-word occurrences of any of ``words`` in ``text``."""
-    pattern = r"\b(" + "|".join(words) + r")\b"
+    pattern = _at_first_letters(r"\b(" + "|".join(words) + r")\b")
     return F.size(F.regexp_extract_all(text, F.lit(pattern), 0))

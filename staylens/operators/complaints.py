@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions import text as tx
 from staylens.operators.drift import PAIR
-from staylens.operators.scoring import lexicon_label, signed_score
+from staylens.operators.scoring import lexicon_score
 from staylens.sources.scratch import written
 
 
@@ -20,7 +20,7 @@ def growing_complaints(tagged: DataFrame, pairs: DataFrame, n: int = 5) -> DataF
     template that many guests use is scored and split into words once a month.
     """
     counted = (tagged.groupBy(*PAIR, "year_month", "sentence").agg(F.count(F.lit(1)).alias("rows"))
-               .withColumn("complaint", signed_score(*lexicon_label(F.col("sentence"))) < 0))
+               .withColumn("complaint", lexicon_score(F.col("sentence")) < 0))
     start = tx.month_start(F.col("year_month"))
     counted = written(counted.withColumn("month", F.year(start) * 12 + F.month(start)), "sentence-counts")
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from staylens.functions.text import clean_text
 from staylens.operators import reviews as rv
 from staylens.operators.curation import current_profiles
-from staylens.operators.scoring import lexicon_label, signed_score
+from staylens.operators.scoring import lexicon_score
 from staylens.sources.scratch import written
 
 BLOCK_ROWS = 1000
@@ -36,7 +36,7 @@ def praise_words(reviews: DataFrame) -> DataFrame:
     """(hotel_id, word, sentences): praise sentences of each hotel that contain the word.
     Equal sentences of a hotel are counted together before their words are taken apart."""
     sents = rv.sentences(rv.prepared_reviews(reviews, drop_null_hotel=True))
-    praise = (sents.filter(signed_score(*lexicon_label(F.col("sentence"))) > 0.5)
+    praise = (sents.filter(lexicon_score(F.col("sentence")) > 0.5)
               .groupBy("hotel_id", "sentence").agg(F.count(F.lit(1)).alias("rows")))
     return (praise.select("hotel_id", "rows", F.explode(F.array_union(F.array(F.lit(ANY)), _words(F.col("sentence")))).alias("word"))
             .groupBy("hotel_id", "word").agg(F.sum("rows").alias("sentences")))

@@ -27,11 +27,19 @@ def distinct_sentences(tagged: DataFrame) -> DataFrame:
     return tagged.select("sentence").distinct()
 
 
+def lexicon_hits(sentence: Column) -> tuple[Column, Column]:
+    """Positive and negative whole-word hits of the word-count scorer."""
+    return whole_word_count(sentence, config.LEXICON_POSITIVE), whole_word_count(sentence, config.LEXICON_NEGATIVE)
+
+
 def lexicon_label(sentence: Column) -> tuple[Column, Column]:
-    """(label, confidence) of the word-count scorer: p positive and n negative
-    whole-word hits; POSITIVE iff p >= n; confidence (max(p, n) + 1) / (p + n + 2)."""
-    p = whole_word_count(sentence, config.LEXICON_POSITIVE)
-    n = whole_word_count(sentence, config.LEXICON_NEGATIVE)
+    """(label, confidence) of the word-count scorer."""
+    return label_of_hits(*lexicon_hits(sentence))
+
+
+def label_of_hits(p: Column, n: Column) -> tuple[Column, Column]:
+    """(label, confidence) for p positive and n negative hits: POSITIVE iff p >= n;
+    confidence (max(p, n) + 1) / (p + n + 2)."""
     label = F.when(p >= n, F.lit("POSITIVE")).otherwise(F.lit("NEGATIVE"))
     confidence = (F.greatest(p, n) + 1).cast("double") / (p + n + 2).cast("double")
     return label, confidence
@@ -48,6 +56,14 @@ def signed_score(label: Column, confidence: Column) -> Column:
     return F.when(F.upper(label) == F.lit("POSITIVE"), confidence).otherwise(-confidence)
 
 
+def lexicon_score(sentence: Column) -> Column:
+    """Signed score of the word-count scorer. The hits are counted into an array first, so
+    that the text is searched once however often the score refers to them."""
+    p, n = lexicon_hits(sentence)
+    hits = F.array(F.struct(p.alias("p"), n.alias("n")))
+    return F.transform(hits, lambda h: signed_score(*label_of_hits(h["p"], h["n"])))[0]
+
+
 def attach_scores(tagged: DataFrame, scored: DataFrame) -> DataFrame:
     """Tagged rows with ``sentiment_score`` from the scored distinct sentences."""
     return (tagged.join(scored.select("sentence", signed_score(F.col("label"), F.col("confidence"))

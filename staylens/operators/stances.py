@@ -17,14 +17,14 @@ from staylens.functions.profile import persona_tags
 from staylens.operators import reviews as rv
 from staylens.operators.curation import current_reviews
 from staylens.operators.monthly import scored_sentences
-from staylens.operators.scoring import lexicon_label, signed_score
+from staylens.operators.scoring import lexicon_score
 
 NO_SIDE = 1e-9  # a mean score this close to 0 takes no side
 
 
 def scored_aspect_rows(reviews: DataFrame) -> DataFrame:
     """Aspect sentences of current reviews with a hotel, with ``score``."""
-    return rv.aspect_sentences(reviews, drop_null_hotel=True).withColumn("score", signed_score(*lexicon_label(F.col("sentence"))))
+    return rv.aspect_sentences(reviews, drop_null_hotel=True).withColumn("score", lexicon_score(F.col("sentence")))
 
 
 def review_stances(reviews: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def shared_praise(reviews: DataFrame, wanted: DataFrame) -> DataFrame:
     cur = rv.prepared_reviews(reviews, drop_null_hotel=True).join(wanted.select("hotel_id").distinct(), "hotel_id", "left_semi")
     once = cur.select("hotel_id", F.explode(F.array_distinct(tx.split_sentences(F.col("cleaned_review_text")))).alias("sentence"))
     counts = once.groupBy("hotel_id", "sentence").agg(F.count(F.lit(1)).alias("reviews"))
-    praise = (counts.withColumn("score", signed_score(*lexicon_label(F.col("sentence")))).filter("score > 0.5")
+    praise = (counts.withColumn("score", lexicon_score(F.col("sentence"))).filter("score > 0.5")
               .withColumn("aspect", F.explode(tx.aspect_tags(F.col("sentence"), keep_general=True))))
     best = F.min(F.struct((-F.col("reviews")).alias("reviews"), (-F.col("score")).alias("score"), "sentence")).alias("best")
     return (praise.groupBy("hotel_id", "aspect").agg(best)

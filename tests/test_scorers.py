@@ -1,5 +1,7 @@
 """The trained classifier and the external-model scorer interface."""
 
+from pyspark.sql import functions as F
+
 from staylens.operators import classifier, model_scorer, monthly, reviews as rv, scoring
 from staylens.sources import tables
 
@@ -65,3 +67,10 @@ def test_external_model_scores_each_distinct_sentence_once(spark, sf01, scratch)
     assert len(seen) == len(set(seen))
     assert set(seen) - {""} == distinct
     assert all(abs(r.avg_sentiment_score) <= 0.9 + 1e-12 for r in rows)
+
+
+def test_a_sentence_is_searched_once_for_its_score(spark):
+    rows = spark.createDataFrame([("Great, friendly and not noisy.",), ("rude",), ("",)], "sentence string")
+    scored = rows.select(scoring.lexicon_score(F.lower("sentence")).alias("score"))
+    assert scored._jdf.queryExecution().analyzed().toString().count("|friendly|helpful|great|") == 1
+    assert [r.score for r in scored.collect()] == [0.5, -2 / 3, 0.5]
