@@ -9,7 +9,7 @@ rows deterministically. Keys are review or profile ids, so no group is large.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -37,6 +37,21 @@ def current_reviews(reviews: DataFrame, columns: list[str] | None = None) -> Dat
     return latest_version(reviews, "review_id", "ingested_at")
 
 
+def current_before_and_now(reviews: DataFrame, since: Column) -> DataFrame:
+    """Reviews that are current now or were before the rows ingested from ``since`` on had
+    arrived. ``runs`` says which: 'old', 'new' or, for most reviews, both."""
+    version = F.struct("ingested_at", *[c for c in reviews.columns if c not in ("review_id", "ingested_at")])
+    newest = reviews.groupBy("review_id").agg(F.max(version).alias("new"),
+                                              F.max(F.when(F.col("ingested_at") < since, version)).alias("old"))
+
+    def picked(version: str, *runs: str) -> Column:
+        return F.struct(F.col(version).alias("v"), F.array(*map(F.lit, runs)).alias("runs"))
+    versions = (F.when(F.col("new").eqNullSafe(F.col("old")), F.array(picked("new", "old", "new")))
+                 .otherwise(F.array(picked("new", "new"), picked("old", "old"))))
+    return (newest.select("review_id", F.explode(versions).alias("p")).filter("p.v IS NOT NULL")
+            .select("review_id", "p.v.*", "p.runs"))
+
+
 # Largest ``n`` whose key list is sent to every task in ``first_current``; above it the
 # rows are matched to the keys with a shuffle join.
 FIRST_KEYS_BROADCAST_LIMIT = 1_000_000

@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from staylens import config
 from staylens.functions import text as tx
-from staylens.operators.scoring import lexicon_label, lexicon_scorer, signed_score
+from staylens.operators.scoring import lexicon_score, lexicon_scorer, signed_score
 from staylens.session import optional_checkpoint_dir
 from staylens.sources.scratch import written
 
@@ -41,15 +41,15 @@ CONTRIBUTIONS = T.ArrayType(T.StructType([
 SENTENCE, REVIEW = "s", "r"
 
 
-def month_keys(tagged: DataFrame) -> DataFrame:
+def month_keys(tagged: DataFrame, key: list[str] = MONTH_KEY) -> DataFrame:
     """(hotel_id, aspect, year_month, kind, key, rows): sentence-row counts per
     sentence and per review, in one aggregation; rows without a hotel dropped."""
     keys = F.explode(F.array(
         F.struct(F.lit(SENTENCE).alias("kind"), F.col("sentence").alias("key")),
         F.struct(F.lit(REVIEW).alias("kind"), F.col("review_id").alias("key"))))
     return (tagged.filter(F.col("hotel_id").isNotNull())
-            .select(*MONTH_KEY, keys.alias("k"))
-            .groupBy(*MONTH_KEY, F.col("k.kind").alias("kind"), F.col("k.key").alias("key"))
+            .select(*key, keys.alias("k"))
+            .groupBy(*key, F.col("k.kind").alias("kind"), F.col("k.key").alias("key"))
             .agg(F.count(F.lit(1)).alias("rows")))
 
 
@@ -68,15 +68,16 @@ def stored_keys(keys: DataFrame) -> DataFrame:
 
 
 def monthly_sentiment(tagged: DataFrame, scorer=lexicon_scorer,
-                      reuse: Callable[[DataFrame], DataFrame] = stored_keys) -> DataFrame:
+                      reuse: Callable[[DataFrame], DataFrame] = stored_keys, key: list[str] = MONTH_KEY) -> DataFrame:
     """Per (hotel_id, aspect, year_month): mean signed sentence score over
-    aspect-sentence rows and the number of distinct reviews."""
-    keys = reuse(month_keys(tagged))
+    aspect-sentence rows and the number of distinct reviews. A longer ``key`` gives
+    several such tables at once, told apart by its other columns."""
+    keys = reuse(month_keys(tagged, key))
     scored = scorer(sentence_frequencies(keys).select("sentence"))
     signed = scored.select(F.col("sentence"), signed_score(F.col("label"), F.col("confidence")).alias("score"))
     joined = keys.join(signed, (keys["kind"] == F.lit(SENTENCE)) & (keys["key"] == signed["sentence"]), "left")
     is_sentence = F.col("kind") == F.lit(SENTENCE)
-    return (joined.groupBy(*MONTH_KEY)
+    return (joined.groupBy(*key)
             .agg((F.sum(F.when(is_sentence, F.col("rows") * F.col("score")))
                   / F.sum(F.when(is_sentence, F.col("rows")))).alias("avg_sentiment_score"),
                  F.count_if(F.col("kind") == F.lit(REVIEW)).alias("review_count")))
@@ -86,8 +87,7 @@ def scored_sentences() -> Column:
     """The sentences of a raw review row as (aspects, signed score) structs, scored
     in place by the word-count scorer."""
     def scored(sentence):
-        label, confidence = lexicon_label(sentence)
-        return F.struct(tx.aspect_tags(sentence).alias("aspects"), signed_score(label, confidence).alias("score"))
+        return F.struct(tx.aspect_tags(sentence).alias("aspects"), lexicon_score(sentence).alias("score"))
 
     return F.transform(tx.split_sentences(tx.clean_text(F.col("review_text"))), scored)
 

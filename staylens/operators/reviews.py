@@ -37,10 +37,15 @@ def review_calendar(reviews: DataFrame) -> DataFrame:
 def prepared_reviews(reviews: DataFrame, drop_null_hotel: bool = False) -> DataFrame:
     """Current reviews with cleaned text and year_month: the input of sentence
     splitting."""
-    cur = current_reviews(reviews)
+    return prepared(current_reviews(reviews), drop_null_hotel)
+
+
+def prepared(current: DataFrame, drop_null_hotel: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``prepared_reviews`` of reviews that are already current. The columns ``keep`` stay
+    with every sentence and aspect that is found in the review."""
     if drop_null_hotel:
-        cur = cur.filter(F.col("hotel_id").isNotNull())
-    return (cur.select("review_id", "hotel_id",
+        current = current.filter(F.col("hotel_id").isNotNull())
+    return (current.select("review_id", "hotel_id", *keep,
                        tx.clean_text(F.col("review_text")).alias("cleaned_review_text"),
                        tx.calendar_columns(tx.parse_stay_date(F.col("review_date")))["year_month"]
                        .alias("year_month")))
@@ -48,20 +53,22 @@ def prepared_reviews(reviews: DataFrame, drop_null_hotel: bool = False) -> DataF
 
 def sentences(prepared: DataFrame) -> DataFrame:
     """One row per (review_id, position) sentence of the cleaned text, position 1..."""
+    kept = [c for c in prepared.columns if c not in ("review_id", "hotel_id", "year_month", "cleaned_review_text")]
     return (prepared
-            .select("review_id", "hotel_id", "year_month",
+            .select("review_id", "hotel_id", "year_month", *kept,
                     F.posexplode(tx.split_sentences(F.col("cleaned_review_text"))).alias("pos", "sentence"))
             .select("review_id", "hotel_id", (F.col("pos") + 1).cast("int").alias("position"),
-                    "year_month", "sentence"))
+                    "year_month", "sentence", *kept))
 
 
 def tag_aspects(sents: DataFrame, keep_general: bool = False) -> DataFrame:
     """One row per (review_id, position, aspect). Sentences without an aspect are
     dropped, or kept once under 'general' when ``keep_general``."""
+    kept = [c for c in sents.columns if c not in ("review_id", "hotel_id", "position", "year_month", "sentence")]
     return (sents
-            .select("review_id", "hotel_id", "position", "year_month", "sentence",
+            .select("review_id", "hotel_id", "position", "year_month", "sentence", *kept,
                     F.explode(tx.aspect_tags(F.col("sentence"), keep_general)).alias("aspect"))
-            .select("review_id", "hotel_id", "position", "aspect", "year_month", "sentence"))
+            .select("review_id", "hotel_id", "position", "aspect", "year_month", "sentence", *kept))
 
 
 def aspect_sentences(reviews: DataFrame, keep_general: bool = False,

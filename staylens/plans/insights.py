@@ -60,16 +60,17 @@ def recommendation_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 def drift_changes(spark: SparkSession, data_dir: str, since: datetime = datetime(2024, 1, 1, tzinfo=timezone.utc)) -> DataFrame:
     """Hotel aspects whose trend direction or flagged season differs between a run over the
     reviews that had arrived before ``since`` and a run over all of them."""
-    reviews = tables.reviews(spark, data_dir)
+    reviews = curation.current_before_and_now(tables.reviews(spark, data_dir), F.timestamp_seconds(F.lit(since.timestamp())))
+    # both runs share most reviews, whose text is taken apart once
+    tagged = rv.tag_aspects(rv.sentences(rv.prepared(reviews, drop_null_hotel=True, keep=("runs",))))
+    table = written(monthly.monthly_sentiment(tagged.withColumn("run", F.explode("runs")), key=["run", *monthly.MONTH_KEY]), "monthly")
 
-    def summary(rows: DataFrame, prefix: str) -> DataFrame:
-        table = written(monthly.monthly_sentiment(rv.aspect_sentences(rows, drop_null_hotel=True)), "monthly")
-        return drift.drift_summary(curation.distinct_feed(table)).select(
-            "hotel_id", "aspect", F.col("trend_direction").alias(f"{prefix}_direction"),
-            F.col("trend_slope").alias(f"{prefix}_slope"), F.col("flagged_season").alias(f"{prefix}_season"))
+    def summary(run: str) -> DataFrame:
+        return drift.drift_summary(curation.distinct_feed(table.filter(F.col("run") == run).drop("run"))).select(
+            "hotel_id", "aspect", F.col("trend_direction").alias(f"{run}_direction"),
+            F.col("trend_slope").alias(f"{run}_slope"), F.col("flagged_season").alias(f"{run}_season"))
 
-    earlier = summary(reviews.filter(F.col("ingested_at") < F.timestamp_seconds(F.lit(since.timestamp()))), "old")
-    both = earlier.join(summary(reviews, "new"), ["hotel_id", "aspect"], "full")
+    both = summary("old").join(summary("new"), ["hotel_id", "aspect"], "full")
     same = F.col("old_direction").eqNullSafe(F.col("new_direction")) & F.col("old_season").eqNullSafe(F.col("new_season"))
     return both.filter(~same).select("hotel_id", "aspect", "old_direction", "new_direction", "old_slope", "new_slope",
                                      "old_season", "new_season")

@@ -225,3 +225,10 @@ def test_batch_merge_reads_only_resent_reviews_of_the_history(spark, scratch):
     rows = table.rows_before(1, _reviews(spark, ROWS[3:]).select("review_id").distinct())
     assert sorted(r.review_id for r in rows.collect()) == ["r1", "r2"]
     assert "Exchange hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_most_reviews_are_shared_by_the_runs_before_and_now(spark):
+    found = curation.current_before_and_now(_reviews(spark, ROWS), F.lit(T0 + dt.timedelta(days=10))).collect()
+    assert sorted((r.review_id, r.rating, tuple(r.runs)) for r in found if r.review_id != "r4") == [
+        ("r1", 5, ("old", "new")), ("r2", 2, ("old",)), ("r2", 4, ("new",)), ("r3", 4, ("old", "new")), ("r5", 3, ("old", "new"))]
+    assert [r.runs for r in found if r.review_id == "r4"] == [["new"]]
