@@ -52,7 +52,7 @@ def signed_sentence_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     an expression, so each row is scored where it stands: a join back from distinct
     sentences would send all rows of a common sentence to one task."""
     tagged = rv.aspect_sentences(tables.reviews(spark, data_dir))
-    return tagged.withColumn("sentiment_score", scoring.signed_score(*scoring.lexicon_label(F.col("sentence"))))
+    return tagged.withColumn("sentiment_score", scoring.lexicon_score(F.col("sentence")))
 
 
 def monthly_from_reviews(reviews: DataFrame, scorer=scoring.lexicon_scorer, keep_general: bool = False) -> DataFrame:
@@ -245,14 +245,16 @@ def rating_sentiment_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_reviews_per_hotel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct reviews and exact raw rows per hotel (HyperLogLog,
-    pre-aggregated in every task, so a dominant hotel costs no more than others)."""
+    """Estimated distinct reviews and exact raw rows per hotel (HyperLogLog sketches with a
+    standard error below 1 %, pre-aggregated in every task, so a dominant hotel costs no more
+    than others). A sketch grows with the reviews it has seen: many small hotels take little
+    memory. Ids are hashed first, since a sketch skips empty texts."""
     reviews = tables.reviews(spark, data_dir).filter(F.col("hotel_id").isNotNull())
-    return reviews.groupBy("hotel_id").agg(F.approx_count_distinct("review_id", 0.01).alias("reviews_approx"),
+    sketch = F.hll_sketch_agg(F.when(F.col("review_id").isNotNull(), F.xxhash64("review_id")), 14)
+    return reviews.groupBy("hotel_id").agg(F.hll_sketch_estimate(sketch).alias("reviews_approx"),
                                            F.count(F.lit(1)).alias("rows"))
 
 
-
 def trained_scorer(spark: SparkSession, data_dir: str):
     """Train the sentence classifier on the labelled sentences; the model is saved in a new
     folder under the checkpoint folder when one is configured."""

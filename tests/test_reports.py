@@ -86,3 +86,11 @@ def test_profile_lookup_and_peek_defaults(spark, sf01):
     lookup = recommend_stage.profile_lookup(spark, sf01).collect()
     assert {r.profile_id for r in lookup} == {peek[0].profile_id}
     assert recommend_stage.profile_lookup(spark, sf01, profile_id="P-none").count() == 0
+
+
+def test_small_hotels_are_counted_exactly(spark, scratch):
+    # sketches of few reviews hold the ids themselves instead of a full set of registers
+    rows = spark.range(12000).selectExpr("string(id) AS review_id", "string(id % 100) AS hotel_id", "timestamp_seconds(0) AS ingested_at")
+    rows.union(rows.limit(500)).write.parquet(f"{scratch}/hotel_reviews.parquet")
+    found = review_stage.approx_reviews_per_hotel(spark, scratch).collect()
+    assert len(found) == 100 and {r.reviews_approx for r in found} == {120} and sum(r.rows for r in found) == 12500
