@@ -107,9 +107,13 @@ def review_contributions(sentences: Column) -> Column:
 
     def per_aspect(aspect):
         hits = F.filter(sentences, lambda x: F.array_contains(x["aspects"], F.lit(aspect)))
-        return F.struct(F.lit(aspect).alias("aspect"), year_month.alias("year_month"),
-                        F.aggregate(hits, F.lit(0.0), lambda acc, x: acc + x["score"]).alias("score_sum"),
-                        F.size(hits).cast("long").alias("rows"))
-
-    found = F.filter(F.array(*[per_aspect(a) for a in config.ASPECTS]), lambda c: c["rows"] > 0)
+        # one pass for sum and count, which would otherwise filter the sentences twice
+        none = F.struct(F.lit(0.0).alias("score_sum"), F.lit(0).cast("long").alias("rows"))
+        total = F.aggregate(hits, none, lambda acc, x: F.struct((acc["score_sum"] + x["score"]).alias("score_sum"),
+                                                                (acc["rows"] + 1).alias("rows")))
+        return F.struct(F.lit(aspect).alias("aspect"), total.alias("total"))
+
+    found = F.transform(F.filter(F.array(*[per_aspect(a) for a in config.ASPECTS]), lambda c: c["total"]["rows"] > 0),
+                        lambda c: F.struct(c["aspect"].alias("aspect"), year_month.alias("year_month"),
+                                           c["total"]["score_sum"].alias("score_sum"), c["total"]["rows"].alias("rows")))
     return F.when(F.col("hotel_id").isNotNull(), found).otherwise(F.array().cast(CONTRIBUTIONS))
