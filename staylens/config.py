@@ -29,8 +29,7 @@ ASPECT_PATTERNS = {
 
 # Sentence boundary in cleaned review text: whitespace after '.', '!' or '?', except
 # after the abbreviations mr. dr. ms. vs. st. etc. e.g. i.e. standing at a word start.
-# What precedes is looked at only where whitespace is found, not at every character.
-SENTENCE_BOUNDARY = r"\s(?<=[.!?]\s)(?<!\b(?:mr|dr|ms|vs|st|etc|e\.g|i\.e)\.\s)\s*"
+SENTENCE_BOUNDARY = r"(?<=[.!?])\s+(?<!\b(?:mr|dr|ms|vs|st|etc|e\.g|i\.e)\.\s)"
 
 # Word-count sentiment scorer: whole-word hits of these words in a sentence.
 LEXICON_POSITIVE = ("spotless", "fresh", "friendly", "helpful", "great", "fast", "lovely", "close")

@@ -7,17 +7,20 @@ inside whole-stage code generation with no Python on the executors.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from staylens import config
 
-# Characters kept by cleaning: a-z, 0-9, whitespace and . ! ? , ' -.  ``(?U)`` makes
-# ``\s`` Unicode-aware (no-break space, U+0085, ...); U+001C..U+001F count as
-# whitespace as well.
-_DROP_CHARS = r"(?U)[^a-z0-9\s\x1c-\x1f.!?,'\-]"
-_WHITESPACE_RUN = r"(?U)[\s\x1c-\x1f]+"
+# Characters kept by cleaning. They are listed one by one, because a regular expression looks
+# up such a list in a table, while it compares every character with the ends of a range.
+_KEPT = r"abcdefghijklmnopqrstuvwxyz0123456789 .!?,'\-"
+_DROPPED = f"[^{_KEPT}]+"
+# Whitespace other than the blank.  ``(?U)`` makes ``\s`` Unicode-aware (no-break space,
+# U+0085, ...); U+001C..U+001F count as whitespace as well.
+_OTHER_SPACE = rf"(?U)[^{_KEPT}](?<=[\s\x1c-\x1f])"
 
 # Review dates: 'YYYY-MM-DD' or 'YYYY-MM-DD HH:MM:SS'; the parse rejects impossible
 # calendar dates and times.
@@ -29,33 +32,66 @@ def clean_text(text: Column) -> Column:
     """Normalise review text for matching: null -> '', lower-case, delete characters
     outside the kept set, collapse whitespace runs to one space, trim."""
     lowered = F.lower(F.coalesce(text, F.lit("")))
-    kept = F.regexp_replace(lowered, _DROP_CHARS, "")
-    return F.trim(F.regexp_replace(kept, _WHITESPACE_RUN, " "))
+    kept = F.regexp_replace(F.regexp_replace(lowered, _OTHER_SPACE, " "), _DROPPED, "")
+    return F.trim(F.regexp_replace(kept, "  +", " "))
 
 
 def split_sentences(cleaned: Column) -> Column:
     """array<string> of the trimmed, non-empty sentences of cleaned text."""
-    parts = F.split(cleaned, config.SENTENCE_BOUNDARY)
-    return F.filter(F.transform(parts, lambda s: F.trim(s)), lambda s: s != F.lit(""))
+    # cleaned text has no line breaks; splitting at one needs no regular expression
+    parts = F.split(F.regexp_replace(cleaned, config.SENTENCE_BOUNDARY, "\n"), "\n")
+    return F.filter(parts, lambda s: s != F.lit(""))
 
 
-def _at_first_letters(pattern: str) -> str:
-    """``pattern``, a whole-word list like ``\\b(pool|gym)s?\\b``, tried only where one of its
-    words can start: the same matches, found faster."""
-    first = sorted(set(re.findall(r"[(|](\w)", pattern)))
-    return f"(?=[{''.join(first)}]){pattern}"
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), lambda v: use(v))[0]
+
+
+def _whole_words(pattern: str) -> set[str]:
+    """The words that a pattern like ``\\b(pool|beds?)s?\\b`` matches."""
+    words, plural = re.fullmatch(r"\\b\((.+)\)(s\?)?\\b", pattern).groups()
+    return {form for word in words.split("|") for form in
+            ({word.removesuffix("s?"), word.removesuffix("s?") + "s"} if plural or word.endswith("s?") else {word})}
+
+
+_ASPECT_WORDS = {aspect: _whole_words(pattern) for aspect, pattern in config.ASPECT_PATTERNS.items()}
+_KEYWORDS = set(config.LEXICON_POSITIVE + config.LEXICON_NEGATIVE).union(*_ASPECT_WORDS.values())
+_HYPHENATED = sorted(word for word in _KEYWORDS if "-" in word and not word.endswith("s"))
+
+
+def _any_of(words) -> Callable[[Column], Column]:
+    forms = sorted(word.replace("-", "_") for word in words)
+    return lambda word: word.isin(forms)
+
+
+def keywords(sentence: Column) -> Column:
+    """array<string> of the aspect and sentiment words of a cleaned sentence, repeats included.
+    The sentence is taken apart once and each word looked up, which costs far less than
+    searching it for every list of words. Hyphens inside a keyword become underscores."""
+    for word in _HYPHENATED:
+        sentence = F.replace(sentence, F.lit(word), F.lit(word.replace("-", "_")))
+    return F.filter(F.split(sentence, r"\W"), _any_of(_KEYWORDS))
+
+
+def count_words(found: Column, words) -> Column:
+    """How many of the ``keywords`` of a sentence are among ``words``."""
+    return F.size(F.filter(found, _any_of(words)))
+
+
+def aspects_of(found: Column) -> Column:
+    """array<string> of the aspects that the ``keywords`` of a sentence belong to."""
+    return F.array_compact(F.array(*[F.when(F.exists(found, _any_of(words)), F.lit(aspect))
+                                     for aspect, words in _ASPECT_WORDS.items()]))
 
 
 def aspect_tags(sentence: Column, keep_general: bool = False) -> Column:
-    """array<string> of the aspects whose pattern matches the sentence, in aspect
-    order. With ``keep_general`` a sentence matching none gets ['general']."""
-    hits = F.array_compact(F.array(*[
-        F.when(sentence.rlike("(?i)" + _at_first_letters(config.ASPECT_PATTERNS[a])), F.lit(a))
-        for a in config.ASPECT_PATTERNS
-    ]))
+    """array<string> of the aspects whose words a cleaned sentence contains, in aspect
+    order. With ``keep_general`` a sentence with none gets ['general']."""
+    tags = let(keywords(sentence), aspects_of)
     if keep_general:
-        return F.when(F.size(hits) == 0, F.array(F.lit(config.GENERAL_ASPECT))).otherwise(hits)
-    return hits
+        return let(tags, lambda t: F.when(F.size(t) == 0, F.array(F.lit(config.GENERAL_ASPECT))).otherwise(t))
+    return tags
 
 
 def parse_stay_date(review_date: Column) -> Column:
@@ -100,5 +136,6 @@ def month_start(year_month: Column) -> Column:
 
 def whole_word_count(text: Column, words) -> Column:
     """Number of whole-word occurrences of any of ``words`` in ``text``."""
-    pattern = _at_first_letters(r"\b(" + "|".join(words) + r")\b")
+    # tried only where one of the words can start: the same matches, found faster
+    pattern = rf"(?=[{''.join(sorted({word[0] for word in words}))}])\b(" + "|".join(words) + r")\b"
     return F.size(F.regexp_extract_all(text, F.lit(pattern), 0))

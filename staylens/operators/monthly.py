@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from staylens import config
 from staylens.functions import text as tx
-from staylens.operators.scoring import lexicon_score, lexicon_scorer, signed_score
+from staylens.operators.scoring import aspects_and_score, lexicon_scorer, signed_score
 from staylens.session import optional_checkpoint_dir
 from staylens.sources.scratch import written
 
@@ -86,10 +86,7 @@ def monthly_sentiment(tagged: DataFrame, scorer=lexicon_scorer,
 def scored_sentences() -> Column:
     """The sentences of a raw review row as (aspects, signed score) structs, scored
     in place by the word-count scorer."""
-    def scored(sentence):
-        return F.struct(tx.aspect_tags(sentence).alias("aspects"), lexicon_score(sentence).alias("score"))
-
-    return F.transform(tx.split_sentences(tx.clean_text(F.col("review_text"))), scored)
+    return F.transform(tx.split_sentences(tx.clean_text(F.col("review_text"))), lambda s: aspects_and_score(s))
 
 
 def review_contributions(sentences: Column) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens import config
-from staylens.functions.text import whole_word_count
+from staylens.functions.text import aspects_of, count_words, keywords, let, whole_word_count
 
 
 def distinct_sentences(tagged: DataFrame) -> DataFrame:
@@ -64,6 +64,17 @@ def lexicon_score(sentence: Column) -> Column:
     return F.transform(hits, lambda h: signed_score(*label_of_hits(h["p"], h["n"])))[0]
 
 
+def aspects_and_score(sentence: Column) -> Column:
+    """struct(aspects, score): the aspects that a cleaned sentence mentions and its signed score
+    by the word-count scorer, from one search for keywords."""
+    def judged(found):
+        hits = F.struct(count_words(found, config.LEXICON_POSITIVE).alias("p"), count_words(found, config.LEXICON_NEGATIVE).alias("n"))
+        score = let(hits, lambda h: signed_score(*label_of_hits(h["p"], h["n"])))
+        return F.struct(aspects_of(found).alias("aspects"), score.alias("score"))
+
+    return let(keywords(sentence), judged)
+
+
 def attach_scores(tagged: DataFrame, scored: DataFrame) -> DataFrame:
     """Tagged rows with ``sentiment_score`` from the scored distinct sentences."""
     return (tagged.join(scored.select("sentence", signed_score(F.col("label"), F.col("confidence"))

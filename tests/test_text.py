@@ -5,6 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from staylens import config
 from staylens.functions import text as tx
 from staylens.operators import scoring
 
@@ -105,3 +106,24 @@ def test_lexicon_scores(spark):
     assert rows["great great not nothing."].label == "POSITIVE"
     assert rows["great great not nothing."].confidence == 0.5
     assert (rows["quiet street."].label, rows["quiet street."].confidence) == ("POSITIVE", 0.5)
+
+
+def test_keyword_lookup_matches_the_patterns_on_random_sentences(spark):
+    rng = random.Random(11)
+    words = sorted({w.removesuffix("s?") + end for p in config.ASPECT_PATTERNS.values()
+                    for w in re.search(r"\((.+?)\)", p)[1].split("|") for end in ("", "s", "ss", "x")}
+                   | set(config.LEXICON_POSITIVE + config.LEXICON_NEGATIVE) | {"check", "in", "out", "the"})
+    texts = ["".join(rng.choice(words) + rng.choice([" ", " ", "-", "'", ", ", ".", ""]) for _ in range(rng.randint(0, 6))).strip()
+             for _ in range(600)]
+    both = scoring.aspects_and_score(F.col("t"))
+    rows = _one_column(spark, texts).select("t", tx.aspect_tags(F.col("t")).alias("tags"), both.alias("both"),
+                                            scoring.lexicon_score(F.col("t")).alias("score")).collect()
+    for r in rows:
+        assert r.tags == r.both.aspects == [a for a, p in config.ASPECT_PATTERNS.items() if re.search(p, r.t)], r.t
+        assert r.both.score == r.score, r.t
+
+
+def test_a_sentence_is_taken_apart_once_for_aspects_and_score(spark):
+    judged = _one_column(spark, ["rude staff."]).select(scoring.aspects_and_score(F.col("t")).alias("j"))
+    assert judged._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+    assert judged.first().j.asDict() == {"aspects": ["service"], "score": -2 / 3}
