@@ -17,14 +17,19 @@ from staylens.functions.profile import persona_tags
 from staylens.operators import reviews as rv
 from staylens.operators.curation import current_reviews
 from staylens.operators.monthly import scored_sentences
-from staylens.operators.scoring import lexicon_score
+from staylens.operators.scoring import aspects_and_score, lexicon_score
 
 NO_SIDE = 1e-9  # a mean score this close to 0 takes no side
 
 
 def scored_aspect_rows(reviews: DataFrame) -> DataFrame:
     """Aspect sentences of current reviews with a hotel, with ``score``."""
-    return rv.aspect_sentences(reviews, drop_null_hotel=True).withColumn("score", lexicon_score(F.col("sentence")))
+    # one generator gives both, so that no later filter on the score computes it again
+    found = F.explode(tx.let(aspects_and_score(F.col("sentence")), lambda s: F.transform(
+        s["aspects"], lambda aspect: F.struct(aspect.alias("aspect"), s["score"].alias("score"))))).alias("found")
+    return (rv.sentences(rv.prepared_reviews(reviews, drop_null_hotel=True))
+            .select("review_id", "hotel_id", "position", "year_month", "sentence", found)
+            .select("review_id", "hotel_id", "position", "found.aspect", "year_month", "sentence", "found.score"))
 
 
 def review_stances(reviews: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from staylens import config
+from staylens import config, schemas
 from staylens.operators import aspect_model, change_points, praise_match, scorer_check, season_test, stances
 from staylens.plans import insights
 from staylens.sources import tables
@@ -188,3 +188,11 @@ def test_chi_squared_tail(spark):
     points = spark.createDataFrame([(3.841, 1), (5.991, 2), (7.815, 3), (0.0, 3)], "h double, freedom int")
     found = [r[0] for r in points.select(season_test.chi_squared_tail("h", "freedom")).collect()]
     assert found == pytest.approx([0.05, 0.05, 0.05, 1], abs=1e-4)
+
+
+def test_scores_of_aspect_rows_are_computed_once_when_filtered(spark):
+    # a review made up for the test
+    reviews = spark.createDataFrame([("r1", "h1", None, 5, "2024-01-02", "Great pool. Rude staff. A desk.", None)], schemas.HOTEL_REVIEWS)
+    rows = stances.scored_aspect_rows(reviews).filter("score != 0.5")
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("split(replace(") == 1
+    assert {(r.aspect, r.score) for r in rows.collect()} == {("amenities", 2 / 3), ("service", -2 / 3)}
