@@ -11,16 +11,14 @@ from staylens.operators.scoring import lexicon_score
 from staylens.sources.scratch import written
 
 
-def growing_complaints(tagged: DataFrame, pairs: DataFrame, n: int = 5) -> DataFrame:
+def growing_complaints(counts: DataFrame, pairs: DataFrame, n: int = 5) -> DataFrame:
     """For each hotel aspect of ``pairs`` the ``n`` words whose share of complaints has grown
     most from the early to the late half of its months, weighted by how rare a word is among
-    all complaints. ``tagged`` has the aspect sentences of all current reviews.
-
-    Equal sentences of a hotel aspect and month are counted before anything else, so a
-    template that many guests use is scored and split into words once a month.
+    all complaints. ``counts`` says how often each sentence occurs per hotel aspect and month
+    in all current reviews (``monthly.sentence_counts``), so a template that many guests use is
+    scored and split into words once a month.
     """
-    counted = (tagged.groupBy(*PAIR, "year_month", "sentence").agg(F.count(F.lit(1)).alias("rows"))
-               .withColumn("complaint", lexicon_score(F.col("sentence")) < 0))
+    counted = counts.withColumn("complaint", lexicon_score(F.col("sentence")) < 0)
     start = tx.month_start(F.col("year_month"))
     counted = written(counted.withColumn("month", F.year(start) * 12 + F.month(start)), "sentence-counts")
 

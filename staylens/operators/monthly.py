@@ -43,16 +43,20 @@ SENTENCE, REVIEW = "s", "r"
 
 def month_keys(tagged: DataFrame, key: list[str] = MONTH_KEY) -> DataFrame:
     """(hotel_id, aspect, year_month, kind, key, rows): sentence-row counts per
-    sentence and per review, in one aggregation; rows without a hotel dropped."""
+    sentence and per review, in one aggregation."""
     keys = F.explode(F.array(
         F.struct(F.lit(SENTENCE).alias("kind"), F.col("sentence").alias("key")),
         F.struct(F.lit(REVIEW).alias("kind"), F.col("review_id").alias("key"))))
-    return (tagged.filter(F.col("hotel_id").isNotNull())
-            .select(*key, keys.alias("k"))
+    return (tagged.select(*key, keys.alias("k"))
             .groupBy(*key, F.col("k.kind").alias("kind"), F.col("k.key").alias("key"))
             .agg(F.count(F.lit(1)).alias("rows")))
 
 
+def sentence_counts(keys: DataFrame) -> DataFrame:
+    """(hotel_id, aspect, year_month, sentence, rows) of the key table."""
+    return keys.filter(F.col("kind") == SENTENCE).select(*MONTH_KEY, F.col("key").alias("sentence"), "rows")
+
+
 def sentence_frequencies(keys: DataFrame) -> DataFrame:
     """Distinct sentences with their number of aspect-sentence rows. Review keys
     fall into one extra group with the empty text, which no sentence equals (split
@@ -72,7 +76,12 @@ def monthly_sentiment(tagged: DataFrame, scorer=lexicon_scorer,
     """Per (hotel_id, aspect, year_month): mean signed sentence score over
     aspect-sentence rows and the number of distinct reviews. A longer ``key`` gives
     several such tables at once, told apart by its other columns."""
-    keys = reuse(month_keys(tagged, key))
+    return sentiment_of_keys(reuse(month_keys(tagged, key)), scorer, key)
+
+
+def sentiment_of_keys(keys: DataFrame, scorer=lexicon_scorer, key: list[str] = MONTH_KEY) -> DataFrame:
+    """``monthly_sentiment`` from its key table; rows without a hotel don't count."""
+    keys = keys.filter(F.col("hotel_id").isNotNull())
     scored = scorer(sentence_frequencies(keys).select("sentence"))
     signed = scored.select(F.col("sentence"), signed_score(F.col("label"), F.col("confidence")).alias("score"))
     joined = keys.join(signed, (keys["kind"] == F.lit(SENTENCE)) & (keys["key"] == signed["sentence"]), "left")

@@ -113,7 +113,8 @@ def traveller_type_divide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decline_reasons(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """For every declining hotel aspect, the complaint words that have grown most."""
-    tagged = rv.aspect_sentences(tables.reviews(spark, data_dir))
-    table = written(monthly.monthly_sentiment(tagged), "monthly")
+    # the text is taken apart once, for the trend and for the complaints
+    keys = written(monthly.month_keys(rv.aspect_sentences(tables.reviews(spark, data_dir))), "month-keys")
+    table = written(monthly.sentiment_of_keys(keys), "monthly")
     declining = drift.sentiment_trend(drift.dated_feed(curation.distinct_feed(table))).filter("trend_direction = 'declining'")
-    return complaints.growing_complaints(tagged, declining, n)
+    return complaints.growing_complaints(monthly.sentence_counts(keys), declining, n)

@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from staylens import config, schemas
-from staylens.operators import aspect_model, change_points, praise_match, scorer_check, season_test, stances
+from staylens.operators import (aspect_model, change_points, monthly, praise_match, reviews as rv, scorer_check, season_test,
+                                stances)
 from staylens.plans import insights
 from staylens.sources import tables
 
@@ -196,3 +197,13 @@ def test_scores_of_aspect_rows_are_computed_once_when_filtered(spark):
     rows = stances.scored_aspect_rows(reviews).filter("score != 0.5")
     assert rows._jdf.queryExecution().optimizedPlan().toString().count("split(replace(") == 1
     assert {(r.aspect, r.score) for r in rows.collect()} == {("amenities", 2 / 3), ("service", -2 / 3)}
+
+
+def test_complaints_and_monthly_table_come_from_one_pass(spark):
+    # reviews made up for the test; the second one has no hotel
+    reviews = spark.createDataFrame([("r1", "h1", None, 1, "2024-01-02", "Rude staff. Rude staff.", None),
+                                     ("r2", None, None, 1, "2024-01-03", "Rude staff.", None)], schemas.HOTEL_REVIEWS)
+    keys = monthly.month_keys(rv.aspect_sentences(reviews))
+    assert {tuple(r) for r in monthly.sentence_counts(keys).collect()} == {
+        ("h1", "service", "2024-01", "rude staff.", 2), (None, "service", "2024-01", "rude staff.", 1)}
+    assert [tuple(r) for r in monthly.sentiment_of_keys(keys).collect()] == [("h1", "service", "2024-01", -2 / 3, 1)]
