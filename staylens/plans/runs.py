@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from staylens import config
 from staylens.config import DEFAULT_SETTINGS, Settings
-from staylens.functions import text as tx
 from staylens.operators import curation, drift, monthly, reviews as rv, scoring
 from staylens.plans import recommend_stage, review_stage
 from staylens.session import checkpoint_dir
@@ -36,6 +35,7 @@ from staylens.sources.scratch import written
 class ReviewStageResult:
     monthly_path: str
     monthly_rows: int
+    tagged_rows: int  # aspect sentences, those of reviews without a hotel included
 
 
 def run_review_stage(spark: SparkSession, reviews: DataFrame, monthly_path: str,
@@ -47,11 +47,11 @@ def run_review_stage(spark: SparkSession, reviews: DataFrame, monthly_path: str,
     A trial run takes only the ``first_n`` reviews by id."""
     if first_n is not None:
         reviews = curation.first_current(reviews, "review_id", "ingested_at", first_n)
-    tagged = rv.aspect_sentences(reviews, keep_general=keep_general, drop_null_hotel=True)
-    result = monthly.monthly_sentiment(tagged, scorer)
-    tables.write_monthly_csv(result, monthly_path)
+    keys = monthly.stored_keys(monthly.month_keys(rv.aspect_sentences(reviews, keep_general=keep_general)))
+    tables.write_monthly_csv(monthly.sentiment_of_keys(keys, scorer), monthly_path)
     rows = tables.read_monthly_csv(spark, monthly_path).count()
-    return ReviewStageResult(monthly_path, rows)
+    tagged_rows = monthly.sentence_counts(keys).agg(F.sum("rows")).first()[0] or 0
+    return ReviewStageResult(monthly_path, rows, tagged_rows)
 
 
 @dataclass
@@ -110,29 +110,31 @@ def run_all(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     drift_result = run_drift_stage(spark, review_result.monthly_path, f"{out_dir}/hotel_performance_summary")
     rec_result = run_recommendation_stage(spark, review_result.monthly_path, profiles, reviews,
                                           f"{out_dir}/recommendations")
-    return {"monthly_rows": review_result.monthly_rows, "summary_rows": drift_result.summary_rows,
+    return {"tagged_rows": review_result.tagged_rows, "monthly_rows": review_result.monthly_rows, "summary_rows": drift_result.summary_rows,
             "undated_rows": drift_result.undated_rows, "profiles": rec_result.profiles}
 
 
 # --- reports over what a run has written ---------------------------------------------
 
-def run_report(spark: SparkSession, reviews: DataFrame, out_dir: str) -> DataFrame:
+def run_report(spark: SparkSession, reviews: DataFrame, out_dir: str, tagged_rows: int | None = None) -> DataFrame:
     """What the stages of ``run_all`` wrote under ``out_dir``, in one row beside the number
-    of current reviews and of their aspect sentences. Stops when an output is missing."""
-    current = rv.prepared_reviews(reviews)
-    tags = F.transform(tx.split_sentences(F.col("cleaned_review_text")), lambda s: F.size(tx.aspect_tags(s)))
+    of current reviews and of their aspect sentences. ``run_all`` returns the latter; without
+    ``tagged_rows`` they are counted from the text. Stops when an output is missing."""
     stored = tables.read_recommendations_json(spark, f"{out_dir}/recommendations")
-    parts = (current.select(F.lit("review").alias("src"), F.aggregate(tags, F.lit(0), lambda a, n: a + n).alias("tagged"))
+    parts = (reviews.select("review_id").distinct().select(F.lit("review").alias("src"))
              .unionByName(tables.read_monthly_csv(spark, f"{out_dir}/aspect_sentiment")
                           .select(F.lit("month").alias("src"), "year_month"), allowMissingColumns=True)
              .unionByName(tables.read_summary_csv(spark, f"{out_dir}/hotel_performance_summary")
                           .select(F.lit("summary").alias("src"), "trend_direction", "flagged_season"), allowMissingColumns=True)
              .unionByName(stored.select(F.lit("profile").alias("src"), F.size("top_hotels").alias("hotels")), allowMissingColumns=True))
 
+    if tagged_rows is None:
+        tagged_rows = rv.aspect_sentences(reviews).count()
+
     def rows(src: str):
         return F.count_if(F.col("src") == src)
     return parts.agg(
-        rows("review").alias("reviews"), F.coalesce(F.sum("tagged"), F.lit(0)).alias("tagged_rows"),
+        rows("review").alias("reviews"), F.lit(tagged_rows).cast("long").alias("tagged_rows"),
         rows("month").alias("monthly_rows"), F.count_if(F.col("year_month") == config.UNKNOWN).alias("undated_rows"),
         rows("summary").alias("summary_rows"),
         *[F.count_if(F.col("trend_direction") == d).alias(d) for d in ("improving", "stable", "declining")],
@@ -164,8 +166,8 @@ def stage_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row about a whole run of all stages, counted from the files it wrote (to a new
     folder under the checkpoint folder)."""
     out_dir = f"{checkpoint_dir(spark)}/staylens-run-{uuid.uuid4().hex}"
-    run_all(spark, data_dir, out_dir)
-    return run_report(spark, tables.reviews(spark, data_dir), out_dir)
+    run = run_all(spark, data_dir, out_dir)
+    return run_report(spark, tables.reviews(spark, data_dir), out_dir, run["tagged_rows"])
 
 
 def hotel_audience(spark: SparkSession, data_dir: str) -> DataFrame:

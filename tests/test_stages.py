@@ -99,3 +99,12 @@ def test_validation_side_table(spark, sf001, scratch):
     assert set(counts) <= {"no_hotel", "no_text", "bad_date", "bad_rating"}
     assert sum(counts.values()) == listed.select(F.explode("reasons")).count()
     assert spark.read.parquet(os.path.join(scratch, "quarantine")).count() == listed.count()
+
+
+def test_a_run_counts_aspect_sentences_from_what_it_stored(spark, scratch):
+    # reviews made up for the test; the second one has no hotel
+    rows = [("r1", "h1", None, 5, "2024-01-02", "Great pool. Rude staff at the desk.", None),
+            ("r2", None, None, 1, "2024-01-03", "Dirty room.", None)]
+    reviews = spark.createDataFrame(rows, schemas.HOTEL_REVIEWS)
+    result = runs.run_review_stage(spark, reviews, f"{scratch}/monthly")
+    assert (result.tagged_rows, result.monthly_rows) == (4, 2)
