@@ -5,13 +5,16 @@ word). A hotel's vector counts its praise sentences per word, a description's ve
 of its words once; both carry the weights, and their cosine is the similarity.
 
 Descriptions with the same words are matched once. Vectors are sparse rows keyed by word
-hash. They meet in blocks of about ``BLOCK_ROWS`` hotels and descriptions, one small matrix
-product each, that return the best hotels only: no table of profile-hotel pairs exists, and
-a word that every hotel has costs no more than any other.
+hash, packed into blocks of about ``BLOCK_ROWS``. Every pair of blocks meets in one small
+matrix product. Blocks are read from their files for that, never copied through a shuffle,
+and a task keeps only the best hotels of each description over all pairs that it sees: what
+is stored grows with hotels and descriptions, not with their product.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -51,38 +54,73 @@ def word_weights(praise: DataFrame) -> DataFrame:
 
 
 def _vectors(entries: DataFrame, key: str) -> DataFrame:
-    """One row per ``key``: word hashes and values, scaled to length 1."""
-    return (entries.groupBy(key).agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm"),
-                                     F.collect_list(F.struct(F.xxhash64("word").alias("word"), "value")).alias("entries"))
+    """One row per ``key``: hashes and values of its ``wanted`` words. Values are scaled so
+    that those of all words, wanted or not, have length 1."""
+    entry = F.when(F.col("wanted"), F.struct(F.xxhash64("word").alias("word"), "value"))
+    return (entries.groupBy(key).agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm"), F.collect_list(entry).alias("entries"))
+            .filter(F.size("entries") > 0)
             .select(key, F.col("entries.word").alias("words"),
                     F.transform("entries", lambda e: e["value"] / F.col("norm")).alias("parts")))
 
 
-def _matrix(frame: pd.DataFrame, vocabulary: np.ndarray) -> np.ndarray:
-    """Rows of ``frame`` as a dense matrix over ``vocabulary`` (sorted)."""
-    out = np.zeros((len(frame), len(vocabulary)))
-    words, rows = np.concatenate(frame["words"].to_list()), np.repeat(np.arange(len(frame)), frame["words"].map(len))
-    at = np.minimum(np.searchsorted(vocabulary, words), len(vocabulary) - 1)
+def _blocks(vectors: DataFrame, key: str, name: str) -> DataFrame:
+    """The written ``vectors`` packed into rows of about ``BLOCK_ROWS``: ``<name>_keys``, how many
+    words each has (``<name>_sizes``), and the words and parts of all, one after the other."""
+    blocks = vectors.count() // BLOCK_ROWS + 1
+    dealt = vectors.withColumn("block", F.pmod(F.xxhash64(key), F.lit(blocks))).repartition(blocks, "block")
+    packed = dealt.groupBy("block").agg(F.sort_array(F.collect_list(F.struct(key, "words", "parts"))).alias("rows"))
+    return written(packed.select(
+        F.col("block").alias(f"{name}_block"), F.col(f"rows.{key}").alias(f"{name}_keys"), F.transform("rows.words", F.size).alias(f"{name}_sizes"),
+        F.flatten("rows.words").alias(f"{name}_words"), F.flatten("rows.parts").alias(f"{name}_parts")), f"{name}-blocks")
+
+
+def _matrix(sizes: np.ndarray, words: np.ndarray, parts: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
+    """The rows of a block as a dense matrix over ``vocabulary`` (sorted)."""
+    out = np.zeros((len(sizes), len(vocabulary)))
+    rows, at = np.repeat(np.arange(len(sizes)), sizes), np.minimum(np.searchsorted(vocabulary, words), len(vocabulary) - 1)
     known = vocabulary[at] == words
-    out[rows[known], at[known]] = np.concatenate(frame["parts"].to_list())[known]
+    out[rows[known], at[known]] = parts[known]
     return out
 
 
-def _best_of_block(n: int):
-    def best(hotels: pd.DataFrame, descriptions: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(hotels) and len(descriptions):
-            hotels = hotels.sort_values("hotel_id", kind="stable")
-            vocabulary = np.unique(np.concatenate(descriptions["words"].to_list()))
-            similarity = np.zeros((len(descriptions), len(hotels)))
-            for i in range(0, len(vocabulary), WORD_COLUMNS):
-                part = vocabulary[i:i + WORD_COLUMNS]
-                similarity += _matrix(descriptions, part) @ _matrix(hotels, part).T
-            similarity = similarity.round(6)
-            order = np.argsort(-similarity, axis=1, kind="stable")[:, :n]
-            for text, row, picked in zip(descriptions["text"], similarity, order, strict=True):
-                found += [(text, hotels["hotel_id"].iloc[i], row[i]) for i in picked if row[i] > 0]
-        return pd.DataFrame(found, columns=["text", "hotel_id", "similarity"])
+def _similarities(pair) -> np.ndarray:
+    """Cosines of the descriptions (rows) and hotels (columns) of two blocks."""
+    vocabulary = np.unique(pair.text_words)
+    similarity = np.zeros((len(pair.text_keys), len(pair.hotel_keys)))
+    for i in range(0, len(vocabulary), WORD_COLUMNS):
+        part = vocabulary[i:i + WORD_COLUMNS]
+        similarity += (_matrix(pair.text_sizes, pair.text_words, pair.text_parts, part)
+                       @ _matrix(pair.hotel_sizes, pair.hotel_words, pair.hotel_parts, part).T)
+    return similarity.round(6)
+
+
+def _first(found: pd.DataFrame, n: int) -> pd.DataFrame:
+    return found.sort_values(["similarity", "hotel_id"], ascending=[False, True]).groupby("text", sort=False).head(n)
+
+
+def _best_of_pairs(n: int):
+    def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kept: dict[int, pd.DataFrame] = {}   # by block of descriptions: their best hotels so far
+        least: dict[int, np.ndarray] = {}    # the similarity that another hotel must reach
+        for pair in (pair for batch in batches for pair in batch.itertuples()):
+            similarity, block = _similarities(pair), pair.text_block
+            low = least.setdefault(block, np.full(len(similarity), 1e-6))
+            rows, found = np.arange(len(similarity)), []
+            for _ in range(min(n, similarity.shape[1])):
+                at = similarity[rows].argmax(axis=1)  # hotels are in order, so the first of equals is right
+                value = similarity[rows, at]
+                good = value >= low[rows]
+                rows, at, value = rows[good], at[good], value[good]
+                if not len(rows):
+                    break
+                found.append(pd.DataFrame({"row": rows, "text": pair.text_keys[rows], "hotel_id": pair.hotel_keys[at], "similarity": value}))
+                similarity[rows, at] = -1
+            if found:
+                kept[block] = _first(pd.concat([kept[block], *found] if block in kept else found), n)
+                full = kept[block].groupby("row")["similarity"].agg(["size", "min"])
+                full = full[full["size"] == n]
+                low[full.index] = full["min"]
+        yield from (found[["text", "hotel_id", "similarity"]] for found in kept.values())
     return best
 
 
@@ -91,22 +129,20 @@ def match_profiles(profiles: DataFrame, reviews: DataFrame, n: int = 5) -> DataF
     each current profile's description; equal similarities go by hotel_id."""
     praise = written(praise_words(reviews), "praise")
     weights = word_weights(praise)
-    hotels = written(_vectors(praise.join(weights, "word").withColumn("value", F.col("sentences") * F.col("weight")), "hotel_id"),
-                     "praise-vectors")
 
     described = current_profiles(profiles).select(
         "profile_id", F.array_join(F.array_sort(_words(clean_text(F.col("description")))), " ").alias("text"))
-    entries = described.select("text").distinct().select("text", F.explode(F.split("text", " ")).alias("word"))
-    texts = written(_vectors(entries.join(weights.withColumnRenamed("weight", "value"), "word"), "text"), "description-vectors")
+    entries = written(described.select("text").distinct().select("text", F.explode(F.split("text", " ")).alias("word"))
+                      .join(weights.withColumnRenamed("weight", "value"), "word").withColumn("wanted", F.lit(True)), "description-words")
+    texts = written(_vectors(entries, "text"), "description-vectors")
 
-    def dealt(rows: DataFrame, key: str, own: str, other: str, blocks: dict[str, int]) -> DataFrame:
-        copies = F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)))
-        return rows.withColumn(own, F.pmod(F.hash(key), F.lit(blocks[own]))).withColumn(other, copies).groupBy("hotel_block", "text_block")
+    # other words of a hotel count for the length of its vector only
+    wanted = weights.join(entries.select("word", "wanted").distinct(), "word", "left")
+    hotels = written(_vectors(praise.join(wanted, "word").withColumn("value", F.col("sentences") * F.col("weight")), "hotel_id"),
+                     "praise-vectors")
 
-    blocks = {"hotel_block": hotels.count() // BLOCK_ROWS + 1, "text_block": texts.count() // BLOCK_ROWS + 1}
-    found = (dealt(hotels, "hotel_id", "hotel_block", "text_block", blocks)
-             .cogroup(dealt(texts, "text", "text_block", "hotel_block", blocks))
-             .applyInPandas(_best_of_block(n), "text string, hotel_id string, similarity double"))
+    pairs = _blocks(texts, "text", "text").crossJoin(_blocks(hotels, "hotel_id", "hotel"))
+    found = pairs.mapInPandas(_best_of_pairs(n), "text string, hotel_id string, similarity double")
     order = Window.partitionBy("text").orderBy(F.desc("similarity"), "hotel_id")
     best = found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= n)
     return described.join(best, "text").select("profile_id", "rank", "hotel_id", "similarity")

@@ -147,6 +147,17 @@ def test_praise_match(spark, guests, monkeypatch):
     assert praise_match.match_profiles(profiles, guests.limit(0)).count() == 0
 
 
+def test_praise_vectors_are_not_copied_for_their_pairs(spark, monkeypatch):
+    # reviews made up for the test: eight hotels with the same praise, one with another
+    rows = [(f"r{i}", f"H{i}", None, 5, "2024-01-02", "Lovely pool." if i else "Fast wifi.", None) for i in range(9)]
+    profiles = spark.createDataFrame([("P1", "pool", None), ("P2", "a pool, wifi", None)], schemas.TRAVELER_PROFILES)
+    monkeypatch.setattr(praise_match, "BLOCK_ROWS", 1)
+    found = praise_match.match_profiles(profiles, spark.createDataFrame(rows, schemas.HOTEL_REVIEWS), 3)
+    assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert [r[:3] for r in found.orderBy("profile_id", "rank").collect()] == [
+        ("P1", 1, "H1"), ("P1", 2, "H2"), ("P1", 3, "H3"), ("P2", 1, "H0"), ("P2", 2, "H1"), ("P2", 3, "H2")]
+
+
 def slow_season_test(series):
     """Kruskal-Wallis statistic of (season, score) pairs, rank by rank."""
     values = [v for _, v in series]
