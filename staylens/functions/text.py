@@ -130,8 +130,8 @@ def month_index(date_or_time: Column) -> Column:
 
 def month_start(year_month: Column) -> Column:
     """First day of a 'YYYY-MM' month; null for 'Unknown' or any other text."""
-    return F.when(year_month.rlike(_MONTH_SHAPE),
-                  F.try_to_date(F.concat(year_month, F.lit("-01")), "yyyy-MM-dd"))
+    # a cast costs far less than parsing by a format
+    return F.when(year_month.rlike(_MONTH_SHAPE), F.concat(year_month, F.lit("-01")).try_cast("date"))
 
 
 def whole_word_count(text: Column, words) -> Column:

@@ -26,7 +26,7 @@ from staylens import config
 from staylens.config import DEFAULT_SETTINGS, Settings
 from staylens.operators import curation, drift, monthly, reviews as rv, scoring
 from staylens.plans import recommend_stage, review_stage
-from staylens.session import checkpoint_dir
+from staylens.session import checkpoint_dir, optional_checkpoint_dir
 from staylens.sources import tables
 from staylens.sources.scratch import written
 
@@ -67,8 +67,7 @@ def run_drift_stage(spark: SparkSession, monthly_path: str, summary_path: str,
     ('Unknown') are dropped and counted."""
     feed = curation.distinct_feed(tables.read_monthly_csv(spark, monthly_path))
     undated = drift.undated_feed(feed).count()
-    summary = drift.drift_summary(feed, settings)
-    tables.write_summary_csv(summary, summary_path)
+    tables.write_summary_csv(_summary(feed, settings), summary_path)
     rows = tables.read_summary_csv(spark, summary_path).count()
     return DriftStageResult(summary_path, rows, undated)
 
@@ -181,7 +180,7 @@ def review_to_drift_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drift summary computed from the review stage's own monthly output, which is
     written once and then read by the trend and by the seasonal check."""
     monthly_table = written(_monthly(tables.reviews(spark, data_dir)), "monthly")
-    return drift.drift_summary(curation.distinct_feed(monthly_table)).orderBy("hotel_id", "aspect")
+    return _summary(curation.distinct_feed(monthly_table)).orderBy("hotel_id", "aspect")
 
 
 def review_to_recommendation_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,5 +192,12 @@ def review_to_recommendation_run(spark: SparkSession, data_dir: str) -> DataFram
                                            nested=False)
 
 
+def _summary(feed: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """The drift summary, written where the session has a checkpoint folder. Sorting reads its
+    input twice, first for the value ranges, and would compute the whole summary each time."""
+    summary = drift.drift_summary(feed, settings)
+    return written(summary, "summary") if optional_checkpoint_dir(feed.sparkSession) else summary
+
+
 def _monthly(reviews: DataFrame) -> DataFrame:
     return monthly.monthly_sentiment(rv.aspect_sentences(reviews, drop_null_hotel=True))

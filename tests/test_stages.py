@@ -30,6 +30,11 @@ def test_run_all_matches_in_memory_queries(spark, sf001, scratch):
         f"{sf001}/traveler_profiles.parquet").select("profile_id").distinct().count()
 
 
+def test_summary_is_computed_before_it_is_sorted(spark, sf001):
+    plan = runs.review_to_drift_run(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Sort" in plan and "Window" not in plan and "Aggregate" not in plan
+
+
 def test_summary_file_is_ordered(spark, sf001, scratch):
     path = os.path.join(scratch, "summary")
     tables.write_summary_csv(drift_stage.drift_summary(spark, sf001), path)

@@ -127,3 +127,9 @@ def test_a_sentence_is_taken_apart_once_for_aspects_and_score(spark):
     judged = _one_column(spark, ["rude staff."]).select(scoring.aspects_and_score(F.col("t")).alias("j"))
     assert judged._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
     assert judged.first().j.asDict() == {"aspects": ["service"], "score": -2 / 3}
+
+
+def test_month_start_takes_real_months_only(spark):
+    texts = ["2024-02", "0001-12", "2024-13", "2024-00", "2024-2", " 2024-02", "2024-02\n", "2024-02-01", "Unknown", "", None]
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select("t", tx.month_start(F.col("t")).cast("string").alias("m")).collect()
+    assert {r.t: r.m for r in found if r.m} == {"2024-02": "2024-02-01", "0001-12": "0001-12-01"}
