@@ -55,8 +55,8 @@ def _whole_words(pattern: str) -> set[str]:
             ({word.removesuffix("s?"), word.removesuffix("s?") + "s"} if plural or word.endswith("s?") else {word})}
 
 
-_ASPECT_WORDS = {aspect: _whole_words(pattern) for aspect, pattern in config.ASPECT_PATTERNS.items()}
-_KEYWORDS = set(config.LEXICON_POSITIVE + config.LEXICON_NEGATIVE).union(*_ASPECT_WORDS.values())
+ASPECT_WORDS = {aspect: _whole_words(pattern) for aspect, pattern in config.ASPECT_PATTERNS.items()}
+_KEYWORDS = set(config.LEXICON_POSITIVE + config.LEXICON_NEGATIVE).union(*ASPECT_WORDS.values())
 _HYPHENATED = sorted(word for word in _KEYWORDS if "-" in word and not word.endswith("s"))
 
 
@@ -82,7 +82,7 @@ def count_words(found: Column, words) -> Column:
 def aspects_of(found: Column) -> Column:
     """array<string> of the aspects that the ``keywords`` of a sentence belong to."""
     return F.array_compact(F.array(*[F.when(F.exists(found, _any_of(words)), F.lit(aspect))
-                                     for aspect, words in _ASPECT_WORDS.items()]))
+                                     for aspect, words in ASPECT_WORDS.items()]))
 
 
 def aspect_tags(sentence: Column, keep_general: bool = False) -> Column:

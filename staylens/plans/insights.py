@@ -8,8 +8,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.operators import (aspect_model, change_points, complaints, curation, drift, monthly, praise_match,
-                                recommend as rc, reviews as rv, scorer_check, season_test, stances)
+from staylens.operators import (aspect_model, batch_scoring, change_points, complaints, curation, drift, monthly,
+                                praise_match, recommend as rc, reviews as rv, scorer_check, season_test, stances)
 from staylens.plans import recommend_stage
 from staylens.sources import tables
 from staylens.sources.scratch import written
@@ -82,7 +82,8 @@ def neutral_aware_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     threshold, error = scorer_check.trusted_confidence(tables.labelled_sentences(spark, data_dir))
     score = F.col("score")
     decided = F.abs(score) >= F.lit(threshold) if threshold is not None else F.lit(False)
-    return (stances.scored_aspect_rows(tables.reviews(spark, data_dir)).groupBy("hotel_id", "aspect", "year_month")
+    sents = rv.sentences(rv.prepared_reviews(tables.reviews(spark, data_dir), drop_null_hotel=True))
+    return (batch_scoring.aspect_scores(sents, ["hotel_id", "year_month"]).groupBy("hotel_id", "aspect", "year_month")
             .agg(F.count_if(decided & (score > 0)).alias("positive"), F.count_if(~decided).alias("neutral"),
                  F.count_if(decided & (score < 0)).alias("negative"),
                  F.avg(F.when(decided, score).otherwise(0.0)).alias("avg_sentiment_score"))

@@ -210,6 +210,11 @@ def test_scores_of_aspect_rows_are_computed_once_when_filtered(spark):
     assert {(r.aspect, r.score) for r in rows.collect()} == {("amenities", 2 / 3), ("service", -2 / 3)}
 
 
+def test_neutral_class_is_scored_in_batches(spark, sf001):
+    plan = insights.neutral_aware_sentiment(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInArrow" in plan and "INSET" not in plan
+
+
 def test_complaints_and_monthly_table_come_from_one_pass(spark):
     # reviews made up for the test; the second one has no hotel
     reviews = spark.createDataFrame([("r1", "h1", None, 1, "2024-01-02", "Rude staff. Rude staff.", None),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from staylens import config
 from staylens.functions import text as tx
-from staylens.operators import scoring
+from staylens.operators import batch_scoring, scoring
 
 
 def _one_column(spark, values):
@@ -123,6 +123,17 @@ def test_keyword_lookup_matches_the_patterns_on_random_sentences(spark):
         assert r.both.score == r.score, r.t
 
 
+def test_batches_of_sentences_are_judged_like_single_ones(spark):
+    rng = random.Random(5)
+    words = sorted(set(config.LEXICON_POSITIVE + config.LEXICON_NEGATIVE).union(*tx.ASPECT_WORDS.values())) + ["check", "in", "the", "x"]
+    texts = ["".join(rng.choice(words) + rng.choice([" ", "-", "'", ", ", ".", ""]) for _ in range(rng.randint(0, 6))) for _ in range(500)]
+    rows = _one_column(spark, texts + [""]).select(F.monotonically_increasing_id().alias("id"), F.col("t").alias("sentence"))
+    single = rows.select("id", scoring.aspects_and_score(F.col("sentence")).alias("j")).select("id", F.explode("j.aspects"), "j.score")
+    batches = batch_scoring.aspect_scores(rows, ["id"])
+    assert sorted(map(tuple, batches.collect())) == sorted(map(tuple, single.collect()))
+    assert batch_scoring.aspect_scores(rows.filter("id < 0"), ["id"]).count() == 0
+
+
 def test_a_sentence_is_taken_apart_once_for_aspects_and_score(spark):
     judged = _one_column(spark, ["rude staff."]).select(scoring.aspects_and_score(F.col("t")).alias("j"))
     assert judged._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
