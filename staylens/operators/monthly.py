traveller_type_divide: clean each review's text once

Symptom: traveller_type_divide took 141 CPU seconds for 1.435 million reviews, 2440 a GB of input.
Evidence: 135 of 139 JVM CPU seconds were in the stage that takes the text apart. Its plan held the whole cleaning expression once for every traveller cue, so each review was cleaned many times.
Fix: clean the text in a projection of its own; the traveller cues and the sentences both read that column.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1670 -> 822 s, shuffle 1.69 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 66 -> 30 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 11216 -> 4066 s, shuffle 10.87 -> 10.87 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 3.47 GB, longest task 62 -> 22 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1850 -> 789 s, shuffle 1.66 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 76 -> 32 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -92,10 +92,12 @@ def sentiment_of_keys(keys: DataFrame, scorer=lexicon_scorer, key: list[str] = M
                  F.count_if(F.col("kind") == F.lit(REVIEW)).alias("review_count")))
 
 
-def scored_sentences() -> Column:
-    """The sentences of a raw review row as (aspects, signed score) structs, scored
-    in place by the word-count scorer."""
-    return F.transform(tx.split_sentences(tx.clean_text(F.col("review_text"))), lambda s: aspects_and_score(s))
+def scored_sentences(cleaned: Column | None = None) -> Column:
+    """The sentences of a review row as (aspects, signed score) structs, scored in place by
+    the word-count scorer. They are taken from the ``cleaned`` text, or from the raw one."""
+    if cleaned is None:
+        cleaned = tx.clean_text(F.col("review_text"))
+    return F.transform(tx.split_sentences(cleaned), lambda s: aspects_and_score(s))
 
 
 def review_contributions(sentences: Column) -> Column:

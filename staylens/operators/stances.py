@@ -78,8 +78,12 @@ def traveller_divide(reviews: DataFrame) -> DataFrame:
     """How each kind of traveller judges a hotel aspect, beside all other reviewers. Stances
     are those of ``review_stances``, taken from each review's own sentences, so that one
     small aggregation per hotel and aspect is all that is shuffled."""
+    # cleaned in a projection of its own: the text is searched for every traveller cue, and
+    # each search would otherwise clean it again
+    text = F.col("cleaned_review_text")
     own = (current_reviews(reviews).filter("hotel_id IS NOT NULL")
-           .select("hotel_id", persona_tags(tx.clean_text(F.col("review_text"))).alias("types"), scored_sentences().alias("sentences")))
+           .select("hotel_id", tx.clean_text(F.col("review_text")).alias("cleaned_review_text"))
+           .select("hotel_id", persona_tags(text).alias("types"), scored_sentences(text).alias("sentences")))
 
     def mean(aspect):
         scores = F.transform(F.filter("sentences", lambda s: F.array_contains(s.aspects, aspect) & (s.score != 0.5)), lambda s: s.score)

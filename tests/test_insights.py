@@ -4,6 +4,7 @@ the tests; learned results are checked on rows that the model has not learned fr
 import itertools
 import math
 import random
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
@@ -223,3 +224,20 @@ def test_complaints_and_monthly_table_come_from_one_pass(spark):
     assert {tuple(r) for r in monthly.sentence_counts(keys).collect()} == {
         ("h1", "service", "2024-01", "rude staff.", 2), (None, "service", "2024-01", "rude staff.", 1)}
     assert [tuple(r) for r in monthly.sentiment_of_keys(keys).collect()] == [("h1", "service", "2024-01", -2 / 3, 1)]
+
+
+def test_traveller_divide_cleans_the_text_once(spark, sf001):
+    plan = insights.traveller_type_divide(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("lower(") == 1
+
+
+def test_traveller_divide_of_odd_reviews(spark):
+    """Made-up reviews: re-sent and repeated ones, and some without a hotel, a text or words."""
+    day = datetime(2024, 1, 1)
+    rows = [("a", "H", "Our KIDS found the staff friendly and helpful.", 1), ("a", "H", "The staff was rude.", 0),
+            ("b", "H", "The staff was rude. Not helpful!", 0), ("b", "H", "The staff was rude. Not helpful!", 0),
+            ("c", None, "Kids: the staff was rude.", 0), ("d", "H", None, 0), ("e", "H", " ?! ", 0), ("f", "H", "Kids only.", 0)]
+    reviews = spark.createDataFrame([(i, h, None, None, None, text, day + timedelta(days=n)) for i, h, text, n in rows],
+                                    schemas.HOTEL_REVIEWS)
+    assert [tuple(r) for r in stances.traveller_divide(reviews).collect()] == [
+        ("H", "service", "family", 1, 1, 1.0, 0.0, 1.0, True)]
