drift_changes: count what both runs share once

Symptom: drift_changes holds a large key table in each task, which spills once a task's share of the reviews no longer fits its memory.
Evidence: at 1.435 million reviews the hash maps that count the keys took 185 MB in a task and so did the sort before the scores are joined. Nearly every review counts in both runs, and its sentences were counted, written and joined once for each.
Fix: reviews carry the list of their runs through the key table; rows are split by run only when the months are added up.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2163 -> 2204 s, shuffle 11.84 -> 8.92 GB, spill 0.40 -> 0.07 GB, read 4.68 -> 3.02 GB, longest task 40 -> 47 s, peak JVM execution memory of a task 1622 -> 1622 MB; at 6 GB of input CPU 12416 -> 13022 s, shuffle 72.69 -> 55.02 GB, spill 9.53 -> 4.87 GB, read 31.08 -> 19.81 GB, longest task 64 -> 96 s, peak JVM execution memory of a task 2408 -> 2408 MB; with hot keys, at 1 GB of input CPU 2092 -> 2294 s, shuffle 10.96 -> 8.26 GB, spill 0.31 -> 0.03 GB, read 4.34 -> 2.81 GB, longest task 42 -> 43 s, peak JVM execution memory of a task 1454 -> 1454 MB.

@@ -72,21 +72,27 @@ def stored_keys(keys: DataFrame) -> DataFrame:
 
 
 def monthly_sentiment(tagged: DataFrame, scorer=lexicon_scorer,
-                      reuse: Callable[[DataFrame], DataFrame] = stored_keys, key: list[str] = MONTH_KEY) -> DataFrame:
+                      reuse: Callable[[DataFrame], DataFrame] = stored_keys, runs: str | None = None) -> DataFrame:
     """Per (hotel_id, aspect, year_month): mean signed sentence score over
-    aspect-sentence rows and the number of distinct reviews. A longer ``key`` gives
-    several such tables at once, told apart by its other columns."""
-    return sentiment_of_keys(reuse(month_keys(tagged, key)), scorer, key)
+    aspect-sentence rows and the number of distinct reviews.
 
+    ``runs`` names an array column with the runs that a review counts in. It gives the
+    tables of all runs at once, told apart by the column ``run``. What several runs share
+    is counted, written and scored once."""
+    key = [runs, *MONTH_KEY] if runs else MONTH_KEY
+    return sentiment_of_keys(reuse(month_keys(tagged, key)), scorer, runs)
 
-def sentiment_of_keys(keys: DataFrame, scorer=lexicon_scorer, key: list[str] = MONTH_KEY) -> DataFrame:
+
+def sentiment_of_keys(keys: DataFrame, scorer=lexicon_scorer, runs: str | None = None) -> DataFrame:
     """``monthly_sentiment`` from its key table; rows without a hotel don't count."""
     keys = keys.filter(F.col("hotel_id").isNotNull())
     scored = scorer(sentence_frequencies(keys).select("sentence"))
     signed = scored.select(F.col("sentence"), signed_score(F.col("label"), F.col("confidence")).alias("score"))
     joined = keys.join(signed, (keys["kind"] == F.lit(SENTENCE)) & (keys["key"] == signed["sentence"]), "left")
+    if runs:
+        joined = joined.withColumn("run", F.explode(runs))
     is_sentence = F.col("kind") == F.lit(SENTENCE)
-    return (joined.groupBy(*key)
+    return (joined.groupBy(*(["run"] if runs else []), *MONTH_KEY)
             .agg((F.sum(F.when(is_sentence, F.col("rows") * F.col("score")))
                   / F.sum(F.when(is_sentence, F.col("rows")))).alias("avg_sentiment_score"),
                  F.count_if(F.col("kind") == F.lit(REVIEW)).alias("review_count")))

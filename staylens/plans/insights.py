@@ -63,7 +63,7 @@ def drift_changes(spark: SparkSession, data_dir: str, since: datetime = datetime
     reviews = curation.current_before_and_now(tables.reviews(spark, data_dir), F.timestamp_seconds(F.lit(since.timestamp())))
     # both runs share most reviews, whose text is taken apart once
     tagged = rv.tag_aspects(rv.sentences(rv.prepared(reviews, drop_null_hotel=True, keep=("runs",))))
-    table = written(monthly.monthly_sentiment(tagged.withColumn("run", F.explode("runs")), key=["run", *monthly.MONTH_KEY]), "monthly")
+    table = written(monthly.monthly_sentiment(tagged, runs="runs"), "monthly")
 
     def summary(run: str) -> DataFrame:
         return drift.drift_summary(curation.distinct_feed(table.filter(F.col("run") == run).drop("run"))).select(

@@ -11,8 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from staylens import config, schemas
-from staylens.operators import (aspect_model, change_points, monthly, praise_match, reviews as rv, scorer_check, season_test,
-                                stances)
+from staylens.operators import (aspect_model, change_points, curation, monthly, praise_match, reviews as rv, scorer_check,
+                                season_test, stances)
 from staylens.plans import insights
 from staylens.sources import tables
 
@@ -241,3 +241,22 @@ def test_traveller_divide_of_odd_reviews(spark):
                                     schemas.HOTEL_REVIEWS)
     assert [tuple(r) for r in stances.traveller_divide(reviews).collect()] == [
         ("H", "service", "family", 1, 1, 1.0, 0.0, 1.0, True)]
+
+
+def test_runs_share_the_keys_of_their_common_reviews(spark):
+    """Made-up reviews: one corrected, one late, one unchanged, one whose earlier version had no hotel."""
+    early, late = datetime(2023, 5, 1), datetime(2024, 5, 1)
+    rows = [("a", "H", "Rude staff. Rude staff.", early), ("b", "H", "Rude staff.", early), ("b", "H", "Great staff.", late),
+            ("c", "H", "Rude staff.", late), ("d", None, "Rude staff.", early), ("d", "H", "Nice staff.", late), ("e", "H", None, late)]
+    reviews = spark.createDataFrame([(i, h, None, None, "2022-03-04", text, at) for i, h, text, at in rows], schemas.HOTEL_REVIEWS)
+    both = curation.current_before_and_now(reviews, F.lit(datetime(2024, 1, 1)))
+    tagged = rv.tag_aspects(rv.sentences(rv.prepared(both, drop_null_hotel=True, keep=("runs",))))
+    stored = []
+
+    def reuse(keys):
+        stored.extend(keys.collect())
+        return keys
+    found = {r.run: tuple(r)[1:] for r in monthly.monthly_sentiment(tagged, reuse=reuse, runs="runs").collect()}
+    assert sum(r.key == "a" for r in stored) == 1  # although the review counts in both runs
+    assert found == {"old": ("H", "service", "2022-03", pytest.approx(-2 / 3), 2),
+                     "new": ("H", "service", "2022-03", pytest.approx((-2 / 3 * 3 + 2 / 3 + 1 / 2) / 5), 4)}
